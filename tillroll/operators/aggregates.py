@@ -41,3 +41,13 @@ def share_with_position(
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as double; NULL when either is NULL or the denominator is 0."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate to every row of ``df``.
+
+    The one-row side is broadcast and matched on a constant key, an
+    equi-join of n x 1 rows rather than a cartesian product.
+    """
+    key = "__one_row_key"
+    return df.withColumn(key, F.lit(1)).join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key)

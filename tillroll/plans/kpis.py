@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.aggregates import net_of_sums, ratio, share_with_position
+from tillroll.operators.aggregates import net_of_sums, ratio, share_with_position, with_scalars
 from tillroll.operators.currency import attach_own_currency_rate, convert_ad_cost, convert_discount_as_written, fixed_base_rates
 from tillroll.operators.joins import join_dimension
 from tillroll.plans.inputs import Inputs
@@ -67,8 +67,7 @@ def cost_revenue_ratio_as_written(
     spend = costs.agg(F.sum(convert_ad_cost(F.col("advertising_costs_local_currency"), F.col("rate"))).alias("A"))
     per_cat = _category_net_as_written(order_data, rates, local)
     totals = per_cat.agg((-F.sum("discount_sum")).alias("D"), F.sum("total_revenue").alias("N"))
-    # Two one-row aggregates side by side: a broadcast nested-loop join of 1 x 1 rows.
-    both = totals.crossJoin(F.broadcast(spend))
+    both = with_scalars(totals, spend)
     return both.select(ratio(F.col("D") + F.col("A"), F.col("N")).alias("crr"))
 
 
@@ -113,7 +112,7 @@ def cost_revenue_ratio_from_enriched(enriched: DataFrame, ad_costs: DataFrame, s
     spend = converted_ad_costs(ad_costs, shops, rates).agg(
         F.coalesce(F.sum("ad_cost_eur"), F.lit(0)).alias("A")
     )
-    both = totals.crossJoin(F.broadcast(spend))
+    both = with_scalars(totals, spend)
     return both.select(ratio(F.col("A") + F.col("S"), F.col("N")).alias("crr"))
 
 
