@@ -179,3 +179,20 @@ def stage_cleansed_tables(spark: SparkSession, root: str, stage_dir: str | None
         staged.createOrReplaceTempView(name)
         counts.append((name, staged.count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+# ---------------------------------------------------------------- workbooks
+
+
+def read_order_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Raw text rows of the ``order_data`` sheet of every landed workbook."""
+    from tillroll.sources.workbooks import ORDER_COLUMNS, decode_workbooks
+
+    return decode_workbooks(Inputs(spark, root).raw("order_workbooks"), "order_data", ORDER_COLUMNS)
+
+
+def read_ad_cost_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Raw text rows of the ``AdCosts`` sheet of every landed workbook."""
+    from tillroll.sources.workbooks import AD_COST_COLUMNS, decode_workbooks
+
+    return decode_workbooks(Inputs(spark, root).raw("order_workbooks"), "AdCosts", AD_COST_COLUMNS)
