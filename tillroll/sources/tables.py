@@ -34,3 +34,30 @@ class RawTables:
         if name in RAW_TABLES:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system Spark resolves it to."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def read_table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A raw table as a stream of the files landing in it.
+
+    A table stored as a folder is streamed as that folder; a table stored as
+    a single file is streamed from its parent folder, restricted to its name.
+    The schema is taken from the table as it is now, so no inference runs
+    per micro-batch.
+    """
+    path = table_path(root, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    parent, file_name = posixpath.split(path)
+    return reader.option("pathGlobFilter", file_name).parquet(parent)
