@@ -10,8 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Day formats accepted for raw dates, in the order they are tried.
+# Day formats accepted for raw dates, in the order they are tried, each with
+# the exact shape of text it accepts.
 DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd-MM-yyyy")
+DATE_SHAPES = {
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "yyyy/MM/dd": r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$",
+    "dd-MM-yyyy": r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$",
+}
 
 # A plain decimal number: optional sign, digits, optional point, optional
 # exponent, with white space allowed around it. Decimal commas, 'NaN',
@@ -30,9 +36,13 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_date(c: Column | str, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
-    """First format giving a real calendar date, else NULL ('31-02-2030' is NULL)."""
+    """First format giving a real calendar date, else NULL ('31-02-2030' is NULL).
+
+    Each format is tried only on text of its shape, so the date parser runs
+    (and fails) only on plausible text instead of on every row.
+    """
     c = _col(c)
-    return F.coalesce(*[F.try_to_date(c, fmt) for fmt in formats])
+    return F.coalesce(*[F.when(c.rlike(DATE_SHAPES[fmt]), F.try_to_date(c, fmt)) for fmt in formats])
 
 
 def is_number_text(c: Column | str) -> Column:
@@ -52,13 +62,19 @@ def round_half_up(value: Column, scale: int, to_type: str) -> Column:
 
 
 def parse_money(c: Column | str) -> Column:
-    """Money text as decimal(18,6), rounded half away from zero; bad text gives NULL."""
-    return round_half_up(parse_number(c), 6, MONEY_TYPE)
+    """Money text as decimal(18,6), rounded half away from zero; bad text gives NULL.
+
+    Casting the text straight to the target decimal rounds half up in one
+    step, with no wide intermediate value.
+    """
+    c = _col(c)
+    return F.when(is_number_text(c), F.trim(c).try_cast(MONEY_TYPE))
 
 
 def parse_rate(c: Column | str) -> Column:
     """Rate text as decimal(14,8), rounded half away from zero; bad text gives NULL."""
-    return round_half_up(parse_number(c), 8, RATE_TYPE)
+    c = _col(c)
+    return F.when(is_number_text(c), F.trim(c).try_cast(RATE_TYPE))
 
 
 def strip_non_alnum(c: Column | str) -> Column:

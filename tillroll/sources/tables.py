@@ -18,9 +18,37 @@ def table_path(root: str, name: str) -> str:
     return posixpath.join(root.rstrip("/"), f"{name}.parquet")
 
 
+# Fact-like tables whose rows carry the expensive per-row parsing, with the
+# narrow columns used to spread their rows.
+FACT_TABLES = {
+    "order_rows": ("source_file", "source_row"),
+    "ad_spend": ("source_file", "shop_id"),
+    "rate_responses": ("response_id",),
+    "order_workbooks": ("path",),
+}
+
+
+def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Round-robin an under-split scan over the cluster's cores.
+
+    A table stored as a few large unsplittable files (one Parquet row group,
+    a handful of workbooks) scans in a few tasks; the parsing fused into the
+    scan would then run on a few cores. When the scan has fewer partitions
+    than the default parallelism its rows are spread first. A table of many
+    files already has enough splits and is left alone, so no shuffle is
+    added at scale. Rows are hashed on a few narrow ``keys`` (no sort, unlike
+    a round-robin repartition, and other columns stay prunable).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, *keys)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table from ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    """Read one raw table from ``root``; fact tables are spread over the cores if under-split."""
+    df = spark.read.parquet(table_path(root, name))
+    return spread(df, FACT_TABLES[name]) if name in FACT_TABLES else df
 
 
 class RawTables:
