@@ -16,7 +16,13 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, repr(v) if isinstance(v, float) else str(v)) for v in row)
+    def one(v):
+        if v is None:
+            return (0, "")
+        if isinstance(v, float):
+            return (1, "nan") if math.isnan(v) else (2, f"{round(v, 4):.4f}")
+        return (3, str(v))
+    return tuple(one(v) for v in row)
 
 
 def _close(a, b, rel=1e-9, abs_tol=1e-6):
@@ -38,7 +44,7 @@ def same_rows(left, right, key_cols=None, rel=1e-9, abs_tol=1e-6):
     if len(a) != len(b):
         return False, f"row counts differ: {len(a)} vs {len(b)}"
     if key_cols is None:
-        key = lambda r: _key([v for v in r if not isinstance(v, float)])
+        key = _key
     else:
         key = lambda r: _key([r[i] for i in key_cols])
     a.sort(key=key)
