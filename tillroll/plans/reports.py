@@ -338,8 +338,28 @@ def heavy_hitter_customers(spark: SparkSession, root: str, share: float = 0.005)
     ).select("customer_id", "rows_estimate")
 
 
+def bernoulli_keep(fraction: float, seed: int, *identity: str) -> Column:
+    """Keep a row with probability ``fraction``, decided by a seeded hash of its identity.
+
+    The decision depends only on the seed and the identity columns, never on
+    partitioning or row order, so a rerun with the same seed keeps the same
+    rows; distinct identities are decided independently.
+    """
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in identity])
+    unit = F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
+    return unit < F.lit(fraction)
+
+
 def sampled_revenue_by_market(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 20290101) -> DataFrame:
-    """Net revenue per market estimated from a seeded Bernoulli sample of order rows."""
-    sample = dated_fact(spark, root).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Net revenue per market estimated from a seeded 1% Bernoulli sample of order rows.
+
+    Identical copies of a file row are told apart by a copy number (a window
+    per file row, whose groups hold only the copies), so each copy is
+    sampled on its own.
+    """
+    fact = dated_fact(spark, root)
+    copy_no = F.row_number().over(Window.partitionBy("source_file", "source_row").orderBy(F.lit(1)))
+    sample = fact.withColumn("copy_no", copy_no).where(bernoulli_keep(fraction, seed, "source_file", "source_row", "copy_no"))
     g = sample.groupBy("market").agg(F.count(F.lit(1)).alias("sampled_rows"), F.sum("net_eur").alias("net"))
-    return g.select("market", "sampled_rows", (F.coalesce(F.col("net").cast("double"), F.lit(0.0)) / F.lit(fraction)).alias("net_eur_estimate"))
+    estimate = F.coalesce(F.col("net").cast("double"), F.lit(0.0)) / F.lit(fraction)
+    return g.select("market", "sampled_rows", estimate.alias("net_eur_estimate"))
