@@ -45,6 +45,12 @@ AD_SPEND = [
     ("2030-01-03", SHOP + 1, "70", "costs_1.xlsx", T0),
 ]
 
+RATE_RESPONSES = [
+    (1, T0, "LKR", "2030-01-01", "2030-01-02", "EUR", 200,
+     '{"success": true, "timeseries": true, "base": "LKR", "rates": {"2030-01-01": {"EUR": 0.005}, "2030-01-02": {"EUR": 0.004}}}'),
+    (2, T0, "LKR", "2030-01-01", "2030-01-02", "EUR", 500, '{"success": false}'),
+]
+
 ORDER_SCHEMA = (
     "order_date string, year int, month int, day int, shop_id bigint, customer_id string, "
     "product_category string, revenue_before_discount string, discount string, discount_currency string, "
@@ -67,6 +73,11 @@ def write_tables(spark) -> str:
         "order_rows": spark.createDataFrame(order_rows(), ORDER_SCHEMA),
         "shop_list": spark.createDataFrame(SHOP_LIST, "shop_id bigint, shop_name string, local_currency string, exported_at timestamp"),
         "fx_rates": spark.createDataFrame(FX_RATES, "rate_date string, base string, quote string, rate string, fetched_at timestamp"),
+        "rate_responses": spark.createDataFrame(
+            RATE_RESPONSES,
+            "response_id bigint, fetched_at timestamp, base string, start_date string, end_date string, "
+            "symbols string, http_status int, body string",
+        ),
         "ad_spend": spark.createDataFrame(AD_SPEND, "cost_date string, shop_id bigint, advertising_costs string, source_file string, loaded_at timestamp"),
     }
     for name, df in frames.items():

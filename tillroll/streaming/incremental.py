@@ -38,31 +38,39 @@ def last_merged(spark: SparkSession, progress_dir: str):
     return progress.agg(F.max("loaded_at")).first()[0]
 
 
-def merge_pending(spark: SparkSession, raw: DataFrame, target: str, max_batches: int | None = None) -> bool:
-    """Merge the batches after the last recorded one; False when nothing was pending.
+def merge_batches(spark: SparkSession, batches: DataFrame, target: str) -> bool:
+    """Merge raw order rows of whole load batches into the target; False when there are none.
 
-    With ``max_batches`` only that many of the oldest pending batches are
-    merged in this call (their load times are the only values collected).
+    Each batch's partition is replaced, so merging a batch again (a replay)
+    leaves the target unchanged. Progress is appended after the write commits.
     """
-    progress_dir = posixpath.join(target, "_progress")
-    done = last_merged(spark, progress_dir)
-    pending = raw if done is None else raw.where(F.col("loaded_at") > F.lit(done))
-    if max_batches is not None:
-        times = [r[0] for r in pending.select("loaded_at").distinct().orderBy("loaded_at").limit(max_batches).collect()]
-        if not times:
-            return False
-        pending = pending.where(F.col("loaded_at") <= F.lit(times[-1]))
-    rows = cleanse_orders(pending, keep_lineage=True).dropDuplicates(ORDER_KEYS)
+    rows = cleanse_orders(batches, keep_lineage=True).dropDuplicates(ORDER_KEYS)
     rows = rows.withColumn(BATCH, _batch_label(F.col("loaded_at")))
     newest = rows.agg(F.max("loaded_at")).first()[0]
     if newest is None:
         return False
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BATCH).parquet(posixpath.join(target, "data")))
-    spark.createDataFrame([(newest,)], "loaded_at timestamp").write.mode("append").parquet(progress_dir)
+    progress = spark.createDataFrame([(newest,)], "loaded_at timestamp")
+    progress.write.mode("append").parquet(posixpath.join(target, "_progress"))
     return True
 
 
+def pending_batches(spark: SparkSession, raw: DataFrame, target: str, max_batches: int | None = None) -> DataFrame:
+    """Raw rows of the batches after the last recorded one (the oldest ``max_batches`` of them).
+
+    Only the load times of the selected batches are collected, never rows.
+    """
+    done = last_merged(spark, posixpath.join(target, "_progress"))
+    pending = raw if done is None else raw.where(F.col("loaded_at") > F.lit(done))
+    if max_batches is not None:
+        times = [r[0] for r in pending.select("loaded_at").distinct().orderBy("loaded_at").limit(max_batches).collect()]
+        if not times:
+            return pending.limit(0)
+        pending = pending.where(F.col("loaded_at") <= F.lit(times[-1]))
+    return pending
+
+
 def current_orders(spark: SparkSession, target: str) -> DataFrame:
     """The target table: newest row per (source_file, source_row)."""
     data = spark.read.parquet(posixpath.join(target, "data")).drop(BATCH)
@@ -78,7 +86,7 @@ def incremental_order_upsert(
     tag = hashlib.sha1(root.encode()).hexdigest()[:12]
     target = target or work_path(spark, "incremental", "order_data", tag)
     raw = Inputs(spark, root).raw("order_rows")
-    while merge_pending(spark, raw, target, max_batches):
+    while merge_batches(spark, pending_batches(spark, raw, target, max_batches), target):
         if max_batches is None:
             break
     return current_orders(spark, target)
