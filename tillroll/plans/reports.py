@@ -194,10 +194,9 @@ def order_value_median_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Exact lower median and maximum order line value per category."""
     fact = dated_fact(spark, root).select("product_category", F.col("gross_eur").cast("double").alias("v"))
     med = value_at_ranks(fact, "product_category", "v", {"median": 0.5})
-    mx = fact.groupBy("product_category").agg(F.max("v").alias("max_gross_eur"))
-    return med.join(mx, "product_category").select(
+    return med.select(
         "product_category", F.col("n").cast("bigint").alias("n"), F.col("median").alias("median_gross_eur"),
-        "max_gross_eur",
+        F.col("max_value").alias("max_gross_eur"),
     )
 
 
@@ -226,8 +225,10 @@ def category_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
     """How often two categories are bought by one customer in one shop on one day.
 
     Baskets are reduced to their sorted set of distinct categories and
-    counted per distinct set first; pairs are then generated once per
-    distinct set (weighted by its basket count), not once per basket.
+    counted per distinct set first; pairs (and each category paired with
+    itself, which counts its baskets) are then generated once per distinct
+    set, weighted by its basket count, not once per basket. The per-category
+    counts are attached with windows over the small pair table.
     """
     fact = dated_fact(spark, root).where(
         F.col("customer_id").isNotNull() & (F.col("customer_id") != GUEST_CUSTOMER)
@@ -236,23 +237,20 @@ def category_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
     cats = fact.select(*basket, "product_category").distinct()
     sets = cats.groupBy(*basket).agg(F.array_sort(F.collect_list("product_category")).alias("cats"))
     weighted = sets.groupBy("cats").agg(F.count(F.lit(1)).alias("w"))
-    singles = weighted.select(F.explode("cats").alias("category"), "w").groupBy("category").agg(
-        F.sum("w").alias("baskets")
+    pairs_with_self = F.flatten(F.transform(
+        "cats",
+        lambda x, i: F.transform(F.slice("cats", i + 1, F.size("cats")), lambda y: F.struct(x.alias("a"), y.alias("b"))),
+    ))
+    counts = weighted.select(F.explode(pairs_with_self).alias("p"), "w").groupBy(
+        F.col("p.a").alias("category_a"), F.col("p.b").alias("category_b")
+    ).agg(F.sum("w").alias("baskets"))
+    own = F.when(F.col("category_a") == F.col("category_b"), F.col("baskets"))
+    with_singles = counts.select(
+        "*",
+        F.max(own).over(Window.partitionBy("category_a")).alias("baskets_a"),
+        F.max(own).over(Window.partitionBy("category_b")).alias("baskets_b"),
     )
-    pairs = weighted.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "cats",
-                    lambda x, i: F.transform(F.slice("cats", i + 2, F.size("cats")), lambda y: F.struct(x.alias("a"), y.alias("b"))),
-                )
-            )
-        ).alias("p"),
-        "w",
-    ).groupBy(F.col("p.a").alias("category_a"), F.col("p.b").alias("category_b")).agg(F.sum("w").alias("baskets"))
-    a = singles.select(F.col("category").alias("category_a"), F.col("baskets").alias("baskets_a"))
-    b = singles.select(F.col("category").alias("category_b"), F.col("baskets").alias("baskets_b"))
-    return pairs.join(a, "category_a").join(b, "category_b").select(
+    return with_singles.where(F.col("category_a") < F.col("category_b")).select(
         "category_a", "category_b", F.col("baskets").cast("bigint"), F.col("baskets_a").cast("bigint"),
         F.col("baskets_b").cast("bigint"),
     )
@@ -328,12 +326,13 @@ def heavy_hitter_customers(spark: SparkSession, root: str, share: float = 0.005)
     """Customers holding at least ``share`` of all order rows, with their row counts.
 
     Counts come from a partially aggregated group-by (one partial count per
-    customer and partition is shuffled); the total is a one-row aggregate
-    attached by a broadcast join.
+    customer and partition is shuffled); the total is summed from those
+    counts and attached by a broadcast join, so the fact is read once.
     """
     fact = dated_fact(spark, root).where(F.col("customer_id").isNotNull())
     counts = fact.groupBy("customer_id").agg(F.count(F.lit(1)).alias("rows_estimate"))
-    return with_scalars(counts, fact.agg(F.count(F.lit(1)).alias("N"))).where(
+    total = counts.agg(F.sum("rows_estimate").alias("N"))
+    return with_scalars(counts, total).where(
         F.col("rows_estimate") >= F.col("N") * F.lit(share)
     ).select("customer_id", "rows_estimate")
 
