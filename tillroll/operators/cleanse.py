@@ -32,14 +32,17 @@ ORDER_DATA_COLUMNS = (
 LINEAGE_COLUMNS = ("source_file", "source_row", "loaded_at")
 
 
-def cleanse_orders(raw: DataFrame, keep_lineage: bool = False, keep_label: bool = False) -> DataFrame:
+def cleanse_orders(
+    raw: DataFrame, keep_lineage: bool = False, keep_label: bool = False, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """Raw order rows -> ``order_data``; one output row per input row.
 
     order_date parses in three formats; amounts become decimal(18,6);
     a NULL category becomes 'Not_Defined' (empty text and 'NaN' stay);
     ``discount_currency_new`` is the historical two-way class LKR/EUR.
     ``keep_lineage`` also carries source_file, source_row and loaded_at;
-    ``keep_label`` carries the raw currency label for other policies.
+    ``keep_label`` carries the raw currency label for other policies;
+    ``extra`` names further columns passed through unchanged.
     """
     cols = [
         parse_date("order_date").alias("order_date"),
@@ -59,6 +62,7 @@ def cleanse_orders(raw: DataFrame, keep_lineage: bool = False, keep_label: bool
         cols += [F.col("source_file").cast("string").alias("source_file"),
                  F.col("source_row").cast("int").alias("source_row"),
                  F.col("loaded_at")]
+    cols += [F.col(c) for c in extra]
     return raw.select(*cols)
 
 

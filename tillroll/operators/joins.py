@@ -17,9 +17,22 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 500_000
 
 
+# Size decisions already taken in this process, keyed by the plan and the
+# exact files it reads; new or rewritten files give a new key.
+_decisions: dict[tuple, bool] = {}
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1).
+
+    The answer only chooses between a broadcast and a shuffle join - both
+    give the same rows - so it is remembered for the same plan over the
+    same input files instead of being counted again.
+    """
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _decisions:
+        _decisions[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _decisions[key]
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

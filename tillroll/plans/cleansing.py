@@ -12,34 +12,34 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import parse_date, parse_money
 from tillroll.plans.inputs import Inputs
-from tillroll.session import work_path
+from tillroll.session import output_path
 from tillroll.sinks.stage import stage_path, write_and_reload
 
 STAGED_TABLES = ("order_data", "ad_costs", "shops", "rates")
 
 
-def _out(spark: SparkSession, out: str | None, name: str) -> str:
-    return out or work_path(spark, "tables", name)
+def _out(spark: SparkSession, root: str, out: str | None, name: str) -> str:
+    return out or output_path(spark, root, "tables", name)
 
 
 def cleanse_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the cleansed ``order_data`` table: parsed dates, decimal money, filled category, LKR/EUR class."""
-    return write_and_reload(spark, Inputs(spark, root).order_data(), _out(spark, out, "order_data"))
+    return write_and_reload(spark, Inputs(spark, root).order_data(), _out(spark, root, out, "order_data"))
 
 
 def cleanse_ad_costs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the cleansed ``ad_costs`` table: parsed date and decimal amount in local currency."""
-    return write_and_reload(spark, Inputs(spark, root).ad_costs(), _out(spark, out, "ad_costs"))
+    return write_and_reload(spark, Inputs(spark, root).ad_costs(), _out(spark, root, out, "ad_costs"))
 
 
 def cleanse_shops(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the ``shops`` table: latest snapshot per shop, brand, market and tidy currency."""
-    return write_and_reload(spark, Inputs(spark, root).shops(), _out(spark, out, "shops"))
+    return write_and_reload(spark, Inputs(spark, root).shops(), _out(spark, root, out, "shops"))
 
 
 def cleanse_rates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the ``rates`` table: one valid, latest-fetched rate per day, base and quote."""
-    return write_and_reload(spark, Inputs(spark, root).rates(), _out(spark, out, "rates"))
+    return write_and_reload(spark, Inputs(spark, root).rates(), _out(spark, root, out, "rates"))
 
 
 def dedupe_orders(raw: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def dedupe_orders(raw: DataFrame) -> DataFrame:
 def dedupe_order_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the raw order table without rows loaded twice."""
     deduped = dedupe_orders(Inputs(spark, root).raw("order_rows"))
-    return write_and_reload(spark, deduped, _out(spark, out, "order_rows_deduped"))
+    return write_and_reload(spark, deduped, _out(spark, root, out, "order_rows_deduped"))
 
 
 def latest_ad_costs(raw: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def latest_ad_costs(raw: DataFrame) -> DataFrame:
 def dedupe_ad_costs_latest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write one latest amount per day and shop, merging restatements and repeats."""
     latest = latest_ad_costs(Inputs(spark, root).raw("ad_spend"))
-    return write_and_reload(spark, latest, _out(spark, out, "ad_costs_latest"))
+    return write_and_reload(spark, latest, _out(spark, root, out, "ad_costs_latest"))
 
 
 def shop_versions(raw: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def merge_shop_snapshot(dimension: DataFrame, snapshot: DataFrame) -> DataFrame:
 def shop_dimension_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the versioned shop dimension built from every register snapshot."""
     versions = shop_versions(Inputs(spark, root).raw("shop_list"))
-    return write_and_reload(spark, versions, _out(spark, out, "shop_history"))
+    return write_and_reload(spark, versions, _out(spark, root, out, "shop_history"))
 
 
 def cleansed_tables(inputs: Inputs) -> dict[str, DataFrame]:
@@ -172,7 +172,7 @@ def stage_cleansed_tables(spark: SparkSession, root: str, stage_dir: str | None
     Returns (table_name, row_count) with the counts of the written tables.
     The counts come from the Parquet footers of the written files.
     """
-    stage_dir = stage_dir or work_path(spark, "stage")
+    stage_dir = stage_dir or output_path(spark, root, "stage")
     counts = []
     for name, df in cleansed_tables(Inputs(spark, root)).items():
         staged = write_and_reload(spark, df, stage_path(stage_dir, name))

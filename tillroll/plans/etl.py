@@ -36,7 +36,7 @@ from tillroll.plans.kpis import (
 from tillroll.operators.enrich import enrich_orders
 from tillroll.plans.rates import extract_rates, quarantined_responses
 from tillroll.policy import AS_WRITTEN, Policy, resolve
-from tillroll.session import work_path
+from tillroll.session import output_path
 from tillroll.sinks.stage import read_table_if_complete, write_result_csv, write_table
 
 # ---------------------------------------------------------------- report grids
@@ -161,7 +161,7 @@ def run_kpi_etl(
     back from the published attempt.
     """
     p = resolve(policy)
-    out_dir = out_dir or work_path(spark, "kpi_etl", p.name)
+    out_dir = out_dir or output_path(spark, root, "kpi_etl", p.name)
     inputs = Inputs(spark, root)
 
     responses = inputs.raw("rate_responses")

@@ -7,6 +7,7 @@ reach. The library never invents a machine-local folder on a cluster.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import tempfile
 import uuid
@@ -40,6 +41,16 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return posixpath.join(shared_root(spark), *segs)
 
 
+def source_tag(root: str) -> str:
+    """A short stable tag of an input folder, so outputs of different inputs never share a path."""
+    return hashlib.sha1(root.encode()).hexdigest()[:12]
+
+
+def output_path(spark: SparkSession, root: str, *parts: str) -> str:
+    """Default folder of a job's output for the input folder ``root``."""
+    return work_path(spark, *parts, source_tag(root))
+
+
 def builder(app: str = "tillroll", master: str | None = None, partitions: int = 8) -> SparkSession.Builder:
     """A session builder with the settings the jobs are tuned for."""
     b = (

@@ -10,7 +10,6 @@ Reading the target keeps the newest row per (source_file, source_row).
 
 from __future__ import annotations
 
-import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleanse import ORDER_DATA_COLUMNS, cleanse_orders
 from tillroll.plans.inputs import Inputs
-from tillroll.session import work_path
+from tillroll.session import output_path
 from tillroll.sinks.stage import read_table_if_complete
 from tillroll.streaming.upsert_log import latest_per_key
 
@@ -83,8 +82,7 @@ def incremental_order_upsert(
     spark: SparkSession, root: str, target: str | None = None, max_batches: int | None = None
 ) -> DataFrame:
     """Load order batches into the cleansed order table until none is pending; return the table."""
-    tag = hashlib.sha1(root.encode()).hexdigest()[:12]
-    target = target or work_path(spark, "incremental", "order_data", tag)
+    target = target or output_path(spark, root, "incremental", "order_data")
     raw = Inputs(spark, root).raw("order_rows")
     while merge_batches(spark, pending_batches(spark, raw, target, max_batches), target):
         if max_batches is None:

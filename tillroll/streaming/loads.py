@@ -13,7 +13,6 @@ rather than as an ever-growing state store.
 
 from __future__ import annotations
 
-import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,7 @@ from tillroll.plans.audits import utc_date
 from tillroll.plans.inputs import Inputs
 from tillroll.plans.rates import latest_candidates, quarantined_responses, rate_candidates
 from tillroll.functions.parsing import parse_date, parse_money
-from tillroll.session import work_path
+from tillroll.session import output_path
 from tillroll.sources.tables import read_table_stream
 from tillroll.streaming.upsert_log import latest_per_key, read_log, write_batch
 
@@ -36,8 +35,7 @@ def _home(spark: SparkSession, name: str, root: str, home: str | None) -> str:
     """Target and checkpoint folder of one stream over one source root."""
     if home:
         return home
-    tag = hashlib.sha1(root.encode()).hexdigest()[:12]
-    return work_path(spark, "streams", name, tag)
+    return output_path(spark, root, "streams", name)
 
 
 def _run(writer, checkpoint: str) -> None:
