@@ -13,16 +13,11 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import is_local_label
 from tillroll.operators.cleanse import NOT_DEFINED
+from tillroll.operators.columns import fill_missing
 from tillroll.operators.currency import attach_own_currency_rate
 from tillroll.operators.joins import join_dimension
 
 
-def corrected_category(c: str = "product_category"):
-    """NULL (already 'Not_Defined' after cleansing) and the text 'NaN' become 'Not_Defined'."""
-    col = F.col(c)
-    return F.when(col.isNull() | (col == "NaN"), F.lit(NOT_DEFINED)).otherwise(col)
-
-
 def enrich_orders(orders: DataFrame, shops: DataFrame, rates: DataFrame) -> DataFrame:
     """Cleansed orders (with the raw ``discount_currency`` label) -> euro fact.
 
@@ -35,8 +30,9 @@ def enrich_orders(orders: DataFrame, shops: DataFrame, rates: DataFrame) -> Data
     gross_eur, discount_eur, net_eur. NULL order dates are kept (the KPIs
     count them when no rate is needed).
     """
-    base = orders.withColumn("is_local", is_local_label("discount_currency")).withColumn(
-        "product_category", corrected_category()
+    base = fill_missing(
+        orders.withColumn("is_local", is_local_label("discount_currency")),
+        ["product_category"], NOT_DEFINED, null_tokens=["NaN"],
     )
     dims = shops.select("shop_id", "market", "currency")
     with_shop = join_dimension(base, dims, "shop_id", "inner")

@@ -166,6 +166,22 @@ def cleansed_tables(inputs: Inputs) -> dict[str, DataFrame]:
     }
 
 
+def cleanse_shop_register_file(spark: SparkSession, path: str, exported_at: str | None = None) -> DataFrame:
+    """The ``shops`` table from a semicolon register export (header with a BOM and a trailing space)."""
+    from tillroll.operators.cleanse import cleanse_shops as shops_from_register
+    from tillroll.sources.delimited import read_shop_register
+
+    return shops_from_register(read_shop_register(spark, path, exported_at))
+
+
+def cleanse_rate_file(spark: SparkSession, path: str, base: str, fetched_at: str | None = None) -> DataFrame:
+    """The ``rates`` table from a wide daily rate file of one base currency."""
+    from tillroll.operators.cleanse import cleanse_rates as rates_from_rows
+    from tillroll.sources.delimited import read_wide_rates
+
+    return rates_from_rows(read_wide_rates(spark, path, base, fetched_at))
+
+
 def stage_cleansed_tables(spark: SparkSession, root: str, stage_dir: str | None = None) -> DataFrame:
     """Write the four cleansed tables to a staging folder and register them by name.
 

@@ -20,9 +20,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from tillroll.operators.cleanse import cleanse_orders
+from tillroll.operators.columns import blank_missing
 from tillroll.plans.cleansing import cleansed_tables
 from tillroll.plans.inputs import Inputs
 from tillroll.plans.kpis import (
@@ -48,28 +48,17 @@ GRID_TABS = {
 }
 
 
-def _cell(df: DataFrame, name: str):
-    """A result value as text for a sheet cell; NULL and NaN become ''."""
-    c = F.col(name)
-    if isinstance(df.schema[name].dataType, NumericType):
-        return F.when(c.isNull() | F.isnan(c), F.lit("")).otherwise(c.cast("string"))
-    return F.coalesce(c.cast("string"), F.lit(""))
-
-
 def report_grid(spark: SparkSession, df: DataFrame, tab: str, order_by: list) -> DataFrame:
     """Header row 0 plus one numbered row per result row, cells as text.
 
     Results are small (one row per market or category), so numbering them
     with a global window is cheap.
     """
-    columns = GRID_TABS[tab]
-    header = spark.createDataFrame([(tab, 0, list(columns))], "tab string, row int, cells array<string>")
-    body = df.select(
-        F.lit(tab).alias("tab"),
-        F.row_number().over(Window.orderBy(*order_by)).cast("int").alias("row"),
-        F.array(*[_cell(df, c) for c in columns]).alias("cells"),
-    )
-    return header.unionByName(body)
+    columns = list(GRID_TABS[tab])
+    header = spark.createDataFrame([(tab, 0, columns)], "tab string, row int, cells array<string>")
+    numbered = df.withColumn("row", F.row_number().over(Window.orderBy(*order_by)).cast("int"))
+    text = blank_missing(numbered, columns)
+    return header.unionByName(text.select(F.lit(tab).alias("tab"), "row", F.array(*columns).alias("cells")))
 
 
 def kpi_grids(spark: SparkSession, k1: DataFrame, k2: DataFrame, k3: DataFrame) -> DataFrame:

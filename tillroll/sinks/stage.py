@@ -54,3 +54,19 @@ def write_result_csv(df: DataFrame, path: str, order_by: list | None = None) ->
 
 def stage_path(stage_dir: str, name: str) -> str:
     return posixpath.join(stage_dir.rstrip("/"), name)
+
+
+def load_stage(spark: SparkSession, stage_dir: str, names: tuple[str, ...], fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Read staged tables and register each under its name for SQL.
+
+    CSV stages are read with a header, values as text.
+    """
+    tables = {}
+    for name in names:
+        reader = spark.read.format(fmt)
+        if fmt == "csv":
+            reader = reader.option("header", "true")
+        df = reader.load(stage_path(stage_dir, name))
+        df.createOrReplaceTempView(name)
+        tables[name] = df
+    return tables
