@@ -139,3 +139,38 @@ def test_cross_rates_match_breadth_first_search(spark):
             assert mine[k][0] == hops
             # Equally short paths may differ by the rounding of their 8-decimal sources.
             assert math.isclose(mine[k][1], rate, rel_tol=1e-4)
+
+
+def test_policy_comparison_lines_up_both_kpis(spark):
+    root = data_dir(ROOT)
+    written = {r[0]: r[1] for r in kpis.total_revenue_by_market(spark, root).collect()}
+    corrected = {r[0]: r[1] for r in kpis.total_revenue_by_market_corrected(spark, root).collect()}
+    got = {r.market: r for r in kpis.kpi_policy_comparison(spark, root).collect()}
+    assert set(got) == set(written) | set(corrected)
+    for m, r in got.items():
+        a, c = written.get(m), corrected.get(m)
+        assert r.as_written_eur == a and r.corrected_eur == c
+        if a is not None and c is not None:
+            assert math.isclose(r.difference_eur, c - a, rel_tol=1e-9, abs_tol=1e-6)
+
+
+def test_shop_currency_mismatch_brute_force(spark, fact_rows):
+    from tillroll.plans.audits import MARKET_CURRENCY, shop_currency_mismatch
+
+    expected = {m.upper(): c for m, c in MARKET_CURRENCY.items()}
+    shops = Inputs(spark, data_dir(ROOT)).shops().collect()
+    want = {}
+    for s in shops:
+        exp = expected.get(s.market.upper()) if s.market is not None else None
+        if s.currency is None or s.currency != exp:
+            rows = [r for r in fact_rows if r.shop_id == s.shop_id]
+            nets = [r.net_eur for r in rows if r.net_eur is not None]
+            want[s.shop_id] = (exp, len(rows), sum(1 for r in rows if r.is_local), sum(nets) if nets else None)
+    got = {r.shop_id: (r.expected_currency, r.order_rows, r.local_rows, r.net_eur)
+           for r in shop_currency_mismatch(spark, data_dir(ROOT)).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][:3] == want[k][:3]
+        assert (got[k][3] is None) == (want[k][3] is None)
+        if want[k][3] is not None:
+            assert math.isclose(got[k][3], want[k][3], rel_tol=1e-9)

@@ -171,3 +171,26 @@ def revenue_share_by_category_corrected(spark: SparkSession, root: str) -> DataF
 def cost_revenue_ratio_corrected(spark: SparkSession, root: str) -> DataFrame:
     """KPI 3, corrected: (converted ad cost + absolute discounts) / net revenue."""
     return kpi_cost_revenue_ratio(Inputs(spark, root), "corrected")
+
+
+def kpi_policy_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """KPI 1 per market under both policies side by side, with the difference.
+
+    Both inputs are aggregated per market (a few rows), so the full outer
+    join that lines them up moves no fact rows. Markets match NULL-safely.
+    """
+    inputs = Inputs(spark, root)
+    written = kpi_total_revenue(inputs, "as_written").select(
+        F.col("Local_Currency").alias("w_market"), F.col("Total_Revenue_Euro").alias("as_written_eur")
+    )
+    corrected = kpi_total_revenue(inputs, "corrected").select(
+        F.col("Local_Currency").alias("c_market"), F.col("Total_Revenue_Euro").alias("corrected_eur")
+    )
+    both = written.join(corrected, written["w_market"].eqNullSafe(corrected["c_market"]), "full_outer")
+    market_known = F.col("w_market").isNotNull() | F.col("c_market").isNotNull()
+    return both.select(
+        F.when(market_known, F.coalesce("w_market", "c_market")).alias("market"),
+        "as_written_eur",
+        "corrected_eur",
+        (F.col("corrected_eur") - F.col("as_written_eur")).alias("difference_eur"),
+    )
