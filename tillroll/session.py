@@ -52,14 +52,23 @@ def output_path(spark: SparkSession, root: str, *parts: str) -> str:
 
 
 def builder(app: str = "tillroll", master: str | None = None, partitions: int = 8) -> SparkSession.Builder:
-    """A session builder with the settings the jobs are tuned for."""
+    """A session builder with the settings the jobs are tuned for.
+
+    ``partitions`` is the initial shuffle width: about the core count for a
+    laptop, a few thousand on a large cluster; adaptive execution then
+    coalesces small shuffle partitions to the advisory size and splits
+    skewed ones. Streaming state lives in RocksDB, off the JVM heap.
+    """
     b = (
         SparkSession.builder.appName(app)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.shuffle.partitions", str(partitions))
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
     )
     if master:

@@ -29,6 +29,8 @@ from tillroll.sources.tables import read_table_stream
 from tillroll.streaming.upsert_log import latest_per_key, read_log, write_batch
 
 DEFAULT_DEDUPE_HORIZON = "60 days"
+# Files per micro-batch, so a large backlog is worked off in bounded batches.
+MAX_FILES_PER_TRIGGER = 1000
 
 
 def _home(spark: SparkSession, name: str, root: str, home: str | None) -> str:
@@ -55,7 +57,7 @@ def cleansed_order_stream(src: DataFrame, horizon: str = DEFAULT_DEDUPE_HORIZON)
 def stream_cleanse_orders(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Cleanse order rows as files land, appending each file row once to the cleansed table."""
     home = _home(spark, "cleanse_orders", root, home)
-    stream = cleansed_order_stream(read_table_stream(spark, root, "order_rows"))
+    stream = cleansed_order_stream(read_table_stream(spark, root, "order_rows", MAX_FILES_PER_TRIGGER))
     target = posixpath.join(home, "order_data")
     _run(stream.writeStream.format("parquet").option("path", target).outputMode("append"),
          posixpath.join(home, "_checkpoint"))
@@ -78,7 +80,7 @@ def stream_daily_revenue_by_market(
     home = _home(spark, "daily_revenue", root, home)
     inputs = Inputs(spark, root)
     shops, rates = inputs.shops(), inputs.rates()
-    orders = read_table_stream(spark, root, "order_rows")
+    orders = read_table_stream(spark, root, "order_rows", MAX_FILES_PER_TRIGGER)
     clean = cleanse_orders(orders, keep_lineage=True, keep_label=True)
     deduped = clean.withWatermark("loaded_at", DEFAULT_DEDUPE_HORIZON).dropDuplicatesWithinWatermark(
         ["source_file", "source_row"]
@@ -113,7 +115,7 @@ def stream_rate_upsert(spark: SparkSession, root: str, home: str | None = None)
     Unusable responses go to a quarantine log with their reason.
     """
     home = _home(spark, "rate_upsert", root, home)
-    responses = read_table_stream(spark, root, "rate_responses")
+    responses = read_table_stream(spark, root, "rate_responses", MAX_FILES_PER_TRIGGER)
     log_dir = posixpath.join(home, "rates_log")
     quarantine_dir = posixpath.join(home, "quarantine")
 
@@ -142,7 +144,7 @@ COST_KEYS = ["date", "shop_id"]
 def stream_ad_cost_upsert(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Upsert ad-cost rows by (date, shop_id); a later load (then greater source file) replaces the amount."""
     home = _home(spark, "ad_cost_upsert", root, home)
-    costs = read_table_stream(spark, root, "ad_spend")
+    costs = read_table_stream(spark, root, "ad_spend", MAX_FILES_PER_TRIGGER)
     log_dir = posixpath.join(home, "costs_log")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
