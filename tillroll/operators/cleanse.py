@@ -16,7 +16,6 @@ from tillroll.functions.parsing import (
     parse_date,
     parse_money,
     parse_number,
-    parse_rate,
     round_half_up,
     split_shop_name,
     trim_space,

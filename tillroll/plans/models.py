@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.aggregates import with_scalars
@@ -21,15 +21,16 @@ from tillroll.plans.reports import GUEST_CUSTOMER, daily_by_market, dated_fact
 
 
 def rfm_features(fact: DataFrame) -> DataFrame:
-    """Recency (days before the last order day of the data), frequency (order rows)
-    and monetary value (net euro) per identified customer; the guest id is left out."""
+    """Recency (days before the last order day of any identified customer),
+    frequency (order rows) and monetary value (net euro) per identified
+    customer; the guest id is left out."""
     people = fact.where(F.col("customer_id").isNotNull() & (F.col("customer_id") != GUEST_CUSTOMER))
     per = people.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order"),
         F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("net_eur"), F.lit(0)).cast("double").alias("monetary_eur"),
     )
-    as_of = fact.agg(F.max("order_date").alias("as_of"))
+    as_of = per.agg(F.max("last_order").alias("as_of"))
     return with_scalars(per, as_of).select(
         "customer_id",
         F.datediff("as_of", "last_order").alias("recency_days"),
