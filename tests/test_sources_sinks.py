@@ -95,3 +95,17 @@ def test_shop_snapshot_merge_matches_full_history(spark):
     assert got == want
     current = {r.shop_id: (r.shop_name, r.local_currency) for r in dim.where("is_current").collect()}
     assert current == {1: ("Acme FR", "EUR"), 2: ("Acme HU", None), 3: ("Bolt PL", "PLN")}
+
+
+def test_spread_copy_follows_file_changes(spark):
+    from tillroll.sources.tables import read_table
+
+    root = tempfile.mkdtemp(prefix="tillroll-spread-")
+    path = os.path.join(root, "ad_spend.parquet")
+    schema = "cost_date string, shop_id bigint, advertising_costs string, source_file string, loaded_at timestamp"
+    t = dt.datetime(2030, 1, 2, tzinfo=dt.timezone.utc)
+    # Invented cost rows.
+    spark.createDataFrame([("2030-01-01", 1, "5", "a.xlsx", t)], schema).coalesce(1).write.parquet(path)
+    assert [r.advertising_costs for r in read_table(spark, root, "ad_spend").collect()] == ["5"]
+    spark.createDataFrame([("2030-01-01", 1, "7", "a.xlsx", t)], schema).coalesce(1).write.mode("overwrite").parquet(path)
+    assert [r.advertising_costs for r in read_table(spark, root, "ad_spend").collect()] == ["7"]

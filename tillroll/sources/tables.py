@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 RAW_TABLES = ("order_rows", "ad_spend", "shop_list", "fx_rates", "rate_responses", "order_workbooks")
@@ -28,21 +29,42 @@ FACT_TABLES = {
 }
 
 
+# Spread copies of under-split tables kept for the session: per application,
+# input paths and keys, the exact input files and the cached copy.
+_spread_copies: dict[tuple, tuple[tuple[str, ...], DataFrame]] = {}
+
+
 def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Round-robin an under-split scan over the cluster's cores.
+    """Hash an under-split scan over the cluster's cores, keeping the spread copy.
 
     A table stored as a few large unsplittable files (one Parquet row group,
     a handful of workbooks) scans in a few tasks; the parsing fused into the
     scan would then run on a few cores. When the scan has fewer partitions
-    than the default parallelism its rows are spread first. A table of many
-    files already has enough splits and is left alone, so no shuffle is
-    added at scale. Rows are hashed on a few narrow ``keys`` (no sort, unlike
-    a round-robin repartition, and other columns stay prunable).
+    than the default parallelism, its rows are hashed on a few narrow
+    ``keys`` (no sort, unlike a round-robin repartition) and the spread copy
+    is cached (memory, then local disk) for later jobs of the session.
+
+    The cache is bounded: an input with fewer splits than cores holds at
+    most that many file splits (a row group or ``maxPartitionBytes`` each).
+    A table of many files already has enough splits and is returned as it
+    is - no shuffle and no cache at scale.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, *keys)
-    return df
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    files = tuple(sorted(df.inputFiles()))
+    slot = (spark.sparkContext.applicationId, tuple(sorted({posixpath.dirname(f) for f in files})), keys, target)
+    kept = _spread_copies.get(slot)
+    if kept is not None and kept[0] == files:
+        return kept[1]
+    if kept is not None:
+        # The files changed: drop the stale copy before caching the new one,
+        # so Spark's cache cannot serve the old rows for the same path.
+        kept[1].unpersist()
+    copy = df.repartition(target, *keys).persist(StorageLevel.MEMORY_AND_DISK)
+    _spread_copies[slot] = (files, copy)
+    return copy
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
