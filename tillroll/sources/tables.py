@@ -34,7 +34,7 @@ FACT_TABLES = {
 _spread_copies: dict[tuple, tuple[tuple[str, ...], DataFrame]] = {}
 
 
-def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def spread(df: DataFrame, keys: tuple[str, ...], path: str) -> DataFrame:
     """Hash an under-split scan over the cluster's cores, keeping the spread copy.
 
     A table stored as a few large unsplittable files (one Parquet row group,
@@ -42,7 +42,8 @@ def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     scan would then run on a few cores. When the scan has fewer partitions
     than the default parallelism, its rows are hashed on a few narrow
     ``keys`` (no sort, unlike a round-robin repartition) and the spread copy
-    is cached (memory, then local disk) for later jobs of the session.
+    is cached (memory, then local disk) for later jobs of the session. The
+    copy of a table ``path`` is replaced as soon as its file list changes.
 
     The cache is bounded: an input with fewer splits than cores holds at
     most that many file splits (a row group or ``maxPartitionBytes`` each).
@@ -54,7 +55,7 @@ def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     files = tuple(sorted(df.inputFiles()))
-    slot = (spark.sparkContext.applicationId, tuple(sorted({posixpath.dirname(f) for f in files})), keys, target)
+    slot = (spark.sparkContext.applicationId, path, keys, target)
     kept = _spread_copies.get(slot)
     if kept is not None and kept[0] == files:
         return kept[1]
@@ -69,8 +70,9 @@ def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table from ``root``; fact tables are spread over the cores if under-split."""
-    df = spark.read.parquet(table_path(root, name))
-    return spread(df, FACT_TABLES[name]) if name in FACT_TABLES else df
+    path = table_path(root, name)
+    df = spark.read.parquet(path)
+    return spread(df, FACT_TABLES[name], path) if name in FACT_TABLES else df
 
 
 class RawTables:
