@@ -352,13 +352,12 @@ def bernoulli_keep(fraction: float, seed: int, *identity: str) -> Column:
 def sampled_revenue_by_market(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 20290101) -> DataFrame:
     """Net revenue per market estimated from a seeded 1% Bernoulli sample of order rows.
 
-    Identical copies of a file row are told apart by a copy number (a window
-    per file row, whose groups hold only the copies), so each copy is
-    sampled on its own.
+    Each physical row - identical copies included - is kept or not by a
+    seeded hash of its file and its position in that file, so the sample
+    needs no shuffle and a rerun with the same seed keeps the same rows.
     """
-    fact = dated_fact(spark, root)
-    copy_no = F.row_number().over(Window.partitionBy("source_file", "source_row").orderBy(F.lit(1)))
-    sample = fact.withColumn("copy_no", copy_no).where(bernoulli_keep(fraction, seed, "source_file", "source_row", "copy_no"))
+    fact = Inputs(spark, root).enriched(with_position=True).where(F.col("order_date").isNotNull())
+    sample = fact.where(bernoulli_keep(fraction, seed, "row_file", "row_index"))
     g = sample.groupBy("market").agg(F.count(F.lit(1)).alias("sampled_rows"), F.sum("net_eur").alias("net"))
     estimate = F.coalesce(F.col("net").cast("double"), F.lit(0.0)) / F.lit(fraction)
     return g.select("market", "sampled_rows", estimate.alias("net_eur_estimate"))

@@ -11,6 +11,7 @@ import posixpath
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_TABLES = ("order_rows", "ad_spend", "shop_list", "fx_rates", "rate_responses", "order_workbooks")
 
@@ -55,7 +56,7 @@ def spread(df: DataFrame, keys: tuple[str, ...], path: str) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     files = tuple(sorted(df.inputFiles()))
-    slot = (spark.sparkContext.applicationId, path, keys, target)
+    slot = (spark.sparkContext.applicationId, path, tuple(df.columns), keys, target)
     kept = _spread_copies.get(slot)
     if kept is not None and kept[0] == files:
         return kept[1]
@@ -68,10 +69,21 @@ def spread(df: DataFrame, keys: tuple[str, ...], path: str) -> DataFrame:
     return copy
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table from ``root``; fact tables are spread over the cores if under-split."""
+# Columns naming a row's physical position: its file and its index in that file.
+POSITION_COLUMNS = ("row_file", "row_index")
+
+
+def read_table(spark: SparkSession, root: str, name: str, with_position: bool = False) -> DataFrame:
+    """Read one raw table from ``root``; fact tables are spread over the cores if under-split.
+
+    ``with_position`` adds ``row_file`` and ``row_index`` from the Parquet
+    reader's file metadata: a stable identity for every physical row, copies
+    included, that needs no shuffle to compute.
+    """
     path = table_path(root, name)
     df = spark.read.parquet(path)
+    if with_position:
+        df = df.select("*", F.col("_metadata.file_name").alias("row_file"), F.col("_metadata.row_index").alias("row_index"))
     return spread(df, FACT_TABLES[name], path) if name in FACT_TABLES else df
 
 

@@ -65,7 +65,7 @@ def pending_batches(spark: SparkSession, raw: DataFrame, target: str, max_batche
     if max_batches is not None:
         times = [r[0] for r in pending.select("loaded_at").distinct().orderBy("loaded_at").limit(max_batches).collect()]
         if not times:
-            return pending.limit(0)
+            return pending.where(F.lit(False))
         pending = pending.where(F.col("loaded_at") <= F.lit(times[-1]))
     return pending
 
