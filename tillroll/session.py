@@ -22,14 +22,18 @@ def shared_root(spark: SparkSession) -> str:
     a fresh temporary folder is taken and registered as the checkpoint
     folder; on a cluster an absent setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    registered = sc.getCheckpointDir()
+    if configured and not registered:
+        # The session names the folder but the context has not taken it up.
+        sc.setCheckpointDir(configured)
+    root = configured or registered
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="tillroll-")
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
