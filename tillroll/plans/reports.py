@@ -224,7 +224,8 @@ def order_value_histogram_by_market(spark: SparkSession, root: str) -> DataFrame
 def category_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
     """How often two categories are bought by one customer in one shop on one day.
 
-    Baskets are reduced to their sorted set of distinct categories and
+    Baskets are reduced to their sorted set of distinct categories (a set
+    aggregate merged map-side, bounded by the number of categories) and
     counted per distinct set first; pairs (and each category paired with
     itself, which counts its baskets) are then generated once per distinct
     set, weighted by its basket count, not once per basket. The per-category
@@ -234,8 +235,7 @@ def category_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
         F.col("customer_id").isNotNull() & (F.col("customer_id") != GUEST_CUSTOMER)
     )
     basket = ["customer_id", "shop_id", "order_date"]
-    cats = fact.select(*basket, "product_category").distinct()
-    sets = cats.groupBy(*basket).agg(F.array_sort(F.collect_list("product_category")).alias("cats"))
+    sets = fact.groupBy(*basket).agg(F.array_sort(F.collect_set("product_category")).alias("cats"))
     weighted = sets.groupBy("cats").agg(F.count(F.lit(1)).alias("w"))
     pairs_with_self = F.flatten(F.transform(
         "cats",
