@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.aggregates import with_scalars
 from tillroll.plans.reports import GUEST_CUSTOMER, daily_by_market, dated_fact
+from tillroll.session import shared_root
 
 # ---------------------------------------------------------------- segments
 
@@ -59,8 +60,14 @@ def segment_customers(features: DataFrame, k: int = 4, seed: int = 7) -> DataFra
 
 
 def customer_segments_kmeans(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
-    """Segment customers by recency, frequency and net revenue with k-means."""
-    return segment_customers(rfm_features(dated_fact(spark, root)), k=k)
+    """Segment customers by recency, frequency and net revenue with k-means.
+
+    The per-customer features are checkpointed (to the shared checkpoint
+    folder) because scaling, the k-means passes and the final assignment
+    each read them; without it every pass would re-derive them from orders.
+    """
+    shared_root(spark)
+    return segment_customers(rfm_features(dated_fact(spark, root)).checkpoint(), k=k)
 
 
 # ---------------------------------------------------------------- forecast
@@ -122,5 +129,11 @@ def forecast(daily: DataFrame, horizon_days: int = 28, history_days: int = 182)
 
 
 def revenue_forecast_by_market(spark: SparkSession, root: str, horizon_days: int = 28, history_days: int = 182) -> DataFrame:
-    """Forecast daily net revenue in euro per market for the next four weeks."""
-    return forecast(daily_by_market(dated_fact(spark, root)), horizon_days, history_days)
+    """Forecast daily net revenue in euro per market for the next four weeks.
+
+    The daily series (markets x days) is checkpointed once, since the fit
+    reads it several times.
+    """
+    shared_root(spark)
+    daily = daily_by_market(dated_fact(spark, root)).checkpoint()
+    return forecast(daily, horizon_days, history_days)

@@ -2,10 +2,13 @@
 
 A load batch is all order rows sharing one ``loaded_at``. Pending batches
 (those after the last recorded one) are cleansed and written into the target
-partitioned by batch, with dynamic partition overwrite: replaying a batch
-rewrites exactly its own partition, so a replay or a restart after a stop
-leaves the same target. Progress is recorded only after the write commits.
-Reading the target keeps the newest row per (source_file, source_row).
+as one partition named by the range of load times merged, with dynamic
+partition overwrite: replaying the same range rewrites exactly that
+partition, and a replay grouped differently only adds copies that reading
+removes. Progress is recorded only after the write commits. Reading the
+target keeps the newest row per (source_file, source_row), so a replay or a
+restart after a stop leaves the same table. One partition per merge (not
+per load batch) keeps the file count proportional to merges.
 """
 
 from __future__ import annotations
@@ -25,10 +28,6 @@ ORDER_KEYS = ["source_file", "source_row"]
 BATCH = "load_batch"
 
 
-def _batch_label(ts) -> F.Column:
-    return F.date_format(ts, "yyyyMMddHHmmssSSSSSS")
-
-
 def last_merged(spark: SparkSession, progress_dir: str):
     """The ``loaded_at`` of the newest merged batch, or None before the first load."""
     progress = read_table_if_complete(spark, progress_dir)
@@ -43,12 +42,12 @@ def merge_batches(spark: SparkSession, batches: DataFrame, target: str) -> bool:
     Each batch's partition is replaced, so merging a batch again (a replay)
     leaves the target unchanged. Progress is appended after the write commits.
     """
-    rows = cleanse_orders(batches, keep_lineage=True).dropDuplicates(ORDER_KEYS)
-    rows = rows.withColumn(BATCH, _batch_label(F.col("loaded_at")))
-    newest = rows.agg(F.max("loaded_at")).first()[0]
+    oldest, newest = batches.agg(F.min("loaded_at"), F.max("loaded_at")).first()
     if newest is None:
         return False
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows = cleanse_orders(batches, keep_lineage=True).dropDuplicates(ORDER_KEYS)
+    label = f"{oldest:%Y%m%d%H%M%S%f}-{newest:%Y%m%d%H%M%S%f}"
+    (rows.withColumn(BATCH, F.lit(label)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BATCH).parquet(posixpath.join(target, "data")))
     progress = spark.createDataFrame([(newest,)], "loaded_at timestamp")
     progress.write.mode("append").parquet(posixpath.join(target, "_progress"))
