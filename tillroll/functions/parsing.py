@@ -127,7 +127,3 @@ def normalize_category(c: Column | str) -> Column:
 def month_start(d: Column | str) -> Column:
     """First day of the date's month."""
     return F.trunc(_col(d), "month")
-
-
-def to_double(c: Column | str) -> Column:
-    return _col(c).cast("double")

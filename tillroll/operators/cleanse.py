@@ -28,7 +28,6 @@ ORDER_DATA_COLUMNS = (
     "order_date", "year", "month", "day", "shop_id", "customer_id", "product_category",
     "revenue_before_discount", "discount", "discount_currency_new",
 )
-LINEAGE_COLUMNS = ("source_file", "source_row", "loaded_at")
 
 
 def cleanse_orders(

@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import RATE_TYPE, is_local_label
+from tillroll.functions.parsing import RATE_TYPE
 from tillroll.operators.joins import join_dimension
 
 REPORTING_CURRENCY = "EUR"
@@ -100,7 +100,3 @@ def attach_own_currency_rate(
     one = F.lit(1).cast(RATE_TYPE)
     rate = F.when(must_convert, F.col("rate_to_eur")).otherwise(one).cast(RATE_TYPE)
     return joined.withColumn("rate", rate).where(F.col("rate").isNotNull()).drop("rate_to_eur")
-
-
-def corrected_is_local(label_col: str = "discount_currency") -> Column:
-    return is_local_label(label_col)

@@ -53,10 +53,7 @@ ENRICHED_OUTPUT = (
 
 def enriched_output(enriched: DataFrame) -> DataFrame:
     """The published row-level fact: dated rows only, euro amounts as double."""
+    money = ("gross_eur", "discount_eur", "net_eur")
     return enriched.where(F.col("order_date").isNotNull()).select(
-        "source_file", "source_row", "order_date", "shop_id", "market", "currency",
-        "customer_id", "product_category", "is_local", "rate",
-        F.col("gross_eur").cast("double").alias("gross_eur"),
-        F.col("discount_eur").cast("double").alias("discount_eur"),
-        F.col("net_eur").cast("double").alias("net_eur"),
+        *[F.col(c).cast("double").alias(c) if c in money else F.col(c) for c in ENRICHED_OUTPUT]
     )

@@ -15,9 +15,6 @@ from tillroll.plans.inputs import Inputs
 from tillroll.session import output_path
 from tillroll.sinks.stage import stage_path, write_and_reload
 
-STAGED_TABLES = ("order_data", "ad_costs", "shops", "rates")
-
-
 def _out(spark: SparkSession, root: str, out: str | None, name: str) -> str:
     return out or output_path(spark, root, "tables", name)
 

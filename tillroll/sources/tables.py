@@ -87,19 +87,6 @@ def read_table(spark: SparkSession, root: str, name: str, with_position: bool =
     return spread(df, FACT_TABLES[name], path) if name in FACT_TABLES else df
 
 
-class RawTables:
-    """Lazy accessors for the raw tables below one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_TABLES:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on whatever file system Spark resolves it to."""
     jvm = spark.sparkContext._jvm
