@@ -174,3 +174,22 @@ def test_shop_currency_mismatch_brute_force(spark, fact_rows):
         assert (got[k][3] is None) == (want[k][3] is None)
         if want[k][3] is not None:
             assert math.isclose(got[k][3], want[k][3], rel_tol=1e-9)
+
+
+def test_rate_selection_parameters_narrow_the_output(spark):
+    import datetime as dt
+
+    root = data_dir(ROOT)
+    everything = rates.extract_rates_from_responses(spark, root).collect()
+    narrowed = rates.extract_rates_from_responses(
+        spark, root, bases=["LKR"], quotes=["USD"], start="2029-06-01", end="2029-06-30"
+    ).collect()
+    want = [r for r in everything if r.base == "LKR" and r.quote == "USD"
+            and dt.date(2029, 6, 1) <= r.rate_date <= dt.date(2029, 6, 30)]
+    assert sorted(map(tuple, narrowed)) == sorted(map(tuple, want)) and narrowed
+
+    window = rates.rates_for_pair_window(spark, root, base="HUF", quotes=["EUR", "USD"], start="2030-01-01", end="2030-01-10").collect()
+    clean = Inputs(spark, root).rates().collect()
+    want = [r for r in clean if r.base == "HUF" and r.quote in ("EUR", "USD")
+            and dt.date(2030, 1, 1) <= r.rate_date <= dt.date(2030, 1, 10)]
+    assert sorted(map(tuple, window)) == sorted(map(tuple, want)) and window
