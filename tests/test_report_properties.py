@@ -193,3 +193,17 @@ def test_rate_selection_parameters_narrow_the_output(spark):
     want = [r for r in clean if r.base == "HUF" and r.quote in ("EUR", "USD")
             and dt.date(2030, 1, 1) <= r.rate_date <= dt.date(2030, 1, 10)]
     assert sorted(map(tuple, window)) == sorted(map(tuple, want)) and window
+
+
+def test_difference_causes_add_up_and_match_kpi1(spark):
+    root = data_dir(ROOT)
+    written = {r[0]: r[1] for r in kpis.total_revenue_by_market(spark, root).collect()}
+    corrected = {r[0]: r[1] for r in kpis.total_revenue_by_market_corrected(spark, root).collect()}
+    rows = kpis.kpi_difference_causes(spark, root).collect()
+    assert {r.market for r in rows} == set(corrected)
+    for r in rows:
+        parts = r.rows_dropped_eur + r.rows_added_eur + r.discount_sign_eur + r.discount_conversion_eur
+        assert math.isclose(r.as_written_eur + parts, r.corrected_eur, rel_tol=1e-9, abs_tol=1e-6)
+        assert math.isclose(r.corrected_eur, corrected[r.market], rel_tol=1e-9, abs_tol=1e-6)
+        if written.get(r.market) is not None:
+            assert math.isclose(r.as_written_eur, written[r.market], rel_tol=1e-9, abs_tol=1e-6)

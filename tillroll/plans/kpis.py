@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.aggregates import net_of_sums, ratio, share_with_position, with_scalars
-from tillroll.operators.currency import attach_own_currency_rate, convert_ad_cost, convert_discount_as_written, fixed_base_rates
+from tillroll.functions.parsing import is_local_label
+from tillroll.operators.currency import (
+    attach_own_currency_rate,
+    convert_ad_cost,
+    convert_discount_as_written,
+    eur_rates_by_currency,
+    fixed_base_rates,
+)
 from tillroll.operators.joins import join_dimension
 from tillroll.plans.inputs import Inputs
 from tillroll.policy import AS_WRITTEN, Policy, resolve
@@ -194,3 +201,65 @@ def kpi_policy_comparison(spark: SparkSession, root: str) -> DataFrame:
         "corrected_eur",
         (F.col("corrected_eur") - F.col("as_written_eur")).alias("difference_eur"),
     )
+
+
+def kpi_difference_causes(spark: SparkSession, root: str, local: str = "LKR") -> DataFrame:
+    """Per market, where the KPI 1 gap between the two policies comes from.
+
+    Every order of a known shop is evaluated under both policies in one
+    pass (two broadcast rate lookups: the historical local rate and the
+    shop's own currency rate). The gap splits into:
+
+    * ``rows_dropped_eur``: net of rows only the historical rules keep
+      (local orders whose own-currency rate is missing), negated;
+    * ``rows_added_eur``: net of rows only the corrected rules keep (days
+      without a historical local rate, undated orders);
+    * ``discount_sign_eur``: for rows both keep, the stored (negative)
+      discount subtracted as is versus as an absolute amount;
+    * ``discount_conversion_eur``: for rows both keep, the absolute discount
+      at the historical class and rate versus the corrected class and rate.
+
+    NULL amounts count as 0, so ``as_written_eur`` plus the four parts
+    equals ``corrected_eur`` exactly.
+    """
+    inputs = Inputs(spark, root)
+    rates = inputs.rates()
+    orders = join_dimension(inputs.order_lines(), inputs.shops().select("shop_id", "market", "currency"), "shop_id")
+    with_local = join_dimension(
+        orders, fixed_base_rates(rates, local, "order_date").withColumnRenamed("rate", "local_rate"), "order_date", "left"
+    )
+    zero = F.lit(0).cast("decimal(18,6)")
+    rev = F.coalesce(F.col("revenue_before_discount"), zero)
+    disc = F.coalesce(F.col("discount"), zero)
+    aw_factor = F.when(F.col("discount_currency_new") == "LKR", F.col("local_rate")).otherwise(F.lit(1))
+    is_local = is_local_label("discount_currency")
+    lookup = eur_rates_by_currency(rates, "currency", "order_date")
+    both = join_dimension(with_local, lookup, ["currency", "order_date"], "left")
+    needs_own = is_local & ~F.coalesce(F.col("currency") == "EUR", F.lit(False))
+    c_factor = F.when(needs_own, F.col("rate_to_eur")).otherwise(F.lit(1))
+    aw_kept = F.col("local_rate").isNotNull()
+    c_kept = ~(needs_own & F.col("rate_to_eur").isNull())
+    aw_disc = disc * aw_factor
+    aw_abs = F.abs(disc) * aw_factor
+    c_disc = F.abs(disc) * c_factor
+
+    def part(cond, value):
+        return F.sum(F.when(cond, value).otherwise(F.lit(0)))
+
+    g = both.groupBy("market").agg(
+        part(aw_kept, rev - aw_disc).alias("aw"),
+        part(c_kept, rev - c_disc).alias("c"),
+        part(aw_kept & ~c_kept, -(rev - aw_disc)).alias("dropped"),
+        part(c_kept & ~aw_kept, rev - c_disc).alias("added"),
+        part(aw_kept & c_kept, aw_disc - aw_abs).alias("sign"),
+        part(aw_kept & c_kept, aw_abs - c_disc).alias("conversion"),
+    )
+    return g.select(
+        "market",
+        F.col("aw").cast("double").alias("as_written_eur"),
+        F.col("c").cast("double").alias("corrected_eur"),
+        F.col("dropped").cast("double").alias("rows_dropped_eur"),
+        F.col("added").cast("double").alias("rows_added_eur"),
+        F.col("sign").cast("double").alias("discount_sign_eur"),
+        F.col("conversion").cast("double").alias("discount_conversion_eur"),
+    )
