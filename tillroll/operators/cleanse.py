@@ -44,10 +44,10 @@ def cleanse_orders(
     """
     cols = [
         parse_date("order_date").alias("order_date"),
-        F.col("year").cast("int").alias("year"),
-        F.col("month").cast("int").alias("month"),
-        F.col("day").cast("int").alias("day"),
-        F.col("shop_id").cast("bigint").alias("shop_id"),
+        F.col("year").try_cast("int").alias("year"),
+        F.col("month").try_cast("int").alias("month"),
+        F.col("day").try_cast("int").alias("day"),
+        F.col("shop_id").try_cast("bigint").alias("shop_id"),
         F.col("customer_id"),
         F.coalesce(F.col("product_category"), F.lit(NOT_DEFINED)).alias("product_category"),
         parse_money("revenue_before_discount").alias("revenue_before_discount"),
@@ -68,7 +68,7 @@ def cleanse_ad_costs(raw: DataFrame) -> DataFrame:
     """Raw ad spend -> ``ad_costs``; repeats and restatements are kept."""
     return raw.select(
         parse_date("cost_date").alias("date"),
-        F.col("shop_id").cast("bigint").alias("shop_id"),
+        F.col("shop_id").try_cast("bigint").alias("shop_id"),
         parse_money("advertising_costs").alias("advertising_costs_local_currency"),
     )
 
