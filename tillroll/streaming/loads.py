@@ -120,13 +120,18 @@ def stream_rate_upsert(spark: SparkSession, root: str, home: str | None = None)
     quarantine_dir = posixpath.join(home, "quarantine")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(quarantined_responses(batch), quarantine_dir, batch_id)
-        cands = rate_candidates(batch)
-        best = F.max(F.struct("fetched_at", "response_id", "rate_value")).alias("b")
-        per_key = cands.groupBy(*RATE_KEYS).agg(best).select(
-            *RATE_KEYS, "b.fetched_at", "b.response_id", "b.rate_value"
-        )
-        write_batch(per_key, log_dir, batch_id)
+        # Both writes read the micro-batch; keep it for their duration only.
+        batch.persist()
+        try:
+            write_batch(quarantined_responses(batch), quarantine_dir, batch_id)
+            cands = rate_candidates(batch)
+            best = F.max(F.struct("fetched_at", "response_id", "rate_value")).alias("b")
+            per_key = cands.groupBy(*RATE_KEYS).agg(best).select(
+                *RATE_KEYS, "b.fetched_at", "b.response_id", "b.rate_value"
+            )
+            write_batch(per_key, log_dir, batch_id)
+        finally:
+            batch.unpersist()
 
     _run(responses.writeStream.foreachBatch(upsert), posixpath.join(home, "_checkpoint"))
     log = read_log(spark, log_dir)
