@@ -194,9 +194,8 @@ def kpi_policy_comparison(spark: SparkSession, root: str) -> DataFrame:
         F.col("Local_Currency").alias("c_market"), F.col("Total_Revenue_Euro").alias("corrected_eur")
     )
     both = written.join(corrected, written["w_market"].eqNullSafe(corrected["c_market"]), "full_outer")
-    market_known = F.col("w_market").isNotNull() | F.col("c_market").isNotNull()
     return both.select(
-        F.when(market_known, F.coalesce("w_market", "c_market")).alias("market"),
+        F.coalesce("w_market", "c_market").alias("market"),
         "as_written_eur",
         "corrected_eur",
         (F.col("corrected_eur") - F.col("as_written_eur")).alias("difference_eur"),
