@@ -30,7 +30,7 @@ numbers = st.one_of(
 )
 
 
-@settings(max_examples=6, deadline=None)
+@settings(max_examples=6, deadline=None, derandomize=True)
 @given(st.lists(numbers, min_size=20, max_size=60))
 def test_money_matches_decimal_rounding(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
@@ -52,7 +52,7 @@ parts = st.tuples(st.integers(1900, 2100), st.integers(1, 13), st.integers(1, 31
 dates = parts.map(lambda p: [f"{p[0]:04d}-{p[1]:02d}-{p[2]:02d}", f"{p[0]:04d}/{p[1]:02d}/{p[2]:02d}", f"{p[2]:02d}-{p[1]:02d}-{p[0]:04d}"][p[3]])
 
 
-@settings(max_examples=6, deadline=None)
+@settings(max_examples=6, deadline=None, derandomize=True)
 @given(st.lists(dates, min_size=20, max_size=60))
 def test_dates_match_datetime(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
