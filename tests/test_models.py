@@ -37,3 +37,30 @@ def test_forecast_extends_trend_and_weekday_profile(spark):
     for r in out:
         want = 1000.0 + 2.0 * r.horizon_days + effect[r.forecast_date.isoweekday()]
         assert math.isclose(r.net_eur_forecast, want, abs_tol=0.5)
+
+
+def test_rfm_features_and_segments_on_the_order_tables(spark):
+    import os
+    from collections import defaultdict
+
+    from tillroll.plans.models import customer_segments_kmeans
+    from tillroll.plans.reports import enrich_orders_eur
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    fact = enrich_orders_eur(spark, root).collect()
+    last, rows, net = {}, defaultdict(int), defaultdict(float)
+    for r in fact:
+        c = r.customer_id
+        if c is None or c == "C0000000000":
+            continue
+        last[c] = max(last.get(c, r.order_date), r.order_date)
+        rows[c] += 1
+        net[c] += r.net_eur or 0.0
+    as_of = max(last.values())
+    got = {r.customer_id: r for r in customer_segments_kmeans(spark, root, k=4).collect()}
+    assert got.keys() == last.keys()
+    assert {r.segment for r in got.values()} == {0, 1, 2, 3}
+    for c, r in got.items():
+        assert r.recency_days == (as_of - last[c]).days
+        assert r.frequency == rows[c]
+        assert math.isclose(r.monetary_eur, net[c], rel_tol=1e-9, abs_tol=1e-6)
