@@ -108,3 +108,24 @@ def test_rate_and_cost_upserts_match_batch(spark, landing):
     want = latest_ad_costs(costs).drop("restated")
     ok, why = same_rows(got, rows(want))
     assert ok, why
+
+
+def test_compaction_keeps_the_rows_and_later_merges(spark):
+    target = tempfile.mkdtemp(prefix="tillroll-inc-")
+    root = data_dir(SOURCE)
+    raw = Inputs(spark, root).raw("order_rows")
+    times = sorted(r[0] for r in raw.select("loaded_at").distinct().collect())
+    middle = times[len(times) // 2]
+    incremental.merge_batches(spark, raw.where(F.col("loaded_at") <= F.lit(middle)), target)
+    before = rows(incremental.current_orders(spark, target))
+    assert incremental.compact_orders(spark, target) is not None
+    ok, why = same_rows(before, rows(incremental.current_orders(spark, target)))
+    assert ok, why
+    # Later batches, then a replay of already compacted ones.
+    final = rows(incremental.incremental_order_upsert(spark, root, target=target))
+    incremental.merge_batches(spark, raw.where(F.col("loaded_at") <= F.lit(times[2])), target)
+    again = rows(incremental.current_orders(spark, target))
+    want = rows(dedupe_orders(cleanse_orders(raw, keep_lineage=True)))
+    for got in (final, again):
+        ok, why = same_rows(got, want)
+        assert ok, why

@@ -14,6 +14,7 @@ per load batch) keeps the file count proportional to merges.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ def merge_batches(spark: SparkSession, batches: DataFrame, target: str) -> bool:
     if newest is None:
         return False
     rows = cleanse_orders(batches, keep_lineage=True).dropDuplicates(ORDER_KEYS)
-    label = f"{oldest:%Y%m%d%H%M%S%f}-{newest:%Y%m%d%H%M%S%f}"
+    label = f"{_label(oldest)}-{_label(newest)}"
     (rows.withColumn(BATCH, F.lit(label)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BATCH).parquet(posixpath.join(target, "data")))
     progress = spark.createDataFrame([(newest,)], "loaded_at timestamp")
@@ -69,14 +70,56 @@ def pending_batches(spark: SparkSession, raw: DataFrame, target: str, max_batche
     return pending
 
 
+def _label(ts) -> str:
+    """Merge labels sort chronologically as text, so they can prune partitions."""
+    return f"{ts:%Y%m%d%H%M%S%f}"
+
+
+def _latest_version(spark: SparkSession, target: str):
+    """(path, label of the last merge it covers) of the newest compacted version, or None."""
+    versions = read_table_if_complete(spark, posixpath.join(target, "_versions"))
+    if versions is None:
+        return None
+    row = versions.orderBy(F.col("covers").desc()).first()
+    return (row["path"], row["covers"]) if row else None
+
+
 def current_orders(spark: SparkSession, target: str) -> DataFrame:
-    """The target table: newest row per (source_file, source_row)."""
-    data = spark.read.parquet(posixpath.join(target, "data")).drop(BATCH)
+    """The target table: newest row per (source_file, source_row).
+
+    Reads the newest compacted version, if any, plus only the merge
+    partitions written after it (pruned by their labels).
+    """
     cols = [*ORDER_DATA_COLUMNS, "source_file", "source_row", "loaded_at"]
-    latest = latest_per_key(data, ORDER_KEYS, ["loaded_at"], cols)
+    data = spark.read.parquet(posixpath.join(target, "data"))
+    version = _latest_version(spark, target)
+    if version is not None:
+        path, covers = version
+        later = data.where(F.col(BATCH) > F.lit(covers)).select(*cols)
+        data = spark.read.parquet(path).select(*cols).unionByName(later)
+    latest = latest_per_key(data.select(*cols), ORDER_KEYS, ["loaded_at"], cols)
     return latest.select(*cols)
 
 
+def compact_orders(spark: SparkSession, target: str) -> str | None:
+    """Write the current rows of the target as a new compacted version; return its path.
+
+    Nothing is deleted: later reads use the newest version and skip the
+    merge partitions it covers, so reading costs the version plus the merges
+    since. The version is recorded only after it is written.
+    """
+    data = read_table_if_complete(spark, posixpath.join(target, "data"))
+    if data is None:
+        return None
+    covers = data.agg(F.max(BATCH)).first()[0]
+    path = posixpath.join(target, "versions", uuid.uuid4().hex)
+    current_orders(spark, target).write.parquet(path)
+    spark.createDataFrame([(path, covers)], "path string, covers string").write.mode("append").parquet(
+        posixpath.join(target, "_versions")
+    )
+    return path
+
+
 def incremental_order_upsert(
     spark: SparkSession, root: str, target: str | None = None, max_batches: int | None = None
 ) -> DataFrame:
