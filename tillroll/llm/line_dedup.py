@@ -32,33 +32,44 @@ def lines(docs: DataFrame) -> DataFrame:
     return every.where(F.length("line") >= 2 * SHINGLE - 1).select("doc_id", "line_no", "line", F.struct(F.xxhash64(folded).alias("a"), F.hash(folded).alias("b")).alias("mark"))
 
 
+def once(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def shingles(line: Column) -> Column:
-    """Hashes of the line's runs of ``SHINGLE`` lower-cased words; none if it has fewer words."""
-    words = F.array_remove(F.split(F.translate(F.lower(line), "\t\r\x0b\x0c", "    "), " "), "")
+    """Hashes of the line's runs of five lower-cased words; null if it has fewer words.
+
+    Each joins the rotated hashes of its words: two words, then two pairs, then the fifth.
+    """
+
+    def joined(left: Column, right: Column, turn: int) -> Column:
+        rotated = lambda y: F.shiftleft(y, turn).bitwiseOR(F.shiftrightunsigned(y, 64 - turn))
+        return F.zip_with(left, right, lambda x, y: x.bitwiseXOR(rotated(y)))
 
-    def runs(w: Column) -> Column:
-        starts = F.when(F.size(w) >= SHINGLE, F.sequence(F.lit(1), F.size(w) - (SHINGLE - 1))).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.xxhash64(F.slice(w, i, SHINGLE)))
+    def from_(values: Column, first: int) -> Column:
+        return F.slice(values, F.lit(first), F.size(values))
 
-    # The one-element array computes the words once.
-    return F.flatten(F.transform(F.array(words), runs))
+    words = F.array_remove(F.split(F.translate(F.lower(line), "\t\r\x0b\x0c", "    "), " "), "")
+    fives = lambda w: once(joined(w, from_(w, 2), 7), lambda pairs: joined(joined(pairs, from_(pairs, 3), 14), from_(w, 5), 28))
+    return once(F.transform(words, lambda w: F.xxhash64(w)), lambda w: F.when(F.size(w) >= SHINGLE, F.filter(fives(w), lambda s: s.isNotNull())))
 
 
-def rarity(found: DataFrame) -> bytes:
-    """For each bin a letter that tells, in powers of two, how many shingles of all lines fall into it."""
+def rarity(found: DataFrame) -> Column:
+    """For each bin, in powers of two, how many shingles of all lines fall into it."""
     bins = found.select(F.explode(shingles(F.col("line"))).alias("s")).groupBy(F.pmod("s", F.lit(BINS)).cast("int").alias("bin")).count()
-    levels = bytearray(b"@" * BINS)
+    levels = ["0"] * BINS
     for row in bins.collect():
-        levels[row["bin"]] = 64 + row["count"].bit_length()
-    return bytes(levels)
+        levels[row["bin"]] = str(row["count"].bit_length())
+    return F.split(F.lit(",".join(levels)), ",").cast("array<int>")
 
 
-def ranked(line: Column, levels: bytes) -> Column:
+def ranked(line: Column, levels: Column) -> Column:
     """The distinct shingles, rarest first: the level of the bin in the high bits, the hash below."""
 
     def rank(s: Column) -> Column:
-        level = F.ascii(F.substring(F.lit(levels), F.pmod(s, F.lit(BINS)).cast("int") + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(level.cast("long"), 56).bitwiseOR(s.bitwiseAND(F.lit((1 << 56) - 1)))
+        level = F.get(levels, F.pmod(s, F.lit(BINS)).cast("int")).cast("long")
+        return F.shiftleft(level, 56).bitwiseOR(s.bitwiseAND(F.lit((1 << 56) - 1)))
 
     return F.array_distinct(F.sort_array(F.transform(shingles(line), rank)))
 
@@ -94,27 +105,30 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     by_key = Window.partitionBy("key")
     keys = keys.withColumn("lines", F.count("*").over(by_key)).where("lines > 1").withColumn("head", F.min(F.struct("line", "at")).over(by_key)).checkpoint()
 
+    shared = keys.select("line.doc_id", "line.line_no").distinct().checkpoint()
+    texts = docs.select("doc_id", "text").join(checked_broadcast(shared.select("doc_id").distinct()), "doc_id", "left_semi")
+    full = lines(texts).join(checked_broadcast(shared), ["doc_id", "line_no"], "left_semi").select("mark", shingles(F.col("line")).alias("s")).checkpoint()
+
     def similar(pairs: DataFrame) -> DataFrame:
         """Marks of the later lines of those pairs ``(line, at, other, other_at)`` that are similar indeed."""
         n, m = F.col("line.n"), F.col("other.n")
         need = least_overlap(n, m, percent)
         reach = F.least("at", "other_at") + F.least(n - F.col("at"), m - F.col("other_at"))
-        pairs = pairs.where((F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (reach >= need)).select("line", "other").distinct().checkpoint()
-        wanted = pairs.select("line").union(pairs.select("other")).select("line.doc_id", "line.line_no").distinct().checkpoint()
-        texts = docs.select("doc_id", "text").join(checked_broadcast(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
-        full = lines(texts).join(checked_broadcast(wanted), ["doc_id", "line_no"], "left_semi").select("mark", shingles(F.col("line")).alias("s")).dropDuplicates(["mark"]).checkpoint()
-        both = pairs.select(F.col("line.mark").alias("mark"), F.col("other.mark").alias("other"), need.alias("need"))
+        pairs = pairs.where((F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (reach >= need))
+        both = pairs.select(F.col("line.mark").alias("mark"), F.col("other.mark").alias("other"), need.alias("need")).distinct()
         both = both.join(full, "mark").join(full.select(F.col("mark").alias("other"), F.col("s").alias("t")), "other")
         return both.where(F.size(F.array_intersect("s", "t")) >= F.col("need")).select("mark").distinct()
 
-    heads = keys.where("line.mark != head.line.mark").select("line", "at", F.col("head.line").alias("other"), F.col("head.at").alias("other_at"))
-    near = similar(heads).checkpoint()
-    rest = keys.where("lines > 2 AND line.mark != head.line.mark").join(near.select(F.col("mark").alias("gone")), F.col("line.mark") == F.col("gone"), "left_anti")
-    others = keys.where("lines > 2 AND line.mark != head.line.mark").select("key", F.col("line").alias("other"), F.col("at").alias("other_at"))
+    later = keys.where("line.mark != head.line.mark")
+    near = similar(later.select("line", "at", F.col("head.line").alias("other"), F.col("head.at").alias("other_at"))).checkpoint()
+    rest = later.where("lines > 2").join(near.select(F.col("mark").alias("gone")), F.col("line.mark") == F.col("gone"), "left_anti")
+    others = later.where("lines > 2").select("key", F.col("line").alias("other"), F.col("at").alias("other_at"))
     near = near.union(similar(rest.select("key", "line", "at").join(others, "key").where("other < line"))).distinct()
 
-    verdict = first.select("mark", "times", F.struct("doc_id", "line_no").alias("kept")).join(near.withColumn("near", F.lit(True)), "mark", "left").where("times > 1 OR near").checkpoint()
-    return found.select("doc_id", "line_no", "mark").join(checked_broadcast(verdict), "mark").where("near OR struct(doc_id, line_no) != kept").select("doc_id", "line_no")
+    verdict = first.select("mark", "times", "doc_id", "line_no").join(near.withColumn("near", F.lit(True)), "mark", "left").where("times > 1 OR near")
+    verdict = verdict.select("mark", F.when(F.col("near").isNull(), F.struct("doc_id", "line_no")).alias("kept")).checkpoint()
+    places = found.groupBy("doc_id", "mark").agg(F.collect_list("line_no").alias("at")).join(checked_broadcast(verdict), "mark")
+    return places.select("doc_id", "kept", F.explode("at").alias("line_no")).where("kept IS NULL OR struct(doc_id, line_no) != kept").select("doc_id", "line_no")
 
 
 def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
