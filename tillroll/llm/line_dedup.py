@@ -22,7 +22,7 @@ from tillroll.sources.tables import table_path
 
 SHINGLE = 5
 # Shingles are counted in this many bins; it bounds what every task is given.
-BINS = 1 << 16
+BINS = 1 << 18
 
 
 def lines(docs: DataFrame) -> DataFrame:

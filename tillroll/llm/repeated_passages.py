@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.hashing import Block, anchored_runs, blocks, range_hash
 from tillroll.llm.suffixes import previous_factors
+from tillroll.operators.joins import checked_broadcast
 from tillroll.session import shared_root
 from tillroll.sources.tables import table_path
 
@@ -117,7 +118,9 @@ def repeated_strings(docs: DataFrame, length: int = 200, keep_first: bool = True
         first, last = np.union1d(first, inner), np.union1d(last, inner[hit[inner - 1]] - 1)
         return pa.table({"doc_id": doc[row[first]], "start": (start[row[first]] + offset[first]).astype(np.int32), "end": (start[row[last]] + offset[last] + length).astype(np.int32)})
 
-    pieces = texts.join(wanted.hint("shuffle_hash"), "doc_id").mapInArrow(cut, "bucket long, doc_id long, start int, piece binary, copied boolean")
+    # Where the ids are few enough for a broadcast, the other texts needn't move.
+    asked = texts.join(checked_broadcast(mixed.select("doc_id").distinct()), "doc_id", "left_semi")
+    pieces = asked.join(wanted.hint("shuffle_hash"), "doc_id").mapInArrow(cut, "bucket long, doc_id long, start int, piece binary, copied boolean")
     return whole.union(pieces.groupBy("bucket").applyInArrow(compare, "doc_id long, start int, end int"))
 
 
@@ -128,7 +131,7 @@ def cut_passages(docs: DataFrame, ranges: DataFrame) -> DataFrame:
     ``kept`` holds the remaining bytes end to end, ``n_spans`` counts the
     separate runs that went. A null text is empty.
     """
-    spans = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")).checkpoint()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,7 +154,10 @@ def cut_passages(docs: DataFrame, ranges: DataFrame) -> DataFrame:
                     ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return texts.join(spans.hint("shuffle_hash"), "doc_id", "left").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    cut_ids = checked_broadcast(spans.select("doc_id"))
+    whole = texts.join(cut_ids, "doc_id", "left_anti").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    rows = texts.join(cut_ids, "doc_id", "left_semi").join(spans.hint("shuffle_hash"), "doc_id").union(whole)
+    return rows.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
