@@ -48,3 +48,32 @@ def test_rerun_and_resume_give_the_same_results(spark, root, policy):
     lines = open(csvs[0]).read().splitlines()
     assert lines[0] == "product_category,category_revenue,revenue_share,position"
     assert [line.split(",")[-1] for line in lines[1:]] == [str(i) for i in range(1, len(lines))]
+
+
+def test_a_run_stopped_while_staging_resumes_with_its_own_input(spark, root, monkeypatch):
+    out = tempfile.mkdtemp(prefix="tillroll-etl-")
+    first = kpi_rows(etl.run_kpi_etl(spark, root, out_dir=out))
+    published = etl.published_attempt(spark, out)
+
+    changed = tempfile.mkdtemp(prefix="tillroll-etl-")
+    for path in glob.glob(f"{root}/*.parquet"):
+        table = spark.read.parquet(path)
+        if "revenue_before_discount" in table.columns:
+            table = table.union(table)
+        table.write.parquet(os.path.join(changed, os.path.basename(path)))
+
+    write, count = etl.write_table, []
+
+    def stops(df, path, *args):
+        count.append(path)
+        if len(count) == 5:
+            raise RuntimeError("stopped for the test")
+        write(df, path, *args)
+
+    monkeypatch.setattr(etl, "write_table", stops)
+    with pytest.raises(RuntimeError):
+        etl.run_kpi_etl(spark, changed, out_dir=out)
+    monkeypatch.setattr(etl, "write_table", write)
+    assert etl.published_attempt(spark, out) == published
+    resumed = kpi_rows(etl.run_kpi_etl(spark, changed, out_dir=out, resume=True))
+    assert resumed == kpi_rows(etl.run_kpi_etl(spark, changed, out_dir=tempfile.mkdtemp(prefix="tillroll-etl-"))) != first

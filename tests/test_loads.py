@@ -38,16 +38,17 @@ def test_orders_stream_resumes_and_matches_batch(spark, landing):
     raw = spark.read.parquet(f"{data_dir(SOURCE)}/order_rows.parquet")
     times = sorted({r[0] for r in raw.select("loaded_at").distinct().collect()})
     a, b = times[len(times) // 3], times[2 * len(times) // 3]
-    parts = [raw.where(F.col("loaded_at") <= a), raw.where((F.col("loaded_at") > a) & (F.col("loaded_at") <= b)),
-             raw.where(F.col("loaded_at") > b)]
+    # The newest load lands first, the oldest last, and then a late copy of some rows.
+    parts = [raw.where(F.col("loaded_at") > b), raw.where((F.col("loaded_at") > a) & (F.col("loaded_at") <= b)),
+             raw.where(F.col("loaded_at") <= a), raw.where(F.col("loaded_at") == b)]
     home_orders = tempfile.mkdtemp(prefix="tillroll-stream-")
     home_daily = tempfile.mkdtemp(prefix="tillroll-stream-")
     inc_target = tempfile.mkdtemp(prefix="tillroll-inc-")
     for i, part in enumerate(parts):
-        part.write.parquet(f"{landing}/order_rows.parquet/step={i}")
-        loads.stream_cleanse_orders(spark, landing, home=home_orders)
-        loads.stream_daily_revenue_by_market(spark, landing, home=home_daily)
-        incremental.incremental_order_upsert(spark, landing, target=inc_target, max_batches=7)
+        part.repartition(2).write.parquet(f"{landing}/order_rows.parquet/step={i}")
+        loads.stream_cleanse_orders(spark, landing, home=home_orders, max_files=1)
+        loads.stream_daily_revenue_by_market(spark, landing, home=home_daily, max_files=1)
+        incremental.incremental_order_upsert(spark, landing, target=inc_target)
     # A run with nothing new changes nothing.
     final_orders = rows(loads.stream_cleanse_orders(spark, landing, home=home_orders))
     final_daily = rows(loads.stream_daily_revenue_by_market(spark, landing, home=home_daily))
@@ -76,7 +77,7 @@ def test_incremental_replay_changes_nothing(spark):
     raw = Inputs(spark, root).raw("order_rows")
     times = sorted(r[0] for r in raw.select("loaded_at").distinct().collect())
     # Replay the first half of the batches, as after a stop before progress was recorded.
-    incremental.merge_batches(spark, raw.where(F.col("loaded_at") <= F.lit(times[len(times) // 2])), target)
+    incremental.merge_rows(spark, raw.where(F.col("loaded_at") <= F.lit(times[len(times) // 2])), target)
     again = rows(incremental.current_orders(spark, target))
     ok, why = same_rows(first, again)
     assert ok, why
@@ -110,22 +111,22 @@ def test_rate_and_cost_upserts_match_batch(spark, landing):
     assert ok, why
 
 
-def test_compaction_keeps_the_rows_and_later_merges(spark):
+def test_latest_load_of_a_row_wins_in_any_order(spark):
     target = tempfile.mkdtemp(prefix="tillroll-inc-")
-    root = data_dir(SOURCE)
-    raw = Inputs(spark, root).raw("order_rows")
-    times = sorted(r[0] for r in raw.select("loaded_at").distinct().collect())
-    middle = times[len(times) // 2]
-    incremental.merge_batches(spark, raw.where(F.col("loaded_at") <= F.lit(middle)), target)
-    before = rows(incremental.current_orders(spark, target))
-    assert incremental.compact_orders(spark, target) is not None
-    ok, why = same_rows(before, rows(incremental.current_orders(spark, target)))
-    assert ok, why
-    # Later batches, then a replay of already compacted ones.
-    final = rows(incremental.incremental_order_upsert(spark, root, target=target))
-    incremental.merge_batches(spark, raw.where(F.col("loaded_at") <= F.lit(times[2])), target)
-    again = rows(incremental.current_orders(spark, target))
-    want = rows(dedupe_orders(cleanse_orders(raw, keep_lineage=True)))
-    for got in (final, again):
-        ok, why = same_rows(got, want)
-        assert ok, why
+    raw = spark.read.parquet(f"{data_dir(SOURCE)}/order_rows.parquet").limit(200).checkpoint()
+    later = raw.withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 1 DAY")).withColumn("product_category", F.lit("Changed"))
+    for step in (raw.unionByName(later), later, raw):
+        incremental.merge_rows(spark, step, target)
+        got = incremental.current_orders(spark, target)
+        assert {r[0] for r in got.select("product_category").distinct().collect()} == {"Changed"}
+        assert got.count() == raw.select("source_file", "source_row").distinct().count()
+
+
+def test_a_file_with_an_old_load_time_is_still_merged(spark):
+    root, target = (tempfile.mkdtemp(prefix="tillroll-inc-") for _ in range(2))
+    raw = spark.read.parquet(f"{data_dir(SOURCE)}/order_rows.parquet").withColumn("loaded_at", F.timestamp_seconds(F.lit(0)))
+    files = [r[0] for r in raw.select("source_file").distinct().orderBy("source_file").limit(2).collect()]
+    for name in files:
+        raw.where(F.col("source_file") == name).write.mode("append").parquet(f"{root}/order_rows.parquet")
+        got = incremental.incremental_order_upsert(spark, root, target=target, max_loads=1)
+    assert {r[0] for r in got.select("source_file").distinct().collect()} == set(files)

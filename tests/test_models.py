@@ -32,7 +32,7 @@ def test_forecast_extends_trend_and_weekday_profile(spark):
         t = (day - last).days
         rows.append((day, "DE", 1000.0 + 2.0 * t + effect[day.isoweekday()]))
     daily = spark.createDataFrame(rows, "order_date date, market string, net double")
-    out = forecast(daily, horizon_days=14, history_days=182).collect()
+    out = forecast(daily, horizon_days=14).collect()
     assert len(out) == 14
     for r in out:
         want = 1000.0 + 2.0 * r.horizon_days + effect[r.forecast_date.isoweekday()]
@@ -64,3 +64,12 @@ def test_rfm_features_and_segments_on_the_order_tables(spark):
         assert r.recency_days == (as_of - last[c]).days
         assert r.frequency == rows[c]
         assert math.isclose(r.monetary_eur, net[c], rel_tol=1e-9, abs_tol=1e-6)
+
+
+def test_forecast_of_rows_without_a_market(spark):
+    days = spark.range(70).select(F.date_add(F.lit("2030-01-01").cast("date"), F.col("id").cast("int")).alias("order_date"), F.lit(100).alias("net"))
+    daily = days.withColumn("market", F.lit(None).cast("string")).union(days.where("order_date < '2030-03-01'").withColumn("market", F.lit("DE")))
+    out = forecast(daily.select("market", "order_date", "net"), horizon_days=7).collect()
+    assert {abs(r.net_eur_forecast - 100) < 1e-6 for r in out if r.market is None} == {True}
+    # All markets are forecast for the same days.
+    assert len(out) == 14 and len({r.forecast_date for r in out}) == 7

@@ -97,10 +97,10 @@ def test_shop_snapshot_merge_matches_full_history(spark):
     assert current == {1: ("Acme FR", "EUR"), 2: ("Acme HU", None), 3: ("Bolt PL", "PLN")}
 
 
-def test_spread_copy_follows_file_changes(spark):
+def test_reads_follow_file_changes(spark):
     from tillroll.sources.tables import read_table
 
-    root = tempfile.mkdtemp(prefix="tillroll-spread-")
+    root = tempfile.mkdtemp(prefix="tillroll-read-")
     path = os.path.join(root, "ad_spend.parquet")
     schema = "cost_date string, shop_id bigint, advertising_costs string, source_file string, loaded_at timestamp"
     t = dt.datetime(2030, 1, 2, tzinfo=dt.timezone.utc)
@@ -109,3 +109,24 @@ def test_spread_copy_follows_file_changes(spark):
     assert [r.advertising_costs for r in read_table(spark, root, "ad_spend").collect()] == ["5"]
     spark.createDataFrame([("2030-01-01", 1, "7", "a.xlsx", t)], schema).coalesce(1).write.mode("overwrite").parquet(path)
     assert [r.advertising_costs for r in read_table(spark, root, "ad_spend").collect()] == ["7"]
+
+
+def test_one_odd_rate_value_costs_nothing_but_itself(spark):
+    from tillroll.sources.rate_responses import flatten, parse_bodies, unusable_reason
+
+    # Invented responses.
+    body = '{"success": true, "rates": {"2030-01-01": {"EUR": 0.5, "USD": "n/a"}, "2030-01-02": {"EUR": 4.35E-3, "USD": null}}}'
+    responses = parse_bodies(spark.createDataFrame([(1, None, "LKR", 200, body)], "response_id long, fetched_at timestamp, base string, http_status int, body string"))
+    assert unusable_reason(responses).first().reason is None
+    got = {(r.day, r.quote): r.value for r in flatten(responses).collect()}
+    assert got == {("2030-01-01", "EUR"): Decimal("0.5"), ("2030-01-01", "USD"): None, ("2030-01-02", "EUR"): Decimal("0.00435"), ("2030-01-02", "USD"): None}
+
+
+def test_cross_rates_follow_chains_of_any_length(spark):
+    from tillroll.plans.rates import cross_rates
+
+    names = [f"C{i:02}" for i in range(21)]
+    rates = spark.createDataFrame(list(zip(names, names[1:])), "base string, quote string")
+    found = cross_rates(rates.withColumn("rate_date", F.lit("2030-01-01").cast("date")).withColumn("rate", F.lit(2)))
+    assert found.count() == 420
+    assert found.agg(F.max("hops")).first()[0] == 20

@@ -1,10 +1,10 @@
 """Join helpers with a checked broadcast.
 
-Dimension sides (shops, rates) are broadcast only after counting them with a
-bounded action (``limit(n + 1).count()``): if the side is within the bound it
-is hinted for a broadcast hash join, otherwise the join is left to Spark's
-shuffle join, so a dimension that outgrows memory degrades to a sort-merge
-join instead of failing.
+Dimension sides (shops, rates) are broadcast only after measuring them with a
+bounded action: if a side is within the bounds of rows and bytes it is hinted
+for a broadcast hash join, otherwise the join is left to Spark's shuffle join,
+so a dimension that outgrows memory degrades to a sort-merge join instead of
+failing.
 """
 
 from __future__ import annotations
@@ -12,27 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension side may hold and still be broadcast. A rate row or shop
-# row is well under 100 bytes, so this bounds a broadcast to a few tens of MB.
+# What a side may hold and still be broadcast: rows, and bytes of its values as text.
 DEFAULT_BROADCAST_ROWS = 500_000
-
-
-# Size decisions already taken in this process, keyed by the plan and the
-# exact files it reads; new or rewritten files give a new key.
-_decisions: dict[tuple, bool] = {}
+BROADCAST_BYTES = 64 << 20
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1).
-
-    The answer only chooses between a broadcast and a shuffle join - both
-    give the same rows - so it is remembered for the same plan over the
-    same input files instead of being counted again.
-    """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    if key not in _decisions:
-        _decisions[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _decisions[key]
+    """True when ``df`` is within both bounds, as its input is now (reads at most max_rows + 1 rows)."""
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))).cast("long"))
+    rows, found = df.limit(max_rows + 1).agg(F.count(F.lit(1)), size).first()
+    return rows <= max_rows and (found or 0) <= BROADCAST_BYTES
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -4,9 +4,10 @@
 inputs, compute the three KPIs, export them and lay them out as spreadsheet
 grids - as Spark jobs:
 
-1. rates are extracted from the stored service responses into their own table;
-2. the cleansed tables are written to a staging folder (a restart with
-   ``resume=True`` reuses a completed staging folder instead of recomputing);
+1. every run has a folder of its own, so runs never mix their tables;
+2. rates are extracted from the stored service responses, and the cleansed
+   tables are staged (a restart with ``resume=True`` goes on in the last run's
+   folder and reuses its staged tables if they are complete);
 3. the KPIs are computed from the staged tables;
 4. results (one CSV per KPI) and grids are written under a fresh attempt
    folder, and only when everything is written does a small pointer table
@@ -37,7 +38,7 @@ from tillroll.operators.enrich import enrich_orders
 from tillroll.plans.rates import extract_rates, quarantined_responses
 from tillroll.policy import AS_WRITTEN, Policy, resolve
 from tillroll.session import output_path
-from tillroll.sinks.stage import read_table_if_complete, write_result_csv, write_table
+from tillroll.sinks.stage import read_table_if_complete, write_and_reload, write_result_csv, write_table
 
 # ---------------------------------------------------------------- report grids
 
@@ -81,24 +82,37 @@ def kpi_report_grid(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- staging
 
-ORDER_LINES = "order_lines"
 STAGED_MARKER = "_staged"
 
 
-def _stage(spark: SparkSession, inputs: Inputs, stage_dir: str, resume: bool) -> dict[str, DataFrame]:
-    names = ["order_data", "ad_costs", "shops", "rates", ORDER_LINES]
-    if resume and read_table_if_complete(spark, posixpath.join(stage_dir, STAGED_MARKER)) is not None:
-        staged = {n: read_table_if_complete(spark, posixpath.join(stage_dir, n)) for n in names}
-        if all(df is not None for df in staged.values()):
-            return staged
-    tables = cleansed_tables(inputs)
-    tables[ORDER_LINES] = cleanse_orders(inputs.raw("order_rows"), keep_lineage=True, keep_label=True)
-    for name, df in tables.items():
-        write_table(df, posixpath.join(stage_dir, name))
-    write_table(spark.createDataFrame([(len(tables),)], "tables int"), posixpath.join(stage_dir, STAGED_MARKER))
+def _stage(spark: SparkSession, inputs: Inputs, run_dir: str) -> dict[str, DataFrame]:
+    """The cleansed tables of one run, written unless the run has all of them already."""
+    names = ["order_data", "ad_costs", "shops", "rates"]
+    stage_dir = posixpath.join(run_dir, "stage")
+    if read_table_if_complete(spark, posixpath.join(stage_dir, STAGED_MARKER)) is None:
+        responses = inputs.raw("rate_responses")
+        write_table(extract_rates(responses), posixpath.join(run_dir, "extracted_rates"))
+        write_table(quarantined_responses(responses), posixpath.join(run_dir, "rate_quarantine"))
+        tables = cleansed_tables(inputs)
+        tables["order_data"] = cleanse_orders(inputs.raw("order_rows"), keep_lineage=True, keep_label=True)
+        for name in names:
+            write_table(tables[name], posixpath.join(stage_dir, name))
+        write_table(spark.createDataFrame([(len(names),)], "tables int"), posixpath.join(stage_dir, STAGED_MARKER))
     return {n: spark.read.parquet(posixpath.join(stage_dir, n)) for n in names}
 
 
+def _run_folder(spark: SparkSession, out_dir: str, resume: bool) -> str:
+    """A new run's folder, noted before anything is written to it; the last noted one to resume."""
+    started = posixpath.join(out_dir, "started")
+    runs = read_table_if_complete(spark, started) if resume else None
+    last = runs.orderBy(F.col("started_at").desc()).first() if runs is not None else None
+    if last:
+        return last["path"]
+    path = posixpath.join(out_dir, "runs", uuid.uuid4().hex)
+    spark.createDataFrame([(path,)], "path string").withColumn("started_at", F.current_timestamp()).write.mode("append").parquet(started)
+    return path
+
+
 def _kpis(staged: dict[str, DataFrame], policy: Policy) -> tuple[DataFrame, DataFrame, DataFrame]:
     o, c, s, r = staged["order_data"], staged["ad_costs"], staged["shops"], staged["rates"]
     if policy.local_currency is not None:
@@ -107,7 +121,7 @@ def _kpis(staged: dict[str, DataFrame], policy: Policy) -> tuple[DataFrame, Data
             revenue_share_as_written(o, r, policy.local_currency),
             cost_revenue_ratio_as_written(o, c, r, policy.local_currency),
         )
-    enriched = enrich_orders(staged[ORDER_LINES], s, r)
+    enriched = enrich_orders(o, s, r)
     return (
         total_revenue_from_enriched(enriched),
         revenue_share_from_enriched(enriched),
@@ -153,20 +167,23 @@ def run_kpi_etl(
     out_dir = out_dir or output_path(spark, root, "kpi_etl", p.name)
     inputs = Inputs(spark, root)
 
-    responses = inputs.raw("rate_responses")
-    write_table(extract_rates(responses), posixpath.join(out_dir, "extracted_rates"))
-    write_table(quarantined_responses(responses), posixpath.join(out_dir, "rate_quarantine"))
-
-    staged = _stage(spark, inputs, posixpath.join(out_dir, "stage"), resume)
+    run_dir = _run_folder(spark, out_dir, resume)
+    staged = _stage(spark, inputs, run_dir)
     for name, df in staged.items():
         df.createOrReplaceTempView(name)
 
-    k1, k2, k3 = _kpis(staged, p)
-    attempt = posixpath.join(out_dir, "attempts", uuid.uuid4().hex)
+    attempt = posixpath.join(run_dir, "results", uuid.uuid4().hex)
+
+    def computed(policy: Policy) -> list[DataFrame]:
+        """Each KPI once, as a small table that all outputs are made from."""
+        folder = posixpath.join(attempt, "tables", policy.name)
+        return [write_and_reload(spark, k, posixpath.join(folder, str(i))) for i, k in enumerate(_kpis(staged, policy), 1)]
+
+    k1, k2, k3 = computed(p)
     write_result_csv(k1, posixpath.join(attempt, "total_revenue"), [F.col("Local_Currency").asc_nulls_first()])
     write_result_csv(k2, posixpath.join(attempt, "revenue_share"), ["position"])
     write_result_csv(k3, posixpath.join(attempt, "crr"))
-    as_written = _kpis(staged, AS_WRITTEN) if p is not AS_WRITTEN else (k1, k2, k3)
+    as_written = computed(AS_WRITTEN) if p is not AS_WRITTEN else (k1, k2, k3)
     write_table(kpi_grids(spark, *as_written), posixpath.join(attempt, "grids"))
     write_table(kpi_long_form(k1, k2, k3), posixpath.join(attempt, "kpis"))
 

@@ -73,13 +73,11 @@ def customer_segments_kmeans(spark: SparkSession, root: str, k: int = 4) -> Data
 # ---------------------------------------------------------------- forecast
 
 
-def daily_series(daily: DataFrame, history_days: int) -> DataFrame:
-    """Each market's last ``history_days`` calendar days of net revenue, days without sales as 0."""
-    span = daily.groupBy("market").agg(F.max("order_date").alias("last_day"))
-    days = span.select(
-        "market", "last_day",
-        F.explode(F.sequence(F.date_sub("last_day", history_days - 1), F.col("last_day"))).alias("order_date"),
-    )
+def daily_series(daily: DataFrame) -> DataFrame:
+    """Each market's net revenue from its first day to the last day of all markets, days without sales as 0."""
+    last = daily.agg(F.max("order_date").alias("last_day"))
+    span = daily.groupBy("market").agg(F.min("order_date").alias("first_day")).crossJoin(F.broadcast(last))
+    days = span.select("market", "last_day", F.explode(F.sequence("first_day", "last_day")).alias("order_date"))
     joined = days.join(daily.select("market", "order_date", "net"), ["market", "order_date"], "left")
     return joined.select(
         "market", "order_date", "last_day",
@@ -110,9 +108,12 @@ def fit_trend_weekday(series: DataFrame) -> tuple[DataFrame, DataFrame]:
     return line.join(spread, "market", "left"), profile
 
 
-def forecast(daily: DataFrame, horizon_days: int = 28, history_days: int = 182) -> DataFrame:
-    """Daily net revenue per market for the ``horizon_days`` after its last day with sales."""
-    series = daily_series(daily, history_days)
+def forecast(daily: DataFrame, horizon_days: int = 28) -> DataFrame:
+    """Daily net revenue per market for the ``horizon_days`` after the last day with sales in any, from the whole history.
+
+    Markets are wrapped in a struct meanwhile, so that rows without a market join each other too.
+    """
+    series = daily_series(daily.withColumn("market", F.struct("market")))
     line, profile = fit_trend_weekday(series)
     ahead = line.select(
         "*", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("horizon_days")
@@ -121,14 +122,14 @@ def forecast(daily: DataFrame, horizon_days: int = 28, history_days: int = 182)
     out = ahead.join(profile, ["market", "weekday"], "left")
     yhat = F.col("intercept") + F.col("slope") * F.col("horizon_days") + F.coalesce(F.col("effect"), F.lit(0.0))
     return out.select(
-        "market", "forecast_date", F.col("horizon_days").cast("int"),
+        "market.market", "forecast_date", F.col("horizon_days").cast("int"),
         yhat.alias("net_eur_forecast"),
         (yhat - 1.96 * F.coalesce(F.col("residual_sd"), F.lit(0.0))).alias("lower_95"),
         (yhat + 1.96 * F.coalesce(F.col("residual_sd"), F.lit(0.0))).alias("upper_95"),
     )
 
 
-def revenue_forecast_by_market(spark: SparkSession, root: str, horizon_days: int = 28, history_days: int = 182) -> DataFrame:
+def revenue_forecast_by_market(spark: SparkSession, root: str, horizon_days: int = 28) -> DataFrame:
     """Forecast daily net revenue in euro per market for the next four weeks.
 
     The daily series (markets x days) is checkpointed once, since the fit
@@ -136,4 +137,4 @@ def revenue_forecast_by_market(spark: SparkSession, root: str, horizon_days: int
     """
     shared_root(spark)
     daily = daily_by_market(dated_fact(spark, root)).checkpoint()
-    return forecast(daily, horizon_days, history_days)
+    return forecast(daily, horizon_days)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,61 +19,12 @@ def table_path(root: str, name: str) -> str:
     return posixpath.join(root.rstrip("/"), f"{name}.parquet")
 
 
-# Fact-like tables whose rows carry the expensive per-row parsing, with the
-# narrow columns used to spread their rows.
-FACT_TABLES = {
-    "order_rows": ("source_file", "source_row"),
-    "ad_spend": ("source_file", "shop_id"),
-    "rate_responses": ("response_id",),
-    "order_workbooks": ("path",),
-}
-
-
-# Spread copies of under-split tables kept for the session: per application,
-# input paths and keys, the exact input files and the cached copy.
-_spread_copies: dict[tuple, tuple[tuple[str, ...], DataFrame]] = {}
-
-
-def spread(df: DataFrame, keys: tuple[str, ...], path: str) -> DataFrame:
-    """Hash an under-split scan over the cluster's cores, keeping the spread copy.
-
-    A table stored as a few large unsplittable files (one Parquet row group,
-    a handful of workbooks) scans in a few tasks; the parsing fused into the
-    scan would then run on a few cores. When the scan has fewer partitions
-    than the default parallelism, its rows are hashed on a few narrow
-    ``keys`` (no sort, unlike a round-robin repartition) and the spread copy
-    is cached (memory, then local disk) for later jobs of the session. The
-    copy of a table ``path`` is replaced as soon as its file list changes.
-
-    The cache is bounded: an input with fewer splits than cores holds at
-    most that many file splits (a row group or ``maxPartitionBytes`` each).
-    A table of many files already has enough splits and is returned as it
-    is - no shuffle and no cache at scale.
-    """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    files = tuple(sorted(df.inputFiles()))
-    slot = (spark.sparkContext.applicationId, path, tuple(df.columns), keys, target)
-    kept = _spread_copies.get(slot)
-    if kept is not None and kept[0] == files:
-        return kept[1]
-    if kept is not None:
-        # The files changed: drop the stale copy before caching the new one,
-        # so Spark's cache cannot serve the old rows for the same path.
-        kept[1].unpersist()
-    copy = df.repartition(target, *keys).persist(StorageLevel.MEMORY_AND_DISK)
-    _spread_copies[slot] = (files, copy)
-    return copy
-
-
 # Columns naming a row's physical position: its file and its index in that file.
 POSITION_COLUMNS = ("row_file", "row_index")
 
 
 def read_table(spark: SparkSession, root: str, name: str, with_position: bool = False) -> DataFrame:
-    """Read one raw table from ``root``; fact tables are spread over the cores if under-split.
+    """Read one raw table from ``root`` as its files are now.
 
     ``with_position`` adds ``row_file`` and ``row_index`` from the Parquet
     reader's file metadata: a stable identity for every physical row, copies
@@ -84,7 +34,7 @@ def read_table(spark: SparkSession, root: str, name: str, with_position: bool =
     df = spark.read.parquet(path)
     if with_position:
         df = df.select("*", F.col("_metadata.file_name").alias("row_file"), F.col("_metadata.row_index").alias("row_index"))
-    return spread(df, FACT_TABLES[name], path) if name in FACT_TABLES else df
+    return df
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

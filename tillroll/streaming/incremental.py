@@ -1,132 +1,72 @@
-"""Batch-by-batch loading of order files into the cleansed order table.
-
-A load batch is all order rows sharing one ``loaded_at``. Pending batches
-(those after the last recorded one) are cleansed and written into the target
-as one partition named by the range of load times merged, with dynamic
-partition overwrite: replaying the same range rewrites exactly that
-partition, and a replay grouped differently only adds copies that reading
-removes. Progress is recorded only after the write commits. Reading the
-target keeps the newest row per (source_file, source_row), so a replay or a
-restart after a stop leaves the same table. One partition per merge (not
-per load batch) keeps the file count proportional to merges.
+"""File-by-file loading of order rows into the cleansed order table.
+
+The table holds one row for each (source_file, source_row), the one with the
+latest ``loaded_at``. It is divided by a hash of the file name; a merge reads
+the parts that its files belong to, settles every key there and replaces those
+parts, so reading the table is a plain scan. Which loads of which files are in
+the table is noted after each merge. A file is merged whenever it lands, in
+any order of load times, and merging one again changes nothing.
 """
 
 from __future__ import annotations
 
 import posixpath
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleanse import ORDER_DATA_COLUMNS, cleanse_orders
 from tillroll.plans.inputs import Inputs
-from tillroll.session import output_path
+from tillroll.session import output_path, shared_root
 from tillroll.sinks.stage import read_table_if_complete
 from tillroll.streaming.upsert_log import latest_per_key
 
 ORDER_KEYS = ["source_file", "source_row"]
-BATCH = "load_batch"
-
-
-def last_merged(spark: SparkSession, progress_dir: str):
-    """The ``loaded_at`` of the newest merged batch, or None before the first load."""
-    progress = read_table_if_complete(spark, progress_dir)
-    if progress is None:
-        return None
-    return progress.agg(F.max("loaded_at")).first()[0]
-
+LOAD = ["source_file", "loaded_at"]
+COLUMNS = [*ORDER_DATA_COLUMNS, *ORDER_KEYS, "loaded_at"]
+PART = "file_part"
+PARTS = 64
+
+
+def pending_rows(spark: SparkSession, raw: DataFrame, target: str, max_loads: int | None = None) -> DataFrame:
+    """Raw rows of the loads that aren't in the table yet; with ``max_loads``, of that many load times, the oldest first."""
+    done = read_table_if_complete(spark, posixpath.join(target, "_loads"))
+    pending = raw if done is None else raw.join(done.distinct(), LOAD, "left_anti")
+    if max_loads is not None:
+        times = pending.select("loaded_at").distinct().orderBy("loaded_at").limit(max_loads)
+        pending = pending.join(F.broadcast(times), "loaded_at", "left_semi")
+    return pending
 
-def merge_batches(spark: SparkSession, batches: DataFrame, target: str) -> bool:
-    """Merge raw order rows of whole load batches into the target; False when there are none.
 
-    Each batch's partition is replaced, so merging a batch again (a replay)
-    leaves the target unchanged. Progress is appended after the write commits.
-    """
-    oldest, newest = batches.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    if newest is None:
+def merge_rows(spark: SparkSession, rows: DataFrame, target: str) -> bool:
+    """Merge raw order rows into the table; False when there are none."""
+    shared_root(spark)
+    new = cleanse_orders(rows, keep_lineage=True).select(*COLUMNS).withColumn(PART, F.pmod(F.xxhash64("source_file"), F.lit(PARTS)).cast("int")).checkpoint()
+    parts = [r[0] for r in new.select(PART).distinct().collect()]
+    if not parts:
         return False
-    rows = cleanse_orders(batches, keep_lineage=True).dropDuplicates(ORDER_KEYS)
-    label = f"{_label(oldest)}-{_label(newest)}"
-    (rows.withColumn(BATCH, F.lit(label)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).parquet(posixpath.join(target, "data")))
-    progress = spark.createDataFrame([(newest,)], "loaded_at timestamp")
-    progress.write.mode("append").parquet(posixpath.join(target, "_progress"))
+    data = posixpath.join(target, "data")
+    old = read_table_if_complete(spark, data)
+    every = new if old is None else new.unionByName(old.where(F.col(PART).isin(parts)))
+    # The old rows are read in full before their parts are replaced.
+    settled = latest_per_key(every, [*ORDER_KEYS, PART], ["loaded_at"], [*COLUMNS, PART]).checkpoint()
+    settled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(data)
+    new.select(*LOAD).distinct().write.mode("append").parquet(posixpath.join(target, "_loads"))
     return True
 
 
-def pending_batches(spark: SparkSession, raw: DataFrame, target: str, max_batches: int | None = None) -> DataFrame:
-    """Raw rows of the batches after the last recorded one (the oldest ``max_batches`` of them).
-
-    Only the load times of the selected batches are collected, never rows.
-    """
-    done = last_merged(spark, posixpath.join(target, "_progress"))
-    pending = raw if done is None else raw.where(F.col("loaded_at") > F.lit(done))
-    if max_batches is not None:
-        times = [r[0] for r in pending.select("loaded_at").distinct().orderBy("loaded_at").limit(max_batches).collect()]
-        if not times:
-            return pending.where(F.lit(False))
-        pending = pending.where(F.col("loaded_at") <= F.lit(times[-1]))
-    return pending
-
-
-def _label(ts) -> str:
-    """Merge labels sort chronologically as text, so they can prune partitions."""
-    return f"{ts:%Y%m%d%H%M%S%f}"
-
-
-def _latest_version(spark: SparkSession, target: str):
-    """(path, label of the last merge it covers) of the newest compacted version, or None."""
-    versions = read_table_if_complete(spark, posixpath.join(target, "_versions"))
-    if versions is None:
-        return None
-    row = versions.orderBy(F.col("covers").desc()).first()
-    return (row["path"], row["covers"]) if row else None
-
-
 def current_orders(spark: SparkSession, target: str) -> DataFrame:
-    """The target table: newest row per (source_file, source_row).
-
-    Reads the newest compacted version, if any, plus only the merge
-    partitions written after it (pruned by their labels).
-    """
-    cols = [*ORDER_DATA_COLUMNS, "source_file", "source_row", "loaded_at"]
-    data = spark.read.parquet(posixpath.join(target, "data"))
-    version = _latest_version(spark, target)
-    if version is not None:
-        path, covers = version
-        later = data.where(F.col(BATCH) > F.lit(covers)).select(*cols)
-        data = spark.read.parquet(path).select(*cols).unionByName(later)
-    latest = latest_per_key(data.select(*cols), ORDER_KEYS, ["loaded_at"], cols)
-    return latest.select(*cols)
-
-
-def compact_orders(spark: SparkSession, target: str) -> str | None:
-    """Write the current rows of the target as a new compacted version; return its path.
-
-    Nothing is deleted: later reads use the newest version and skip the
-    merge partitions it covers, so reading costs the version plus the merges
-    since. The version is recorded only after it is written.
-    """
-    data = read_table_if_complete(spark, posixpath.join(target, "data"))
-    if data is None:
-        return None
-    covers = data.agg(F.max(BATCH)).first()[0]
-    path = posixpath.join(target, "versions", uuid.uuid4().hex)
-    current_orders(spark, target).write.parquet(path)
-    spark.createDataFrame([(path, covers)], "path string, covers string").write.mode("append").parquet(
-        posixpath.join(target, "_versions")
-    )
-    return path
+    """The table as it is: one row per (source_file, source_row)."""
+    return spark.read.parquet(posixpath.join(target, "data")).select(*COLUMNS)
 
 
 def incremental_order_upsert(
-    spark: SparkSession, root: str, target: str | None = None, max_batches: int | None = None
+    spark: SparkSession, root: str, target: str | None = None, max_loads: int | None = None
 ) -> DataFrame:
-    """Load order batches into the cleansed order table until none is pending; return the table."""
+    """Load order files into the cleansed order table until none is pending; return the table."""
     target = target or output_path(spark, root, "incremental", "order_data")
     raw = Inputs(spark, root).raw("order_rows")
-    while merge_batches(spark, pending_batches(spark, raw, target, max_batches), target):
-        if max_batches is None:
+    while merge_rows(spark, pending_rows(spark, raw, target, max_loads), target):
+        if max_loads is None:
             break
     return current_orders(spark, target)

@@ -6,9 +6,9 @@ and it resumes from its checkpoint. Sinks are exactly-once: the file sink
 for appends, and for upserts and running totals an idempotent per-batch log
 (:mod:`tillroll.streaming.upsert_log`) written from ``foreachBatch``.
 
-State is bounded: duplicate detection keeps keys only within a watermark on
-the load time, and running totals are kept as additive per-batch partials
-rather than as an ever-growing state store.
+Order rows are compared with the keys that earlier batches wrote, so each file
+row counts once however late and in whatever order its files land. Nothing is
+kept in streaming state.
 """
 
 from __future__ import annotations
@@ -20,15 +20,17 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleanse import cleanse_orders
 from tillroll.operators.enrich import enrich_orders
+from tillroll.operators.joins import checked_broadcast
 from tillroll.plans.audits import utc_date
 from tillroll.plans.inputs import Inputs
 from tillroll.plans.rates import latest_candidates, quarantined_responses, rate_candidates
 from tillroll.functions.parsing import parse_date, parse_money
 from tillroll.session import output_path
 from tillroll.sources.tables import read_table_stream
-from tillroll.streaming.upsert_log import latest_per_key, read_log, write_batch
+from tillroll.streaming.upsert_log import BATCH_COL, latest_per_key, read_log, write_batch
+
+ORDER_KEYS = ["source_file", "source_row"]
 
-DEFAULT_DEDUPE_HORIZON = "60 days"
 # Files per micro-batch, so a large backlog is worked off in bounded batches.
 MAX_FILES_PER_TRIGGER = 1000
 
@@ -48,27 +50,43 @@ def _run(writer, checkpoint: str) -> None:
 # ---------------------------------------------------------------- cleansed orders
 
 
-def cleansed_order_stream(src: DataFrame, horizon: str = DEFAULT_DEDUPE_HORIZON) -> DataFrame:
-    """Cleansed rows with lineage, each (source_file, source_row) once within ``horizon`` of load time."""
-    clean = cleanse_orders(src, keep_lineage=True)
-    return clean.withWatermark("loaded_at", horizon).dropDuplicatesWithinWatermark(["source_file", "source_row"])
+def unseen_rows(batch: DataFrame, log_dir: str, batch_id: int) -> DataFrame:
+    """Rows of the batch whose (source_file, source_row) no other batch in the log has, each once.
+
+    Only the keys of the files in the batch are read from the log; a replayed
+    batch isn't compared with its own earlier attempt.
+    """
+    rows = batch.dropDuplicates(ORDER_KEYS)
+    log = read_log(batch.sparkSession, log_dir)
+    if log is None:
+        return rows
+    files = checked_broadcast(batch.select("source_file").distinct())
+    seen = log.where(F.col(BATCH_COL) != batch_id).join(files, "source_file", "left_semi").select(*ORDER_KEYS)
+    return rows.join(seen, ORDER_KEYS, "left_anti")
 
 
-def stream_cleanse_orders(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
+def stream_cleanse_orders(
+    spark: SparkSession, root: str, home: str | None = None, max_files: int = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """Cleanse order rows as files land, appending each file row once to the cleansed table."""
     home = _home(spark, "cleanse_orders", root, home)
-    stream = cleansed_order_stream(read_table_stream(spark, root, "order_rows", MAX_FILES_PER_TRIGGER))
+    stream = cleanse_orders(read_table_stream(spark, root, "order_rows", max_files), keep_lineage=True)
     target = posixpath.join(home, "order_data")
-    _run(stream.writeStream.format("parquet").option("path", target).outputMode("append"),
-         posixpath.join(home, "_checkpoint"))
-    return spark.read.parquet(target)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_batch(unseen_rows(batch, target, batch_id), target, batch_id)
+
+    _run(stream.writeStream.foreachBatch(append), posixpath.join(home, "_checkpoint"))
+    log = read_log(spark, target)
+    return spark.createDataFrame([], stream.schema) if log is None else log.drop(BATCH_COL)
 
 
 # ---------------------------------------------------------------- daily revenue
 
 
 def stream_daily_revenue_by_market(
-    spark: SparkSession, root: str, home: str | None = None, max_late_days: int = 30
+    spark: SparkSession, root: str, home: str | None = None, max_late_days: int = 30,
+    max_files: int = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Keep daily net revenue per market current as order files land.
 
@@ -80,22 +98,28 @@ def stream_daily_revenue_by_market(
     home = _home(spark, "daily_revenue", root, home)
     inputs = Inputs(spark, root)
     shops, rates = inputs.shops(), inputs.rates()
-    orders = read_table_stream(spark, root, "order_rows", MAX_FILES_PER_TRIGGER)
+    orders = read_table_stream(spark, root, "order_rows", max_files)
     clean = cleanse_orders(orders, keep_lineage=True, keep_label=True)
-    deduped = clean.withWatermark("loaded_at", DEFAULT_DEDUPE_HORIZON).dropDuplicatesWithinWatermark(
-        ["source_file", "source_row"]
-    )
-    log_dir = posixpath.join(home, "partials")
+    log_dir, keys_dir = posixpath.join(home, "partials"), posixpath.join(home, "keys")
 
     def add_partials(batch: DataFrame, batch_id: int) -> None:
-        fact = enrich_orders(batch, shops, rates).where(F.col("order_date").isNotNull())
+        batch.persist()
+        try:
+            new = unseen_rows(batch, keys_dir, batch_id)
+            add_totals(new, batch_id)
+            write_batch(new.select(*ORDER_KEYS), keys_dir, batch_id)
+        finally:
+            batch.unpersist()
+
+    def add_totals(new: DataFrame, batch_id: int) -> None:
+        fact = enrich_orders(new, shops, rates).where(F.col("order_date").isNotNull())
         on_time = fact.where(F.datediff(utc_date("loaded_at"), F.col("order_date")) <= max_late_days)
         partial = on_time.groupBy("order_date", "market").agg(
             F.count(F.lit(1)).alias("order_rows"), F.sum("net_eur").alias("net")
         )
         write_batch(partial, log_dir, batch_id)
 
-    _run(deduped.writeStream.foreachBatch(add_partials), posixpath.join(home, "_checkpoint"))
+    _run(clean.writeStream.foreachBatch(add_partials), posixpath.join(home, "_checkpoint"))
     log = read_log(spark, log_dir)
     if log is None:
         return spark.createDataFrame([], "order_date date, market string, order_rows bigint, net_eur double")
