@@ -58,10 +58,12 @@ def shingles(line: Column) -> Column:
 def rarity(found: DataFrame) -> Column:
     """For each bin, in powers of two, how many shingles of all lines fall into it."""
     bins = found.select(F.explode(shingles(F.col("line"))).alias("s")).groupBy(F.pmod("s", F.lit(BINS)).cast("int").alias("bin")).count()
-    levels = ["0"] * BINS
-    for row in bins.collect():
-        levels[row["bin"]] = str(row["count"].bit_length())
-    return F.split(F.lit(",".join(levels)), ",").cast("array<int>")
+    # One string for all bins, put together by Spark, is all that the driver gets.
+    every = found.sparkSession.range(BINS).select(F.col("id").cast("int").alias("bin")).join(bins, "bin", "left")
+    level = F.when(F.col("count").isNull(), 0).otherwise(F.length(F.bin("count")))
+    ordered = F.array_sort(F.collect_list(F.struct("bin", level.alias("level"))))
+    levels = every.agg(ordered.alias("levels")).select(F.array_join(F.transform("levels", lambda b: b["level"].cast("string")), ",")).first()[0]
+    return F.split(F.lit(levels), ",").cast("array<int>")
 
 
 def ranked(line: Column, levels: Column) -> Column:
