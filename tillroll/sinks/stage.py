@@ -1,8 +1,8 @@
 """Writers for staged tables and KPI results.
 
-Staged tables are Parquet folders replaced with Spark's overwrite mode; the
-output committer publishes files only when the job commits, so readers never
-see a half-written table. KPI results are aggregated (a handful of rows) and
+Staged tables are Parquet folders. Overwriting one deletes the old files
+before the new ones appear, so tables that others read meanwhile are written
+to a fresh folder and published by a pointer. KPI results are aggregated (a handful of rows) and
 are written as one CSV file with a header, in a stated row order.
 """
 
