@@ -1,9 +1,19 @@
 """Near-duplicate lines, by an exact set-similarity join written in DataFrame functions.
 
-A line is its set of five-word shingles, rarest first. Two lines as similar
-as asked must share one of their first few shingles (the prefix filter), be of
-about one size (the length filter) and leave enough shingles after the shared
-one (the positional filter). What passes is compared in full.
+A line is its set of five-word shingles. In any fixed order of all shingles,
+two lines as similar as asked must share one of their first few (the prefix
+filter). That is used twice:
+
+1. In an order that is cheap to make, by the hash of a shingle's first word.
+   With ``MEET - 1`` more shingles searched, similar lines share ``MEET``; a
+   line that shares fewer with all others together ends here, as most do.
+2. In the order of rarity, counted exactly over the lines that are left. A
+   shingle of one line only is the rarest and meets nobody, so lines of a
+   large family that are each too different from the others form no pairs.
+
+Pairs must also be of about one size (the length filter) and have enough
+shingles that can be common (the positional filter). What passes is compared
+in full.
 
 Equal lines are one line with several places. Of the lines that share a rare
 shingle, all are first compared with the earliest, which settles the bulk of a
@@ -13,72 +23,90 @@ compared with the others.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import checked_broadcast
-from tillroll.session import shared_root
+from tillroll.session import shared_root, work_path
 from tillroll.sources.tables import table_path
 
 SHINGLE = 5
-# Shingles are counted in this many bins; it bounds what every task is given.
-BINS = 1 << 18
+MEET = 3
+# White space within a line, besides the space itself.
+BLANKS = "\t\r\x0b\x0c"
 
 
 def lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, line_no, line, mark)`` for every line of at least ``SHINGLE`` words; equal lines have equal marks."""
-    every = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    folded = F.lower(F.trim("line"))
-    return every.where(F.length("line") >= 2 * SHINGLE - 1).select("doc_id", "line_no", "line", F.struct(F.xxhash64(folded).alias("a"), F.hash(folded).alias("b")).alias("mark"))
-
-
-def once(value: Column, use) -> Column:
-    """``use(value)``, with ``value`` computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
-def shingles(line: Column) -> Column:
-    """Hashes of the line's runs of five lower-cased words; null if it has fewer words.
-
-    Each joins the rotated hashes of its words: two words, then two pairs, then the fifth.
-    """
-
-    def joined(left: Column, right: Column, turn: int) -> Column:
-        rotated = lambda y: F.shiftleft(y, turn).bitwiseOR(F.shiftrightunsigned(y, 64 - turn))
-        return F.zip_with(left, right, lambda x, y: x.bitwiseXOR(rotated(y)))
+    """``(doc_id, line_no, line)`` for every line, lower-cased and with spaces for other blanks, that is long enough for ``SHINGLE`` words."""
+    blank = F.contains("text", F.lit(BLANKS[0]))
+    for c in BLANKS[1:]:
+        blank |= F.contains("text", F.lit(c))
+    text = F.when(blank, F.translate("text", BLANKS, " " * len(BLANKS))).otherwise(F.col("text"))
+    every = docs.where("doc_id IS NOT NULL").select("doc_id", F.lower("text").alias("text")).select("doc_id", F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+    return every.where(F.length("line") >= 2 * SHINGLE - 1)
 
-    def from_(values: Column, first: int) -> Column:
-        return F.slice(values, F.lit(first), F.size(values))
 
-    words = F.array_remove(F.split(F.translate(F.lower(line), "\t\r\x0b\x0c", "    "), " "), "")
-    fives = lambda w: once(joined(w, from_(w, 2), 7), lambda pairs: joined(joined(pairs, from_(pairs, 3), 14), from_(w, 5), 28))
-    return once(F.transform(words, lambda w: F.xxhash64(w)), lambda w: F.when(F.size(w) >= SHINGLE, F.filter(fives(w), lambda s: s.isNotNull())))
+def words(line: Column) -> Column:
+    """Hashes of the words of a line."""
+    return F.transform(F.array_remove(F.split(line, " "), ""), lambda w: F.xxhash64(w))
 
 
-def rarity(found: DataFrame) -> Column:
-    """For each bin, in powers of two, how many shingles of all lines fall into it."""
-    bins = found.select(F.explode(shingles(F.col("line"))).alias("s")).groupBy(F.pmod("s", F.lit(BINS)).cast("int").alias("bin")).count()
-    # One string for all bins, put together by Spark, is all that the driver gets.
-    every = found.sparkSession.range(BINS).select(F.col("id").cast("int").alias("bin")).join(bins, "bin", "left")
-    level = F.when(F.col("count").isNull(), 0).otherwise(F.length(F.bin("count")))
-    ordered = F.array_sort(F.collect_list(F.struct("bin", level.alias("level"))))
-    levels = every.agg(ordered.alias("levels")).select(F.array_join(F.transform("levels", lambda b: b["level"].cast("string")), ",")).first()[0]
-    return F.split(F.lit(levels), ",").cast("array<int>")
+def prefix_size(n: Column, percent: int) -> Column:
+    """Of ``n`` shingles in a fixed order, how many must be searched for one that a similar line has too."""
+    return (n - F.ceil(n * percent / 100) + 1).cast("int")
 
 
-def ranked(line: Column, levels: Column) -> Column:
-    """The distinct shingles, rarest first: the level of the bin in the high bits, the hash below."""
+def first_keys(docs: DataFrame, percent: int) -> DataFrame:
+    """``(doc_id, line_no, a, b, least, key)``: the shingles that start with one of the line's lowest words.
 
-    def rank(s: Column) -> Column:
-        level = F.get(levels, F.pmod(s, F.lit(BINS)).cast("int")).cast("long")
-        return F.shiftleft(level, 56).bitwiseOR(s.bitwiseAND(F.lit((1 << 56) - 1)))
-
-    return F.array_distinct(F.sort_array(F.transform(shingles(line), rank)))
+    Equal lines have equal ``a`` and ``b``. A line that resembles others shares
+    ``least`` of its keys with them. A row without ``key`` stands for the line
+    itself. As many lowest words are taken as shingles are searched, and each
+    starts one shingle at least.
+    """
+    starts = F.size("words") - (SHINGLE - 1)
+    found = lines(docs).select("doc_id", "line_no", words(F.col("line")).alias("words"))
+    each = found.select("*", F.sort_array(F.array_distinct(F.slice("words", F.lit(1), F.greatest(starts, F.lit(0))))).alias("lowest"))
+    limit = F.coalesce(F.get("lowest", prefix_size(starts, percent) + (MEET - 2)), F.lit((1 << 63) - 1))
+    least = F.least(F.lit(MEET), F.ceil(F.size("lowest") * percent / 100)).cast("int")
+    each = each.select("doc_id", "line_no", "words", F.xxhash64("words").alias("a"), F.hash("words").alias("b"), least.alias("least"), limit.alias("limit"))
+    # A filter on the number of words would make Spark hash them twice; no sequence, no row.
+    each = each.select("*", F.explode(F.when(starts > 0, F.sequence(F.lit(-1), starts - 1))).alias("i")).where((F.col("i") < 0) | (F.get("words", "i") <= F.col("limit")))
+    shingle = F.xxhash64(*[F.get("words", F.col("i") + k) for k in range(SHINGLE)])
+    return each.select("doc_id", "line_no", "a", "b", "least", F.when(F.col("i") >= 0, shingle).alias("key"))
+
+
+def resembling(sets: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)`` of each line that resembles an earlier one; ``sets`` has a row ``(a, b, doc_id, line_no, s)`` for each different line."""
+    each = sets.select("a", "b", F.explode("s").alias("key"))
+    counts = each.groupBy("key").count().where("count > 1").checkpoint()
+    ranked = each.join(checked_broadcast(counts), "key").groupBy("a", "b").agg(F.sort_array(F.collect_list(F.struct("count", "key"))).alias("shared"))
+    sized = sets.select("a", "b", "doc_id", "line_no", F.size("s").alias("n")).join(ranked, ["a", "b"])
+    # The line's own shingles come first in its order, then the shared ones by rarity.
+    own = F.col("n") - F.size("shared")
+    reach = F.greatest(prefix_size(F.col("n"), percent) - own, F.lit(0))
+    line = F.struct("doc_id", "line_no", "a", "b", "n", F.size("shared").alias("shared"))
+    keys = sized.select(line.alias("line"), F.posexplode(F.slice("shared", F.lit(1), reach)).alias("at", "token"))
+    keys = keys.select("line", "at", F.col("token.key").alias("key")).checkpoint()
+    heads = keys.groupBy("key").agg(F.min(F.struct("line", "at")).alias("head"), F.count("*").alias("lines")).where("lines > 1").checkpoint()
+
+    need = F.ceil((F.col("line.n") + F.col("other.n")) * percent / (100 + percent))
+    # Shared shingles before the common one may be common too; after it, what the shorter rest allows.
+    rest = F.least(F.col("line.shared") - F.col("at"), F.col("other.shared") - F.col("other_at"))
+    possible = (F.least("at", "other_at") + rest >= need) & (F.least("line.n", "other.n") * 100 >= F.greatest("line.n", "other.n") * percent)
 
+    def similar(pairs: DataFrame) -> DataFrame:
+        """``(a, b)`` of the later lines of those pairs that are similar indeed."""
+        both = pairs.select("line.a", "line.b", F.col("other.a").alias("c"), F.col("other.b").alias("d"), need.alias("need")).distinct()
+        both = both.join(sets.select("a", "b", "s"), ["a", "b"]).join(sets.select(F.col("a").alias("c"), F.col("b").alias("d"), F.col("s").alias("t")), ["c", "d"])
+        return both.where(F.size(F.array_intersect("s", "t")) >= F.col("need")).select("a", "b").distinct()
 
-def least_overlap(n: Column, m: Column, percent: int) -> Column:
-    """Common shingles that sets of ``n`` and ``m`` need to reach the similarity."""
-    return F.ceil((n + m) * percent / (100 + percent))
+    later = keys.join(checked_broadcast(heads), "key").where("line != head.line").select("key", "line", "at", "head", "lines").checkpoint()
+    near = similar(later.select("line", "at", F.col("head.line").alias("other"), F.col("head.at").alias("other_at")).where(possible)).checkpoint()
+    later = later.where("lines > 2").select("key", "line", "at", "line.a", "line.b")
+    others = later.select(F.col("key").alias("other_key"), F.col("line").alias("other"), F.col("at").alias("other_at"))
+    left = later.join(checked_broadcast(near), ["a", "b"], "left_anti")
+    return near.union(similar(left.join(others, (F.col("key") == F.col("other_key")) & (F.col("other") < F.col("line")) & possible))).distinct()
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -92,45 +120,31 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     nor are those of rows without an id or text. Rows that repeat an id count
     as one document, whose equal lines of one number are one line.
     """
-    shared_root(docs.sparkSession)
-    found = lines(docs)
-    levels = rarity(found)
-
-    # Each different line at its first place, with the prefix that any similar line must share a part of.
-    sets = found.select("mark", "doc_id", "line_no", ranked(F.col("line"), levels).alias("s"))
-    n = F.size("s")
-    prefix = F.slice("s", 1, n - F.ceil(n * percent / 100).cast("int") + 1)
-    place = F.struct("doc_id", "line_no", "mark", n.alias("n"), prefix.alias("prefix"))
-    first = sets.groupBy("mark").agg(F.min(place).alias("line"), F.count("*").alias("times")).select("line.*", "times").where("n > 0").checkpoint()
-
-    keys = first.select(F.posexplode("prefix").alias("at", "key"), F.struct("doc_id", "line_no", "n", "mark").alias("line"))
-    by_key = Window.partitionBy("key")
-    keys = keys.withColumn("lines", F.count("*").over(by_key)).where("lines > 1").withColumn("head", F.min(F.struct("line", "at")).over(by_key)).checkpoint()
-
-    shared = keys.select("line.doc_id", "line.line_no").distinct().checkpoint()
-    texts = docs.select("doc_id", "text").join(checked_broadcast(shared.select("doc_id").distinct()), "doc_id", "left_semi")
-    full = lines(texts).join(checked_broadcast(shared), ["doc_id", "line_no"], "left_semi").select("mark", shingles(F.col("line")).alias("s")).checkpoint()
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        """Marks of the later lines of those pairs ``(line, at, other, other_at)`` that are similar indeed."""
-        n, m = F.col("line.n"), F.col("other.n")
-        need = least_overlap(n, m, percent)
-        reach = F.least("at", "other_at") + F.least(n - F.col("at"), m - F.col("other_at"))
-        pairs = pairs.where((F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (reach >= need))
-        both = pairs.select(F.col("line.mark").alias("mark"), F.col("other.mark").alias("other"), need.alias("need")).distinct()
-        both = both.join(full, "mark").join(full.select(F.col("mark").alias("other"), F.col("s").alias("t")), "other")
-        return both.where(F.size(F.array_intersect("s", "t")) >= F.col("need")).select("mark").distinct()
-
-    later = keys.where("line.mark != head.line.mark")
-    near = similar(later.select("line", "at", F.col("head.line").alias("other"), F.col("head.at").alias("other_at"))).checkpoint()
-    rest = later.where("lines > 2").join(near.select(F.col("mark").alias("gone")), F.col("line.mark") == F.col("gone"), "left_anti")
-    others = later.where("lines > 2").select("key", F.col("line").alias("other"), F.col("at").alias("other_at"))
-    near = near.union(similar(rest.select("key", "line", "at").join(others, "key").where("other < line"))).distinct()
-
-    verdict = first.select("mark", "times", "doc_id", "line_no").join(near.withColumn("near", F.lit(True)), "mark", "left").where("times > 1 OR near")
-    verdict = verdict.select("mark", F.when(F.col("near").isNull(), F.struct("doc_id", "line_no")).alias("kept")).checkpoint()
-    places = found.groupBy("doc_id", "mark").agg(F.collect_list("line_no").alias("at")).join(checked_broadcast(verdict), "mark")
-    return places.select("doc_id", "kept", F.explode("at").alias("line_no")).where("kept IS NULL OR struct(doc_id, line_no) != kept").select("doc_id", "line_no")
+    spark = docs.sparkSession
+    shared_root(spark)
+    path = work_path(spark, "line_keys", unique=True)
+    first_keys(docs, percent).write.parquet(path)
+    stored = spark.read.parquet(path)
+    places, keys = stored.where("key IS NULL").select("doc_id", "line_no", "a", "b"), stored.where("key IS NOT NULL")
+
+    first = places.groupBy("a", "b").agg(F.min(F.struct("doc_id", "line_no")).alias("place"), F.count("*").alias("times")).select("a", "b", "place.*", "times").checkpoint()
+    met = keys.groupBy("key").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low < high").select("key").checkpoint()
+    meeting = keys.join(checked_broadcast(met), "key", "left_semi").select("a", "b", "least", "key").distinct()
+    meeting = meeting.groupBy("a", "b", "least").count().where("count >= least")
+    meeting = first.join(meeting, ["a", "b"], "left_semi").drop("times").checkpoint()
+
+    texts = docs.select("doc_id", "text").join(checked_broadcast(meeting.select("doc_id").distinct()), "doc_id", "left_semi")
+    full = lines(texts).join(checked_broadcast(meeting), ["doc_id", "line_no"]).select("a", "b", "doc_id", "line_no", words(F.col("line")).alias("words"))
+    shingles = F.transform(F.sequence(F.lit(1), F.size("words") - (SHINGLE - 1)), lambda i: F.xxhash64(F.slice("words", i, SHINGLE)))
+    # Another text under the same id may have another line here, which becomes null.
+    own = (F.xxhash64("words") == F.col("a")) & (F.hash("words") == F.col("b"))
+    full = full.select("a", "b", "doc_id", "line_no", F.when(own, F.array_distinct(shingles)).alias("s"))
+    sets = full.groupBy("a", "b", "doc_id", "line_no").agg(F.max("s").alias("s")).checkpoint()
+
+    near = resembling(sets, percent).withColumn("near", F.lit(True))
+    verdict = first.join(near, ["a", "b"], "left").where("times > 1 OR near")
+    verdict = verdict.select("a", "b", F.when(F.col("near").isNull(), F.struct("doc_id", "line_no")).alias("kept")).checkpoint()
+    return places.join(checked_broadcast(verdict), ["a", "b"]).where("kept IS NULL OR struct(doc_id, line_no) != kept").select("doc_id", "line_no")
 
 
 def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
