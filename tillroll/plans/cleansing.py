@@ -209,3 +209,11 @@ def read_ad_cost_workbooks(spark: SparkSession, root: str) -> DataFrame:
     from tillroll.sources.workbooks import AD_COST_COLUMNS, decode_workbooks
 
     return decode_workbooks(Inputs(spark, root).raw("order_workbooks"), "AdCosts", AD_COST_COLUMNS)
+
+
+def cleanse_order_workbooks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the cleansed ``order_data`` table of all landed workbooks; ``path`` and ``sheet_row`` tell each row's origin."""
+    from tillroll.operators.cleanse import cleanse_orders as orders_from_rows
+
+    orders = orders_from_rows(read_order_workbooks(spark, root), extra=("path", "sheet_row"))
+    return write_and_reload(spark, orders, _out(spark, root, out, "workbook_order_data"))
