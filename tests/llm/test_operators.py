@@ -94,6 +94,26 @@ def test_repeated_passages_equal_a_search_for_every_string(docs, rows, empty, ke
     assert repeated_passages.repeated_strings(empty, size).count() == 0
 
 
+def test_no_suffix_array_takes_all_surroundings_of_a_common_passage(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "CROWDED", 20)
+    largest, compare = [], repeated_passages.matches_in_buckets
+
+    def watched(found, *args):
+        largest.append(found.groupBy("anchor").count().agg(F.max("count")).first()[0] or 0)
+        return compare(found, *args)
+
+    monkeypatch.setattr(repeated_passages, "matches_in_buckets", watched)
+    passage = prose(60)[:180]
+    # The passage is shorter than a string, so only the two documents that agree on more than it repeat anything.
+    texts = [prose(40) + passage + prose(40) for _ in range(100)]
+    texts += [prose(40) + "same before " + passage + " same after" + prose(40) for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = repeated_passages.repeated_strings(docs, 200, keep_first=False).collect()
+    assert {texts[r.doc_id][r.start : r.end] in texts[201 - r.doc_id] for r in found} == {True}
+    assert {r.doc_id for r in found} == {100, 101}
+    assert max(largest) <= 20
+
+
 def test_repeated_lines_equal_a_comparison_of_all_pairs(spark, empty):
     base = [prose(rng.randint(5, 40)) for _ in range(20)]
     pool = [*base, *(changed(b, 1) for b in base), *(b + " more" for b in base), "", "short line", base[0].upper()]

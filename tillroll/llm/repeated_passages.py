@@ -10,6 +10,10 @@ strings mostly share an anchor and travel as one run.
 3. Different runs under one anchor are compared byte for byte: suffix order,
    then the nearest neighbours with a smaller position, give each string its
    longest earlier match.
+4. A passage that very many documents hold, each with other text around it,
+   has too many different runs under one anchor for that. They are split by
+   longer anchors, and where even those are crowded, string by string: equal
+   strings are then found by their hashes in a grouping.
 """
 
 from __future__ import annotations
@@ -29,7 +33,7 @@ from tillroll.sources.tables import table_path
 
 # Strings compared in one suffix array.
 BUCKET_STRINGS = 200_000
-# An anchor with more different runs than this is split by longer anchors.
+# An anchor with more different runs than this is split by longer anchors, and one of those into single strings.
 CROWDED = 1000
 
 
@@ -50,35 +54,15 @@ def anchors(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(find, "doc_id long, start int, strings int, anchor long, content long")
 
 
-def repeated_strings(docs: DataFrame, length: int = 200, keep_first: bool = True) -> DataFrame:
-    """Byte ranges of the texts that are covered by repeated strings of ``length`` bytes.
-
-    Takes ``doc_id`` (a distinct integer) and ``text``; a null or short text
-    has no range. Strings never cross documents, may overlap and may repeat
-    within one document. With ``keep_first`` a string counts if it also
-    starts earlier (in the order of doc_id, then position), otherwise if it
-    starts anywhere else. Returns ``(doc_id, start, end)``; ranges of a document
-    can overlap. Rows that repeat a ``doc_id`` count as further copies and
-    share their ranges.
-    """
-    shared_root(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    runs = anchors(texts, length)
-    shared = runs.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed")).where("n > 1").drop("n")
-    runs = runs.join(shared, "anchor").checkpoint()
+def crowded(runs: DataFrame) -> DataFrame:
+    """Each ``anchor`` with more rows than one suffix array should take."""
+    return runs.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor")
 
-    place = F.struct("doc_id", "start", "strings")
-    kinds = runs.groupBy("anchor", "content", "mixed").agg(F.count("*").alias("n"), F.min(place).alias("first")).checkpoint()
-    whole = runs.join(kinds.where("n > 1").select("anchor", "content", "first"), ["anchor", "content"])
-    if keep_first:
-        whole = whole.where(place != F.col("first"))
-    whole = whole.select("doc_id", "start", (F.col("start") + F.col("strings") + (length - 1)).alias("end"))
 
-    mixed = kinds.where("mixed").select("anchor", "first.*", (F.col("n") > 1).alias("copied"))
-    crowds = mixed.groupBy("anchor").agg((F.count("*") > CROWDED).alias("crowded"))
-    strings = mixed.agg(F.sum("strings")).first()[0] or 0
-    buckets = strings // BUCKET_STRINGS + 1
-    wanted = mixed.join(crowds, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings", "anchor", "copied", "crowded")).alias("runs"))
+def pieces(texts: DataFrame, runs: DataFrame, length: int, gram: int | None = None) -> DataFrame:
+    """``(anchor, doc_id, start, piece, copied)``: the bytes of the runs, split anew by anchors of ``gram`` bytes if given."""
+    wanted = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings", "anchor", "copied")).alias("runs"))
+    schema = pa.schema({"anchor": pa.int64(), "doc_id": pa.int64(), "start": pa.int32(), "piece": pa.binary(), "copied": pa.bool_()})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,13 +72,19 @@ def repeated_strings(docs: DataFrame, length: int = 200, keep_first: bool = True
                 for r in found:
                     piece = text[r["start"] : r["start"] + r["strings"] + length - 1]
                     parts = [(0, r["strings"] - 1, r["anchor"])]
-                    if r["crowded"]:
-                        first, last, anchor = anchored_runs(Block(0, np.frombuffer(piece, np.uint8), np.array([0, len(piece)])), length, length * 4 // 5)
+                    if gram:
+                        first, last, anchor = anchored_runs(Block(0, np.frombuffer(piece, np.uint8), np.array([0, len(piece)])), length, gram)
                         parts = zip(first.tolist(), last.tolist(), anchor.view(np.int64).tolist(), strict=True)
-                    out += [(a % buckets, doc, r["start"] + i, piece[i : j + length], r["copied"]) for i, j, a in parts]
+                    out += [(a, doc, r["start"] + i, piece[i : j + length], r["copied"]) for i, j, a in parts]
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in out], schema)
 
-    schema = pa.schema({"bucket": pa.int64(), "doc_id": pa.int64(), "start": pa.int32(), "piece": pa.binary(), "copied": pa.bool_()})
+    # Where the ids are few enough for a broadcast, the other texts needn't move.
+    asked = texts.join(checked_broadcast(runs.select("doc_id").distinct()), "doc_id", "left_semi")
+    return asked.join(wanted.hint("shuffle_hash"), "doc_id").mapInArrow(cut, "anchor long, doc_id long, start int, piece binary, copied boolean")
+
+
+def matches_in_buckets(found: DataFrame, buckets: int, length: int, keep_first: bool) -> DataFrame:
+    """``(doc_id, start, end)`` of the repeated strings in ``pieces``, by one suffix array for each bucket of anchors."""
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
@@ -118,10 +108,67 @@ def repeated_strings(docs: DataFrame, length: int = 200, keep_first: bool = True
         first, last = np.union1d(first, inner), np.union1d(last, inner[hit[inner - 1]] - 1)
         return pa.table({"doc_id": doc[row[first]], "start": (start[row[first]] + offset[first]).astype(np.int32), "end": (start[row[last]] + offset[last] + length).astype(np.int32)})
 
-    # Where the ids are few enough for a broadcast, the other texts needn't move.
-    asked = texts.join(checked_broadcast(mixed.select("doc_id").distinct()), "doc_id", "left_semi")
-    pieces = asked.join(wanted.hint("shuffle_hash"), "doc_id").mapInArrow(cut, "bucket long, doc_id long, start int, piece binary, copied boolean")
-    return whole.union(pieces.groupBy("bucket").applyInArrow(compare, "doc_id long, start int, end int"))
+    return found.groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket")).applyInArrow(compare, "doc_id long, start int, end int")
+
+
+def matches_by_hash(found: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """The same as ``matches_in_buckets``, for anchors with any number of pieces: equal strings have equal anchors and hashes."""
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(3)):
+                n = np.diff(block.ends) - length + 1
+                row = np.repeat(np.arange(len(n)), n)
+                offset = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+                at = block.ends[row] + offset
+                own = pa.array(row + block.first)
+                start = batch.column(2).take(own).to_numpy() + offset
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(own), pa.array(range_hash(block.prefix(), at, at + length).view(np.int64)), batch.column(1).take(own), pa.array(start.astype(np.int32)), batch.column(4).take(own)],
+                    ["anchor", "string", "doc_id", "start", "copied"])
+
+    strings = found.mapInArrow(single, "anchor long, string long, doc_id long, start int, copied boolean")
+    place = F.struct("doc_id", "start")
+    repeated = strings.groupBy("anchor", "string").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n").checkpoint()
+    hits = strings.join(checked_broadcast(repeated), ["anchor", "string"]).where(place != F.col("first") if keep_first else ~F.col("copied"))
+    return hits.select("doc_id", "start", (F.col("start") + length).alias("end"))
+
+
+def repeated_strings(docs: DataFrame, length: int = 200, keep_first: bool = True) -> DataFrame:
+    """Byte ranges of the texts that are covered by repeated strings of ``length`` bytes.
+
+    Takes ``doc_id`` (a distinct integer) and ``text``; a null or short text
+    has no range. Strings never cross documents, may overlap and may repeat
+    within one document. With ``keep_first`` a string counts if it also
+    starts earlier (in the order of doc_id, then position), otherwise if it
+    starts anywhere else. Returns ``(doc_id, start, end)``; ranges of a document
+    can overlap. Rows that repeat a ``doc_id`` count as further copies and
+    share their ranges.
+    """
+    shared_root(docs.sparkSession)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
+    runs = anchors(texts, length)
+    shared = runs.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed")).where("n > 1").drop("n")
+    runs = runs.join(shared, "anchor").checkpoint()
+
+    place = F.struct("doc_id", "start", "strings")
+    kinds = runs.groupBy("anchor", "content", "mixed").agg(F.count("*").alias("n"), F.min(place).alias("first")).checkpoint()
+    whole = runs.join(kinds.where("n > 1").select("anchor", "content", "first"), ["anchor", "content"])
+    if keep_first:
+        whole = whole.where(place != F.col("first"))
+    whole = whole.select("doc_id", "start", (F.col("start") + F.col("strings") + (length - 1)).alias("end"))
+
+    mixed = kinds.where("mixed").select("anchor", "first.*", (F.col("n") > 1).alias("copied"))
+    buckets = (mixed.agg(F.sum("strings")).first()[0] or 0) // BUCKET_STRINGS + 1
+    crowds = crowded(mixed).checkpoint()
+    if crowds.isEmpty():
+        return whole.union(matches_in_buckets(pieces(texts, mixed, length), buckets, length, keep_first))
+    crowds = checked_broadcast(crowds)
+    split = pieces(texts, mixed.join(crowds, "anchor", "left_semi"), length, length * 4 // 5).checkpoint()
+    still = checked_broadcast(crowded(split).checkpoint())
+    few = pieces(texts, mixed.join(crowds, "anchor", "left_anti"), length).union(split.join(still, "anchor", "left_anti").select(split.columns))
+    many = split.join(still, "anchor", "left_semi").select(split.columns)
+    return whole.union(matches_in_buckets(few, buckets, length, keep_first)).union(matches_by_hash(many, length, keep_first))
 
 
 def cut_passages(docs: DataFrame, ranges: DataFrame) -> DataFrame:
