@@ -116,14 +116,14 @@ def test_no_suffix_array_takes_all_surroundings_of_a_common_passage(spark, monke
 
 def test_repeated_lines_equal_a_comparison_of_all_pairs(spark, empty):
     base = [prose(rng.randint(5, 40)) for _ in range(20)]
-    pool = [*base, *(changed(b, 1) for b in base), *(b + " more" for b in base), "", "short line", base[0].upper()]
+    pool = [*base, *(changed(b, 1) for b in base), *(b + " more" for b in base), "", " \t", "short line", "Short  line", "short", "All rights reserved.", base[0].upper()]
     rows = [(i, "\n".join(rng.choices(pool, k=rng.randint(1, 9)))) for i in range(40)] + [(90, None), (91, "")]
     kept, want = [], {}
     for i, text in rows:
         left = []
         for line in (text or "").split("\n"):
             w = line.lower().split()
-            s = {tuple(w[k : k + 5]) for k in range(len(w) - 4)}
+            s = {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
             if not s or not any(10 * len(s & t) >= 8 * len(s | t) for t in kept):
                 left.append(line)
             if s:

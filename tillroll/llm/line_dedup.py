@@ -15,7 +15,8 @@ Pairs must also be of about one size (the length filter) and have enough
 shingles that can be common (the positional filter). What passes is compared
 in full.
 
-Equal lines are one line with several places. Of the lines that share a rare
+Equal lines are one line with several places. A line too short for a shingle
+resembles only its equals, so that is all it is compared with. Of the lines that share a rare
 shingle, all are first compared with the earliest, which settles the bulk of a
 large family without pairing its members; only those it doesn't match are
 compared with the others.
@@ -37,13 +38,13 @@ BLANKS = "\t\r\x0b\x0c"
 
 
 def lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, line_no, line)`` for every line, lower-cased and with spaces for other blanks, that is long enough for ``SHINGLE`` words."""
+    """``(doc_id, line_no, line)`` for every line, lower-cased and with spaces for other blanks, that is not empty."""
     blank = F.contains("text", F.lit(BLANKS[0]))
     for c in BLANKS[1:]:
         blank |= F.contains("text", F.lit(c))
     text = F.when(blank, F.translate("text", BLANKS, " " * len(BLANKS))).otherwise(F.col("text"))
     every = docs.where("doc_id IS NOT NULL").select("doc_id", F.lower("text").alias("text")).select("doc_id", F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    return every.where(F.length("line") >= 2 * SHINGLE - 1)
+    return every.where("line != ''")
 
 
 def words(line: Column) -> Column:
@@ -61,8 +62,8 @@ def first_keys(docs: DataFrame, percent: int) -> DataFrame:
 
     Equal lines have equal ``a`` and ``b``. A line that resembles others shares
     ``least`` of its keys with them. A row without ``key`` stands for the line
-    itself. As many lowest words are taken as shingles are searched, and each
-    starts one shingle at least.
+    itself; a line of fewer than ``SHINGLE`` words has no other. As many lowest
+    words are taken as shingles are searched, and each starts one shingle at least.
     """
     starts = F.size("words") - (SHINGLE - 1)
     found = lines(docs).select("doc_id", "line_no", words(F.col("line")).alias("words"))
@@ -71,7 +72,7 @@ def first_keys(docs: DataFrame, percent: int) -> DataFrame:
     least = F.least(F.lit(MEET), F.ceil(F.size("lowest") * percent / 100)).cast("int")
     each = each.select("doc_id", "line_no", "words", F.xxhash64("words").alias("a"), F.hash("words").alias("b"), least.alias("least"), limit.alias("limit"))
     # A filter on the number of words would make Spark hash them twice; no sequence, no row.
-    each = each.select("*", F.explode(F.when(starts > 0, F.sequence(F.lit(-1), starts - 1))).alias("i")).where((F.col("i") < 0) | (F.get("words", "i") <= F.col("limit")))
+    each = each.select("*", F.explode(F.when(F.size("words") > 0, F.sequence(F.lit(-1), F.greatest(starts, F.lit(0)) - 1))).alias("i")).where((F.col("i") < 0) | (F.get("words", "i") <= F.col("limit")))
     shingle = F.xxhash64(*[F.get("words", F.col("i") + k) for k in range(SHINGLE)])
     return each.select("doc_id", "line_no", "a", "b", "least", F.when(F.col("i") >= 0, shingle).alias("key"))
 
@@ -116,8 +117,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     0. Earlier means a smaller id, or a smaller number in one document. Lines
     resemble each other if the Jaccard similarity of their sets of five-word
     shingles is at least ``percent`` / 100, whatever the case of their letters.
-    Lines of fewer than five words are too common to tell and never listed;
-    nor are those of rows without an id or text. Rows that repeat an id count
+    Lines of one to four words are listed if an earlier one has the same words.
+    Lines without words are never listed, nor are those of rows without an id or text. Rows that repeat an id count
     as one document, whose equal lines of one number are one line.
     """
     spark = docs.sparkSession
