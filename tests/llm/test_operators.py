@@ -161,6 +161,19 @@ def test_benchmark_passages_with_edits(spark, empty):
     assert decontamination.benchmark_passages(docs, benchmark.limit(0)).count() == decontamination.benchmark_passages(empty, benchmark).count() == 0
 
 
+def test_benchmark_items_held_in_part(spark):
+    items = [[prose(9) for _ in range(5)] for _ in range(4)]
+    benchmark = spark.createDataFrame([(k, "\n".join(lines)) for k, lines in enumerate(items)], "item_id long, text string")
+    # Without a line in the middle, without the last line, with one line only.
+    held = {1: items[0][:2] + items[0][3:], 2: items[1][:4], 3: items[2][:1], 4: items[3]}
+    docs = spark.createDataFrame([(i, "\n".join([prose(80), *lines, prose(50)])) for i, lines in held.items()], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id): r for r in decontamination.benchmark_passages(docs, benchmark).collect()}
+    assert set(found) == {(1, 0), (2, 1), (4, 3)}
+    assert found[4, 3].edits == 0 < found[1, 0].edits
+    text = docs.where("doc_id = 1").first().text
+    assert text[found[1, 0].start : found[1, 0].end] in "\n".join(held[1])
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"xa": "aeioutnsr", "xb": "aeoukzwyj", "xc": "бвгдеикл"}
     rows = [(lang, prose(40, letters[lang])) for lang in letters for _ in range(30)]

@@ -4,6 +4,10 @@ A passage of ``m`` characters with at most ``k`` edits shares at least
 ``m - q + 1 - k q`` strings of ``q`` characters with the benchmark item, and all
 of them lie on neighbouring diagonals (place in the document less place in
 the item). Only diagonal bands with that many are aligned.
+
+A document may hold an item in part: a quotation, or what is left of it after
+repeated lines were removed. So each item is also cut into short parts, which
+are searched for in the same way; enough of them make a find.
 """
 
 from __future__ import annotations
@@ -19,8 +23,10 @@ from tillroll.llm.hashing import SPACES, blocks
 from tillroll.sources.tables import table_path
 
 Q = 8
-# Benchmark characters that one pass over the documents looks for; their index takes about 30 bytes each.
+# Benchmark characters that one pass over the documents looks for; their index takes about 60 bytes each.
 PASS_CHARS = 4_000_000
+# Least bytes of a part of an item: some five words, which prose seldom repeats by chance.
+PART = 24
 
 
 def folded(data: np.ndarray) -> np.ndarray:
@@ -43,14 +49,23 @@ def squeezed(text: str) -> np.ndarray:
 
 
 class Benchmark:
-    """Items without white space and case, with an index of their q-grams."""
+    """Items without white space and case, then their parts, with an index of the q-grams of both."""
 
     def __init__(self, rows: list[tuple[int, str]], rate: float):
         items = [(i, t) for i, t in ((i, squeezed(t)) for i, t in rows) if len(t) >= Q]
         self.ids, self.texts = [i for i, _ in items], [t for _, t in items]
+        # The item that each text belongs to; an item belongs to itself.
+        self.owner = list(range(len(items)))
+        for k, (_, t) in enumerate(items):
+            if len(t) >= 2 * PART:
+                parts = np.array_split(t, len(t) // PART)
+                self.texts += parts
+                self.owner += [k] * len(parts)
         size = np.array([len(t) for t in self.texts], np.int64)
         # No more edits than leave one q-gram untouched.
         self.budget = np.minimum((size * rate).astype(np.int64), (size - Q) // Q)
+        # Parts must keep half of their q-grams, or common words alone would call for an alignment.
+        self.budget[len(items) :] = np.minimum(self.budget[len(items) :], (size[len(items) :] - Q) // (2 * Q))
         self.least = size - Q + 1 - self.budget * Q
         grams = [codes(t) for t in self.texts]
         code = np.concatenate([np.zeros(0, np.uint64), *grams])
@@ -106,13 +121,15 @@ def banded_edits(item: np.ndarray, text: np.ndarray, low: int, high: int) -> tup
     return int(cost[best]), min(len(text), max(0, low + len(item) + best))
 
 
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame, rate: float = 0.1) -> DataFrame:
-    """Find the benchmark items that documents hold, whole and with few edits.
+def benchmark_passages(docs: DataFrame, benchmark: DataFrame, rate: float = 0.1, share: float = 0.5) -> DataFrame:
+    """Find the benchmark items that documents hold with few edits, whole or in good part.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; case of Latin letters and ASCII white space don't count. An item may differ
     in ``rate`` of its characters (counted as UTF-8 bytes), a short one in
-    fewer. Items with under eight characters are too short to tell and, like
+    fewer. Of an item that isn't there as a whole, parts of 24 to 47 characters
+    with an edit or two at most must make up ``share`` of it; then ``start`` and ``end``
+    enclose them all, and what is missing counts as edits. Items with under eight characters are too short to tell and, like
     null texts, are never found. Returns ``(doc_id, item_id, start, end, edits)`` with
     the closest place of each item in each row, in bytes of its text.
     """
@@ -137,12 +154,25 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, rate: float = 0.1)
                             edits, end = banded_edits(index.texts[item], text, low, high)
                             if edits <= index.budget[item] and (item not in best or (edits, end) < best[item][:2]):
                                 best[item] = edits, end, low, high
-                        for item, (edits, end, low, high) in best.items():
-                            # The same alignment backwards from the end gives the start.
-                            size = len(index.texts[item])
-                            back = banded_edits(index.texts[item][::-1], text[:end][::-1], -int(index.budget[item]), int(index.budget[item]))[1]
-                            start = max(0, end - max(back, size - int(index.budget[item])))
-                            rows.append((batch.column(0)[block.first + k].as_py(), index.ids[item], int(place[start] - block.ends[k]), int(place[end - 1] - block.ends[k] + 1), edits))
+                        held = {}
+                        for item in best:
+                            owner = index.owner[item]
+                            if item == owner or owner not in best:
+                                held.setdefault(owner, []).append(item)
+                        for owner, found in held.items():
+                            size = len(index.texts[owner])
+                            missing = size - sum(len(index.texts[item]) for item in found)
+                            if size - missing < share * size:
+                                continue
+                            starts = []
+                            for item in found:
+                                # The same alignment backwards from the end gives the start.
+                                end, budget = best[item][1], int(index.budget[item])
+                                back = banded_edits(index.texts[item][::-1], text[:end][::-1], -budget, budget)[1]
+                                starts.append(max(0, end - max(back, len(index.texts[item]) - budget)))
+                            start, end = min(starts), max(best[item][1] for item in found)
+                            edits = missing + sum(best[item][0] for item in found)
+                            rows.append((batch.column(0)[block.first + k].as_py(), index.ids[owner], int(place[start] - block.ends[k]), int(place[end - 1] - block.ends[k] + 1), edits))
                 columns = list(zip(*rows, strict=True)) or [[]] * 5
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 4 + [pa.int32()], strict=True)], ["doc_id", "item_id", "start", "end", "edits"])
 
@@ -158,6 +188,6 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, rate: float = 0.1)
 
 
 def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
-    """Every document that holds a benchmark item, with the item and its place."""
+    """Every document that holds a benchmark item or a good part of one, with the item and its place."""
     docs, benchmark = (spark.read.parquet(table_path(root, t)) for t in ("documents", "benchmark"))
     return benchmark_passages(docs, benchmark)
