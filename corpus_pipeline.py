@@ -37,21 +37,29 @@ def fresh_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*COLUMNS)
+    """Keep the first document of each group of near duplicates, and one row of those that repeat id and text."""
+    # Documents without an id come last in the order; their texts tell them apart.
+    unnamed = F.shiftrightunsigned(F.xxhash64("text"), 1).bitwiseOR(F.lit(1 << 62))
+    rows = docs.withColumn("row", F.coalesce(F.col("doc_id").cast("long"), unnamed))
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("row"))
+    first = groups.agg(F.max(F.expr("doc_id = component_id")).alias("first"), (F.count("*") > 1).alias("repeated")).where("first").drop("first").checkpoint()
+    kept = rows.join(first, "row")
+    return kept.where("NOT repeated").union(kept.where("repeated").dropDuplicates(["row", "text"])).select(*COLUMNS)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, or what the removal of repeated lines left of one."""
-    leaks = benchmark_passages(docs, spark.read.parquet(table_path(root, "benchmark")))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*COLUMNS)
+    rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    leaks = benchmark_passages(rows.select(F.col("row").alias("doc_id"), "text"), spark.read.parquet(table_path(root, "benchmark")))
+    return rows.join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select(*COLUMNS)
 
 
 def training_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents until the sources have their weights; ``copy`` numbers the repeats."""
-    copies = copies_to_take(docs, [3, 1, 2], share=1.0).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*COLUMNS, "copy")
+    # An id can be missing or stand for several texts; with the text it is unique.
+    row = F.concat_ws(":", F.col("doc_id").cast("string"), F.md5("text"))
+    copies = copies_to_take(docs.withColumn("doc_id", row), [3, 1, 2], share=1.0).where("copies > 0").select(F.col("doc_id").alias("row"), "copies")
+    return docs.withColumn("row", row).join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*COLUMNS, "copy")
 
 
 STAGES = [

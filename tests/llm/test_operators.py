@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillroll.llm import decontamination, graph, language_id, line_dedup, mixing, near_duplicates, product_search, repeated_passages, surrogates, url_rules
 
 rng = random.Random(3)
@@ -174,6 +175,16 @@ def test_benchmark_items_held_in_part(spark):
     assert text[found[1, 0].start : found[1, 0].end] in "\n".join(held[1])
 
 
+def test_pipeline_keeps_one_of_repeated_rows_and_those_without_id(spark):
+    a, b, c, d = (prose(40) for _ in range(4))
+    rows = [(1, a), (1, a), (1, a), (2, b), (None, c), (None, c), (None, d), (None, b)]
+    docs = spark.createDataFrame([(i, t, "xa", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long").checkpoint()
+    want = Counter([(1, a), (2, b), (None, c), (None, d)])
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").checkpoint()
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == want
+    assert Counter((r.doc_id, r.text) for r in corpus_pipeline.training_mix(spark, kept, "").collect()) == want
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"xa": "aeioutnsr", "xb": "aeoukzwyj", "xc": "бвгдеикл"}
     rows = [(lang, prose(40, letters[lang])) for lang in letters for _ in range(30)]
