@@ -72,6 +72,16 @@ def test_containers_burst_and_spill_without_losing_counts(monkeypatch):
     assert got == want
 
 
+def test_pairs_survive_packing_and_merging(spark, rows, monkeypatch):
+    keys = phrases.np.unique(phrases.np.random.default_rng(1).integers(0, 1 << 32, 1000, dtype=phrases.np.uint32))
+    assert (phrases.unpacked(phrases.packed(keys)) == keys).all()
+    # Many parts, and several runs from each task.
+    monkeypatch.setattr(phrases, "RUN", 64)
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    assert {tuple(r) for r in phrases.collocations(docs, 3).collect()} == expected(rows, 3, 5)
+    assert {tuple(r) for r in phrases.collocations(docs, 300).collect()} == expected(rows, 300, 5)
+
+
 def test_scores_stay_exact_beyond_64_bits(spark):
     a, n, l, r = 10**12, 10**15 - 1, 10**12 + 7, 3 * 10**12
     row = spark.createDataFrame([(a, n, l, r)], "a long, n long, l long, r long")

@@ -1,11 +1,16 @@
 """Word collocations: phrases whose words meet far more often than chance has it.
 
-Phrases are counted in hash tries (:class:`PhraseTrie`), one in each task. In
-three passes over the texts, single words are counted first, then pairs of
-frequent words, then longer phrases whose pairs are all frequent, since a
-phrase is never more frequent than its parts. What is frequent is kept in a bit
-map of fixed size: a bit set by another phrase costs some needless counting,
-but no phrase is lost. Spark adds up what the tasks found and makes the scores.
+Phrases are counted in hash tries (:class:`PhraseTrie`), one in each task, and
+Spark adds up what the tasks found. A phrase is never more frequent than its
+parts, so there are three passes over the texts:
+
+1. single words are counted;
+2. pairs of frequent words are counted by short keys, in sorted runs that
+   take three bytes a pair;
+3. phrases whose pairs may all be frequent are counted by their text.
+
+What is frequent is kept in a bit map of fixed size. Keys or bits that phrases
+share cost some needless counting in the last pass, but no phrase is lost.
 """
 
 from __future__ import annotations
@@ -35,6 +40,8 @@ BURST = 100_000
 SPILL = 1_000_000
 FANOUT = 16
 MAP_BITS = 26
+# Pairs that a task sorts at once, in a run or when it merges runs.
+RUN = 1 << 22
 SALTS = 64
 # Exact beyond 64 bits.
 SCORE = "(1000 * CAST(a AS DECIMAL(18, 0)) * CAST(n AS DECIMAL(16, 0))) div (CAST(l AS DECIMAL(19, 0)) * CAST(r AS DECIMAL(19, 0)))"
@@ -63,11 +70,11 @@ class Text:
         return np.flatnonzero(fits)
 
     def keys(self, size: int, salt: np.ndarray) -> np.ndarray:
-        """Places in the bit map of all runs of ``size`` words; ``salt`` tells the languages of the rows apart."""
+        """Hashes of all runs of ``size`` words, which start with their place in the bit map; ``salt`` tells the languages of the rows apart."""
         key = salt[self.row[: max(0, len(self.ids) - size + 1)]]
         for k in range(size):
             key = key * BASE + self.ids[k : k + len(key)]
-        return mix(key) >> np.uint64(64 - MAP_BITS)
+        return mix(key)
 
     def texts(self, first: np.ndarray, size: int) -> np.ndarray:
         """The phrases of ``size`` words from the words ``first`` on, with single spaces."""
@@ -158,31 +165,34 @@ def salts(langs: list[str]) -> np.ndarray:
     return np.array([zlib.crc32(lang.encode()) for lang in langs], np.uint64)
 
 
-def count_phrases(texts: DataFrame, sizes: range, known: DataFrame | None = None, known_size: int = 0) -> DataFrame:
+def coded_languages(batch: pa.RecordBatch, block: Block) -> tuple[list[str], np.ndarray]:
+    coded = batch.column(0).slice(block.first, len(block)).dictionary_encode()
+    return coded.dictionary.to_pylist(), coded.indices.to_numpy()
+
+
+def count_phrases(texts: DataFrame, sizes: range, known: np.ndarray | None = None, known_size: int = 0) -> DataFrame:
     """``(lang, phrase, count)`` of the phrases of ``(lang, text)`` whose size is in ``sizes``.
 
-    With ``known``, the frequent phrases of ``known_size`` words, only those are
-    counted whose parts of that size may all be among them. Phrases of single
+    With ``known``, a bit map of phrases of ``known_size`` words, only those are
+    counted whose parts of that size are all in it. Phrases of single
     words come with the empty phrase, which stands for all words.
     """
-    frequent = texts.sparkSession.sparkContext.broadcast(bit_map(known, known_size)) if known is not None else None
+    frequent = texts.sparkSession.sparkContext.broadcast(known) if known is not None else None
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, total = PhraseTrie(), Counter()
         for batch in batches:
             for block in blocks(batch.column(1)):
                 text = Text(block)
-                coded = batch.column(0).slice(block.first, len(block)).dictionary_encode()
-                langs, code = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+                langs, code = coded_languages(batch, block)
                 if frequent is not None:
-                    key = text.keys(known_size, salts(langs)[code])
-                    fits = frequent.value[key >> np.uint64(3)] >> (key & np.uint64(7)).astype(np.uint8) & 1
+                    fits = is_set(frequent.value, text.keys(known_size, salts(langs)[code]))
                 for size in sizes:
                     first = text.phrases(size)
                     if frequent is not None:
                         may = np.ones(len(first), bool)
                         for k in range(size - known_size + 1):
-                            may &= fits[first + k] == 1
+                            may &= fits[first + k]
                         first = first[may]
                     phrases, of = text.texts(first, size), code[text.row[first]]
                     for c in np.unique(of).tolist():
@@ -197,32 +207,98 @@ def count_phrases(texts: DataFrame, sizes: range, known: DataFrame | None = None
     return found.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
 
 
-def bit_map(phrases: DataFrame, size: int) -> np.ndarray:
-    """A map of 2**MAP_BITS bits with those of ``(lang, phrase)`` set; every phrase has ``size`` words."""
+def is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys >> np.uint64(64 - MAP_BITS)
+    return bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch.column(1)):
-                text = Text(block)
-                salt = salts(batch.column(0).slice(block.first, len(block)).to_pylist())
-                key = text.keys(size, salt)[text.rows[:-1]].astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(key >> 3), pa.array(1 << (key & 7))], ["byte", "bit"])
 
-    places = phrases.select("lang", "phrase").mapInArrow(place, "byte long, bit long")
-    found = places.groupBy("byte").agg(F.bit_or("bit").alias("bits")).toArrow()
+def bit_map(keys: DataFrame) -> np.ndarray:
+    """A map of 2**MAP_BITS bits with those of ``key`` set, which are hashes as signed integers."""
+    place = F.shiftrightunsigned("key", 64 - MAP_BITS)
+    bit = F.expr(f"shiftleft(1, CAST(shiftrightunsigned(key, {64 - MAP_BITS}) & 7 AS INT))")
+    found = keys.groupBy(F.shiftright(place, 3).alias("byte")).agg(F.bit_or(bit).alias("bits")).toArrow()
     out = np.zeros(1 << (MAP_BITS - 3), np.uint8)
     out[found["byte"].to_numpy()] = found["bits"].to_numpy()
     return out
 
 
+def word_keys(words: DataFrame) -> DataFrame:
+    """``key`` of each single word of ``(lang, phrase)``."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(1)):
+                langs, code = coded_languages(batch, block)
+                yield pa.RecordBatch.from_arrays([pa.array(Text(block).keys(1, salts(langs)[code]).view(np.int64))], ["key"])
+
+    return words.select("lang", "phrase").mapInArrow(hashed, "key long")
+
+
+def packed(keys: np.ndarray) -> bytes:
+    """Ascending 32-bit keys as steps, first all lowest bytes, then the others, which are mostly 0 and compress well."""
+    steps = np.diff(keys, prepend=np.uint32(0)).astype("<u4")
+    return steps.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel(), dtype=np.uint32)
+
+
+def frequent_pairs(texts: DataFrame, words: np.ndarray, total: int, least: int) -> DataFrame:
+    """``key`` of every pair of words that may occur ``least`` times, of ``total`` words; ``words`` is the map of frequent ones.
+
+    A pair is known by 32 bits of its hash and its part of the hash range. There
+    are so many parts that each has about ``RUN`` pairs, a thousandth of
+    the keys it could hold.
+    """
+    bits = np.uint64((total // RUN).bit_length())
+    frequent = texts.sparkSession.sparkContext.broadcast(words)
+
+    def sorted_run(held: list[np.ndarray]) -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate(held), return_counts=True)
+        part = (keys >> np.uint64(32)).astype(np.int64)
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        low, counts = keys.astype(np.uint32), np.minimum(counts, min(least, 255)).astype(np.uint8)
+        ends = np.append(starts[1:], len(keys))
+        rows = [(packed(low[a:b]), counts[a:b].tobytes()) for a, b in zip(starts.tolist(), ends.tolist())]
+        return pa.RecordBatch.from_arrays([pa.array(part[starts]), pa.array([k for k, _ in rows], pa.binary()), pa.array([c for _, c in rows], pa.binary())], ["part", "keys", "counts"])
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.uint64)]
+        for batch in batches:
+            for block in blocks(batch.column(1)):
+                text = Text(block)
+                langs, code = coded_languages(batch, block)
+                salt = salts(langs)[code]
+                known, first = is_set(frequent.value, text.keys(1, salt)), text.phrases(2)
+                held.append(text.keys(2, salt)[first[known[first] & known[first + 1]]] >> (np.uint64(32) - bits))
+                if sum(map(len, held)) > RUN:
+                    yield sorted_run(held)
+                    held = held[:1]
+        yield sorted_run(held)
+
+    def merge(part: pa.Table) -> pa.Table:
+        keys = np.concatenate([unpacked(k.as_py()) for k in part["keys"]])
+        counts = np.concatenate([np.frombuffer(c.as_py(), np.uint8) for c in part["counts"]])
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        starts = np.flatnonzero(np.diff(keys.astype(np.int64), prepend=-1))
+        # Counts of a run end at 255, which is enough for its pair to go on.
+        found = keys[starts][np.add.reduceat(counts[order].astype(np.int64), starts) >= min(least, 255)].astype(np.uint64)
+        whole = np.uint64(part["part"][0].as_py()) << np.uint64(32) | found
+        return pa.table({"key": (whole << (np.uint64(32) - bits)).view(np.int64)})
+
+    return texts.mapInArrow(runs, "part long, keys binary, counts binary").groupBy("part").applyInArrow(merge, "key long")
+
+
 def frequent_phrases(docs: DataFrame, least: int, longest: int) -> DataFrame:
     """``(lang, phrase, size, count)`` of all phrases that occur ``least`` times; the empty phrase counts all words."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text IS NOT NULL")
-    enough = F.col("count") >= least
-    single = count_phrases(texts, range(1, 2)).where(enough | (F.col("phrase") == "")).checkpoint()
-    pairs = count_phrases(texts, range(2, 3), single.where("phrase != ''"), 1).where(enough & (F.col("phrase") != "")).checkpoint()
-    long = count_phrases(texts, range(3, longest + 1), pairs, 2).where(enough & (F.col("phrase") != ""))
-    return single.union(pairs).union(long).withColumn("size", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))).checkpoint()
+    single = count_phrases(texts, range(1, 2)).where((F.col("count") >= least) | (F.col("phrase") == "")).checkpoint()
+    total = single.where("phrase = ''").agg(F.sum("count")).first()[0] or 0
+    pairs = frequent_pairs(texts, bit_map(word_keys(single.where("phrase != ''"))), total, least)
+    longer = count_phrases(texts, range(2, longest + 1), bit_map(pairs), 2).where((F.col("count") >= least) & (F.col("phrase") != ""))
+    return single.union(longer).withColumn("size", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))).checkpoint()
 
 
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5) -> DataFrame:
