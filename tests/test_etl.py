@@ -10,6 +10,7 @@ import pytest
 from tillroll.plans import etl
 
 import fixture
+from test_workbooks import HEADER, inline, workbook
 
 
 @pytest.fixture(scope="module")
@@ -38,11 +39,13 @@ def test_rerun_and_resume_give_the_same_results(spark, root, policy):
     out = tempfile.mkdtemp(prefix="tillroll-etl-")
     first = kpi_rows(etl.run_kpi_etl(spark, root, policy=policy, out_dir=out))
     again = kpi_rows(etl.run_kpi_etl(spark, root, policy=policy, out_dir=out))
-    resumed = kpi_rows(etl.run_kpi_etl(spark, root, policy=policy, out_dir=out, resume=True))
+    resumed = kpi_rows(etl.run_kpi_etl(spark, root, policy=policy, out_dir=out))
     assert first == again == resumed
     kinds = {k for k, _, _ in first}
     assert kinds == {"total_revenue", "category_revenue", "revenue_share", "crr"}
     published = etl.published_attempt(spark, out)
+    # Runs take turns in two folders, however many there are.
+    assert sorted(os.listdir(out)) == ["a", "b", "published"]
     csvs = glob.glob(os.path.join(published, "revenue_share", "*.csv"))
     assert len(csvs) == 1
     lines = open(csvs[0]).read().splitlines()
@@ -75,5 +78,42 @@ def test_a_run_stopped_while_staging_resumes_with_its_own_input(spark, root, mon
         etl.run_kpi_etl(spark, changed, out_dir=out)
     monkeypatch.setattr(etl, "write_table", write)
     assert etl.published_attempt(spark, out) == published
-    resumed = kpi_rows(etl.run_kpi_etl(spark, changed, out_dir=out, resume=True))
+    resumed = kpi_rows(etl.run_kpi_etl(spark, changed, out_dir=out))
     assert resumed == kpi_rows(etl.run_kpi_etl(spark, changed, out_dir=tempfile.mkdtemp(prefix="tillroll-etl-"))) != first
+
+
+def test_a_run_stopped_after_staging_goes_on_from_the_staged_tables(spark, root, monkeypatch):
+    out = tempfile.mkdtemp(prefix="tillroll-etl-")
+
+    def stops(*args):
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(etl, "_kpis", stops)
+    with pytest.raises(RuntimeError):
+        etl.run_kpi_etl(spark, root, out_dir=out)
+    assert etl.published_attempt(spark, out) is None
+    monkeypatch.undo()
+    monkeypatch.setattr(etl, "tables_from_raw", stops)
+    got = kpi_rows(etl.run_kpi_etl(spark, root, out_dir=out))
+    monkeypatch.undo()
+    assert got == kpi_rows(etl.run_kpi_etl(spark, root, out_dir=tempfile.mkdtemp(prefix="tillroll-etl-")))
+
+
+@pytest.mark.parametrize("policy", ["as_written", "corrected"])
+def test_kpis_from_workbooks_equal_those_from_tables(spark, root, policy):
+    def sheet(columns, rows):
+        lines = [f'<row r="{r}">' + "".join(inline(f"{c}{r}", v) for c, v in zip(columns, row) if v is not None) + "</row>" for r, row in enumerate(rows, 2)]
+        return f"{HEADER}{''.join(lines)}"
+
+    orders = [(d, y, m, dd, f"{shop}.0", who, cat, rev, disc, label) for d, y, m, dd, shop, who, cat, rev, disc, label, *_ in fixture.order_rows()]
+    costs = [(d, shop, cost) for d, shop, cost, *_ in fixture.AD_SPEND]
+    books = [("orders", workbook([("order_data", sheet("ABCDEFGHIJ", orders))])), ("costs", workbook([("AdCosts", sheet("ABC", costs))])), ("broken", b"PK no workbook")]
+    landed = tempfile.mkdtemp(prefix="tillroll-etl-")
+    for name in ("shop_list", "fx_rates"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{landed}/{name}.parquet")
+    spark.createDataFrame([(p, bytearray(c)) for p, c in books], "path string, content binary").write.parquet(f"{landed}/order_workbooks.parquet")
+    out = tempfile.mkdtemp(prefix="tillroll-etl-")
+    got = kpi_rows(etl.kpi_etl_from_workbooks(spark, landed, policy=policy, out_dir=out))
+    assert got == kpi_rows(etl.run_kpi_etl(spark, root, policy=policy, out_dir=tempfile.mkdtemp(prefix="tillroll-etl-")))
+    failed = spark.read.parquet(os.path.join(etl.published_attempt(spark, out), "order_quarantine")).collect()
+    assert [r.path for r in failed] == ["broken"] and failed[0].reason.startswith("BadZipFile")

@@ -1,6 +1,7 @@
 """The three KPIs under both policies on the hand-worked fixture, ANSI on and off."""
 
 import math
+import tempfile
 
 import pytest
 
@@ -71,3 +72,36 @@ def test_corrected_kpi1_and_kpi2_totals_agree(spark, root):
     k1 = sum(r.Total_Revenue_Euro for r in kpis.total_revenue_by_market_corrected(spark, root).collect())
     k2 = sum(r.category_revenue for r in kpis.revenue_share_by_category_corrected(spark, root).collect())
     assert math.isclose(k1, k2)
+
+
+def test_discounts_convert_from_the_currency_their_label_names(spark, ansi):
+    # Invented orders of an HUF shop; LKR has no rate on the second day.
+    s = fixture.SHOP + 2
+    lines = [
+        ("2030-01-01", "100", "-1000", "HUF"),  # 2.5
+        ("2030-01-01", "100", "-10", " gbp."),  # 12
+        ("2030-01-01", "100", "-1000", "LKR"),  # 5
+        ("2030-01-03", "100", "-1000", "LKR"),  # no rate: dropped
+        ("2030-01-03", "100", "-7", "XYZ"),  # no currency: 7 euro
+        (None, "50", "0", "GBP"),  # no day, no rate: dropped
+        ("2030-01-02", "10", "-10000", "in LOCAL-"),  # 20, more than the price
+        ("2030-01-02", None, "-10000", "Local"),  # 20
+    ]
+    rows = [(d, None, None, None, s, "C1", "Lamps", rev, disc, label, "w.xlsx", i, fixture.T0) for i, (d, rev, disc, label) in enumerate(lines, 2)]
+    root = tempfile.mkdtemp(prefix="tillroll-labels-")
+    spark.createDataFrame(rows, fixture.ORDER_SCHEMA).write.parquet(f"{root}/order_rows.parquet")
+    source = fixture.write_tables(spark)
+    for name in ("shop_list", "fx_rates", "ad_spend"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    discounts = 2.5 + 12 + 5 + 7 + 20 + 20
+    net = 410 - discounts
+    (kpi1,) = kpis.total_revenue_by_market_corrected(spark, root).collect()
+    assert kpi1.Local_Currency == "HU" and close(kpi1.Total_Revenue_Euro, net)
+    (kpi2,) = kpis.revenue_share_by_category_corrected(spark, root).collect()
+    assert close(kpi2.category_revenue, net)
+    (kpi3,) = kpis.cost_revenue_ratio_corrected(spark, root).collect()
+    assert close(kpi3.crr, (100 + 10 + 70 + discounts) / net)
+    (causes,) = kpis.kpi_difference_causes(spark, root).collect()
+    assert close(causes.corrected_eur, net)
+    (high,) = kpis.discounts_above_revenue(spark, root).collect()
+    assert (high.source_row, high.market, high.shop_currency, high.discount_currency, high.discount_eur) == (8, "HU", "HUF", "in LOCAL-", 20.0)

@@ -56,6 +56,12 @@ def parse_number(c: Column | str) -> Column:
     return F.when(is_number_text(c), F.trim(c).try_cast(_WIDE))
 
 
+def parse_whole(c: Column | str, to_type: str) -> Column:
+    """A whole number however it is written ('7', '7.0', '7E0'); fractions and what doesn't fit give NULL."""
+    value = parse_number(c)
+    return F.when(value == F.floor(value), value.try_cast(to_type))
+
+
 def round_half_up(value: Column, scale: int, to_type: str) -> Column:
     """Round half away from zero (Spark's decimal ``round``) and narrow the type."""
     return F.round(value, scale).try_cast(to_type)

@@ -16,6 +16,7 @@ from tillroll.functions.parsing import (
     parse_date,
     parse_money,
     parse_number,
+    parse_whole,
     round_half_up,
     split_shop_name,
     trim_space,
@@ -64,15 +65,28 @@ def cleanse_orders(
     return raw.select(*cols)
 
 
-def cleanse_ad_costs(raw: DataFrame) -> DataFrame:
-    """Raw ad spend -> ``ad_costs``; repeats and restatements are kept."""
+def cleanse_ad_costs(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Raw ad spend -> ``ad_costs``; repeats and restatements are kept. ``extra`` columns pass through."""
     return raw.select(
         parse_date("cost_date").alias("date"),
         F.col("shop_id").try_cast("bigint").alias("shop_id"),
         parse_money("advertising_costs").alias("advertising_costs_local_currency"),
+        *extra,
     )
 
 
+def orders_from_sheets(rows: DataFrame, keep_label: bool = False) -> DataFrame:
+    """Text rows of order sheets -> ``order_data`` with the ``path`` and ``sheet_row`` of each."""
+    types = {"year": "int", "month": "int", "day": "int", "shop_id": "bigint"}
+    return cleanse_orders(rows.withColumns({c: parse_whole(c, t) for c, t in types.items()}), keep_label=keep_label, extra=("path", "sheet_row"))
+
+
+def ad_costs_from_sheets(rows: DataFrame) -> DataFrame:
+    """Text rows of ad cost sheets -> ``ad_costs`` with the ``path`` and ``sheet_row`` of each."""
+    named = rows.withColumnRenamed("date", "cost_date").withColumn("shop_id", parse_whole("shop_id", "bigint"))
+    return cleanse_ad_costs(named, extra=("path", "sheet_row"))
+
+
 def latest_shop_rows(raw: DataFrame) -> DataFrame:
     """The latest snapshot row of every shop (shop_id, shop_name, local_currency, exported_at).
 

@@ -1,6 +1,8 @@
-"""The order fact in euro under the corrected policy.
+"""The order facts in euro under the corrected policy: one for the KPIs, one for the reports.
 
-Every revenue report works from this fact. Amounts stay exact decimals
+The KPIs convert a discount from the currency its label names
+(:func:`orders_at_named_currency`), the revenue reports tell only local money from
+euro (:func:`enrich_orders`). Amounts stay exact decimals
 (gross decimal(18,6), discount and net decimal(33,14)); reports sum the
 decimals and convert to double only at the end, so a total does not depend on
 row order or partitioning.
@@ -11,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import is_local_label
+from tillroll.functions.parsing import is_local_label, strip_non_alnum
 from tillroll.operators.cleanse import NOT_DEFINED
 from tillroll.operators.columns import fill_missing
-from tillroll.operators.currency import attach_own_currency_rate
+from tillroll.operators.currency import REPORTING_CURRENCY, attach_own_currency_rate
 from tillroll.operators.joins import join_dimension
 
 
@@ -45,6 +47,31 @@ def enrich_orders(orders: DataFrame, shops: DataFrame, rates: DataFrame) -> Data
     )
 
 
+def with_named_currency(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add ``given_in``, the currency that the label of a discount names; ``orders`` have their shop's ``currency``."""
+    coded = orders.withColumn("label_code", F.upper(strip_non_alnum("discount_currency")))
+    bases = rates.select(F.col("base").alias("label_code"), F.col("base").alias("named")).distinct()
+    joined = join_dimension(coded, bases, "label_code", "left")
+    local = F.coalesce(F.col("label_code").contains("LOCAL"), F.lit(False))
+    given_in = F.when(local, F.col("currency")).otherwise(F.coalesce("named", F.lit(REPORTING_CURRENCY)))
+    return joined.withColumn("given_in", given_in).drop("label_code", "named")
+
+
+def orders_at_named_currency(orders: DataFrame, shops: DataFrame, rates: DataFrame) -> DataFrame:
+    """Orders of known shops with each discount converted from the currency its label names.
+
+    A label that contains 'local' means the shop's currency, one that equals a
+    base currency of ``rates`` (reduced to letters and digits, in any case) means
+    that one, and all others mean euro. An order is dropped if the rate of its
+    discount's currency is missing on its day. Columns as in :func:`enrich_orders`.
+    """
+    base = fill_missing(orders, ["product_category"], NOT_DEFINED, null_tokens=["NaN"])
+    with_shop = join_dimension(base, shops.select("shop_id", "market", "currency"), "shop_id", "inner")
+    with_rate = attach_own_currency_rate(with_named_currency(with_shop, rates), rates, "order_date", F.lit(True), "given_in")
+    discount = F.abs(F.coalesce(F.col("discount"), F.lit(0).cast("decimal(18,6)"))) * F.col("rate")
+    return with_rate.withColumns({"gross_eur": F.col("revenue_before_discount"), "discount_eur": discount, "net_eur": F.col("revenue_before_discount") - discount})
+
+
 ENRICHED_OUTPUT = (
     "source_file", "source_row", "order_date", "shop_id", "market", "currency", "customer_id",
     "product_category", "is_local", "rate", "gross_eur", "discount_eur", "net_eur",

@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import parse_date, parse_money
+from tillroll.operators.cleanse import ORDER_DATA_COLUMNS, ad_costs_from_sheets, orders_from_sheets
 from tillroll.plans.inputs import Inputs
-from tillroll.session import output_path
-from tillroll.sinks.stage import stage_path, write_and_reload
+from tillroll.session import output_path, work_path
+from tillroll.sinks.stage import stage_path, write_and_reload, write_table
+from tillroll.sources.workbooks import AD_COST_COLUMNS, ORDER_COLUMNS, decode_files, decode_workbooks, files_failed, files_read
+
 
 def _out(spark: SparkSession, root: str, out: str | None, name: str) -> str:
     return out or output_path(spark, root, "tables", name)
@@ -199,21 +202,31 @@ def stage_cleansed_tables(spark: SparkSession, root: str, stage_dir: str | None
 
 def read_order_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """Raw text rows of the ``order_data`` sheet of every landed workbook."""
-    from tillroll.sources.workbooks import ORDER_COLUMNS, decode_workbooks
-
     return decode_workbooks(Inputs(spark, root).raw("order_workbooks"), "order_data", ORDER_COLUMNS)
 
 
 def read_ad_cost_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """Raw text rows of the ``AdCosts`` sheet of every landed workbook."""
-    from tillroll.sources.workbooks import AD_COST_COLUMNS, decode_workbooks
-
     return decode_workbooks(Inputs(spark, root).raw("order_workbooks"), "AdCosts", AD_COST_COLUMNS)
 
 
-def cleanse_order_workbooks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the cleansed ``order_data`` table of all landed workbooks; ``path`` and ``sheet_row`` tell each row's origin."""
-    from tillroll.operators.cleanse import cleanse_orders as orders_from_rows
+def decoded_sheets(spark: SparkSession, root: str, sheet: str, columns: tuple[str, ...], quarantine: str) -> DataFrame:
+    """Text rows of a sheet of all landed workbooks, decoded once; unreadable files go to the ``quarantine`` table."""
+    decoded = decode_files(Inputs(spark, root).raw("order_workbooks"), sheet, columns)
+    decoded = write_and_reload(spark, decoded, work_path(spark, "decoded_sheets", unique=True))
+    write_table(files_failed(decoded), quarantine)
+    return files_read(decoded)
 
-    orders = orders_from_rows(read_order_workbooks(spark, root), extra=("path", "sheet_row"))
+
+def cleanse_order_workbooks(spark: SparkSession, root: str, out: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Write the cleansed ``order_data`` table of all landed workbooks; ``path`` and ``sheet_row`` tell each row's origin."""
+    rows = decoded_sheets(spark, root, "order_data", ORDER_COLUMNS, _out(spark, root, quarantine, "workbook_order_quarantine"))
+    orders = orders_from_sheets(rows).select("path", "sheet_row", *ORDER_DATA_COLUMNS)
     return write_and_reload(spark, orders, _out(spark, root, out, "workbook_order_data"))
+
+
+def cleanse_ad_cost_workbooks(spark: SparkSession, root: str, out: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Write the cleansed ``ad_costs`` table of all landed workbooks; ``path`` and ``sheet_row`` tell each row's origin."""
+    rows = decoded_sheets(spark, root, "AdCosts", AD_COST_COLUMNS, _out(spark, root, quarantine, "workbook_ad_cost_quarantine"))
+    costs = ad_costs_from_sheets(rows).select("path", "sheet_row", "date", "shop_id", "advertising_costs_local_currency")
+    return write_and_reload(spark, costs, _out(spark, root, out, "workbook_ad_costs"))

@@ -1,30 +1,32 @@
 """The KPI job end to end: extract, cleanse, stage, compute, write.
 
-``run_kpi_etl`` follows the historical flow - fetch rates, cleanse the four
+``run_kpi_etl`` starts from the raw tables, ``kpi_etl_from_workbooks`` from the
+landed order and ad cost workbooks. Both follow the historical flow - cleanse the
 inputs, compute the three KPIs, export them and lay them out as spreadsheet
 grids - as Spark jobs:
 
-1. every run has a folder of its own, so runs never mix their tables;
-2. rates are extracted from the stored service responses, and the cleansed
-   tables are staged (a restart with ``resume=True`` goes on in the last run's
-   folder and reuses its staged tables if they are complete);
+1. a run works in one of two folders, the one that isn't published, and replaces
+   what an earlier run left there;
+2. the cleansed tables are staged, with a note of the input files they came from: a
+   run after a stop takes them over if the input is still the same;
 3. the KPIs are computed from the staged tables;
-4. results (one CSV per KPI) and grids are written under a fresh attempt
-   folder, and only when everything is written does a small pointer table
-   name that attempt as the published one - a failed run publishes nothing.
+4. when results (one CSV per KPI) and grids are all written, one appended row names
+   the folder as the published one - a failed run publishes nothing.
+
+One run at a time may write to an output folder.
 """
 
 from __future__ import annotations
 
 import posixpath
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.cleanse import cleanse_orders
+from tillroll.operators.cleanse import ad_costs_from_sheets, orders_from_sheets
 from tillroll.operators.columns import blank_missing
-from tillroll.plans.cleansing import cleansed_tables
+from tillroll.plans.cleansing import cleansed_tables, decoded_sheets
 from tillroll.plans.inputs import Inputs
 from tillroll.plans.kpis import (
     cost_revenue_ratio_as_written,
@@ -34,11 +36,13 @@ from tillroll.plans.kpis import (
     total_revenue_as_written,
     total_revenue_from_enriched,
 )
-from tillroll.operators.enrich import enrich_orders
+from tillroll.operators.enrich import orders_at_named_currency
 from tillroll.plans.rates import extract_rates, quarantined_responses
 from tillroll.policy import AS_WRITTEN, Policy, resolve
 from tillroll.session import output_path
 from tillroll.sinks.stage import read_table_if_complete, write_and_reload, write_result_csv, write_table
+from tillroll.sources.tables import files_state
+from tillroll.sources.workbooks import AD_COST_COLUMNS, ORDER_COLUMNS
 
 # ---------------------------------------------------------------- report grids
 
@@ -83,34 +87,39 @@ def kpi_report_grid(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- staging
 
 STAGED_MARKER = "_staged"
+STAGED = ("order_data", "ad_costs", "shops", "rates")
+
+
+def tables_from_raw(spark: SparkSession, root: str, folder: str) -> dict[str, DataFrame]:
+    """The cleansed tables from the raw ones; rates of the stored responses are extracted into ``folder``."""
+    inputs = Inputs(spark, root)
+    responses = inputs.raw("rate_responses")
+    write_table(extract_rates(responses), posixpath.join(folder, "extracted_rates"))
+    write_table(quarantined_responses(responses), posixpath.join(folder, "rate_quarantine"))
+    return cleansed_tables(inputs) | {"order_data": inputs.order_lines()}
+
+
+def tables_from_workbooks(spark: SparkSession, root: str, folder: str) -> dict[str, DataFrame]:
+    """The cleansed tables with orders and ad costs from the landed workbooks; ``folder`` gets the unreadable ones."""
+    inputs = Inputs(spark, root)
+    orders = decoded_sheets(spark, root, "order_data", ORDER_COLUMNS, posixpath.join(folder, "order_quarantine"))
+    costs = decoded_sheets(spark, root, "AdCosts", AD_COST_COLUMNS, posixpath.join(folder, "ad_cost_quarantine"))
+    return {"order_data": orders_from_sheets(orders, keep_label=True), "ad_costs": ad_costs_from_sheets(costs), "shops": inputs.shops(), "rates": inputs.rates()}
 
 
-def _stage(spark: SparkSession, inputs: Inputs, run_dir: str) -> dict[str, DataFrame]:
-    """The cleansed tables of one run, written unless the run has all of them already."""
-    names = ["order_data", "ad_costs", "shops", "rates"]
+def _stage(spark: SparkSession, root: str, source: str, run_dir: str, tables: Callable[[SparkSession, str, str], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+    """The cleansed tables of one run, written unless ``run_dir`` has them from the same ``source``."""
     stage_dir = posixpath.join(run_dir, "stage")
-    if read_table_if_complete(spark, posixpath.join(stage_dir, STAGED_MARKER)) is None:
-        responses = inputs.raw("rate_responses")
-        write_table(extract_rates(responses), posixpath.join(run_dir, "extracted_rates"))
-        write_table(quarantined_responses(responses), posixpath.join(run_dir, "rate_quarantine"))
-        tables = cleansed_tables(inputs)
-        tables["order_data"] = cleanse_orders(inputs.raw("order_rows"), keep_lineage=True, keep_label=True)
-        for name in names:
-            write_table(tables[name], posixpath.join(stage_dir, name))
-        write_table(spark.createDataFrame([(len(names),)], "tables int"), posixpath.join(stage_dir, STAGED_MARKER))
-    return {n: spark.read.parquet(posixpath.join(stage_dir, n)) for n in names}
-
-
-def _run_folder(spark: SparkSession, out_dir: str, resume: bool) -> str:
-    """A new run's folder, noted before anything is written to it; the last noted one to resume."""
-    started = posixpath.join(out_dir, "started")
-    runs = read_table_if_complete(spark, started) if resume else None
-    last = runs.orderBy(F.col("started_at").desc()).first() if runs is not None else None
-    if last:
-        return last["path"]
-    path = posixpath.join(out_dir, "runs", uuid.uuid4().hex)
-    spark.createDataFrame([(path,)], "path string").withColumn("started_at", F.current_timestamp()).write.mode("append").parquet(started)
-    return path
+    marker = posixpath.join(stage_dir, STAGED_MARKER)
+    noted = read_table_if_complete(spark, marker)
+    if noted is None or noted.first().source != source:
+        # From here on, until all tables are written, the folder counts as empty.
+        write_table(spark.createDataFrame([("",)], "source string"), marker)
+        made = tables(spark, root, run_dir)
+        for name in STAGED:
+            write_table(made[name], posixpath.join(stage_dir, name))
+        write_table(spark.createDataFrame([(source,)], "source string"), marker)
+    return {n: spark.read.parquet(posixpath.join(stage_dir, n)) for n in STAGED}
 
 
 def _kpis(staged: dict[str, DataFrame], policy: Policy) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -121,7 +130,7 @@ def _kpis(staged: dict[str, DataFrame], policy: Policy) -> tuple[DataFrame, Data
             revenue_share_as_written(o, r, policy.local_currency),
             cost_revenue_ratio_as_written(o, c, r, policy.local_currency),
         )
-    enriched = enrich_orders(o, s, r)
+    enriched = orders_at_named_currency(o, s, r)
     return (
         total_revenue_from_enriched(enriched),
         revenue_share_from_enriched(enriched),
@@ -152,41 +161,44 @@ def published_attempt(spark: SparkSession, out_dir: str) -> str | None:
     return row["path"] if row else None
 
 
-def run_kpi_etl(
-    spark: SparkSession,
-    root: str,
-    policy: Policy | str = AS_WRITTEN,
-    out_dir: str | None = None,
-    resume: bool = False,
-) -> DataFrame:
-    """Cleanse and stage the raw tables, compute the three KPIs under ``policy``
-    and write results and report grids. Returns (kpi, label, value) rows read
-    back from the published attempt.
-    """
+def _run(spark: SparkSession, root: str, inputs: tuple[str, ...], tables, policy: Policy | str, out_dir: str | None, job: str) -> DataFrame:
     p = resolve(policy)
-    out_dir = out_dir or output_path(spark, root, "kpi_etl", p.name)
-    inputs = Inputs(spark, root)
-
-    run_dir = _run_folder(spark, out_dir, resume)
-    staged = _stage(spark, inputs, run_dir)
+    out_dir = out_dir or output_path(spark, root, job, p.name)
+    folders = [posixpath.join(out_dir, name) for name in ("a", "b")]
+    run_dir = folders[published_attempt(spark, out_dir) == folders[0]]
+    staged = _stage(spark, root, files_state(spark, root, inputs), run_dir, tables)
     for name, df in staged.items():
         df.createOrReplaceTempView(name)
 
-    attempt = posixpath.join(run_dir, "results", uuid.uuid4().hex)
-
     def computed(policy: Policy) -> list[DataFrame]:
         """Each KPI once, as a small table that all outputs are made from."""
-        folder = posixpath.join(attempt, "tables", policy.name)
+        folder = posixpath.join(run_dir, "tables", policy.name)
         return [write_and_reload(spark, k, posixpath.join(folder, str(i))) for i, k in enumerate(_kpis(staged, policy), 1)]
 
     k1, k2, k3 = computed(p)
-    write_result_csv(k1, posixpath.join(attempt, "total_revenue"), [F.col("Local_Currency").asc_nulls_first()])
-    write_result_csv(k2, posixpath.join(attempt, "revenue_share"), ["position"])
-    write_result_csv(k3, posixpath.join(attempt, "crr"))
+    write_result_csv(k1, posixpath.join(run_dir, "total_revenue"), [F.col("Local_Currency").asc_nulls_first()])
+    write_result_csv(k2, posixpath.join(run_dir, "revenue_share"), ["position"])
+    write_result_csv(k3, posixpath.join(run_dir, "crr"))
     as_written = computed(AS_WRITTEN) if p is not AS_WRITTEN else (k1, k2, k3)
-    write_table(kpi_grids(spark, *as_written), posixpath.join(attempt, "grids"))
-    write_table(kpi_long_form(k1, k2, k3), posixpath.join(attempt, "kpis"))
+    write_table(kpi_grids(spark, *as_written), posixpath.join(run_dir, "grids"))
+    write_table(kpi_long_form(k1, k2, k3), posixpath.join(run_dir, "kpis"))
+
+    pointer = spark.createDataFrame([(run_dir,)], "path string").withColumn("published_at", F.current_timestamp())
+    pointer.coalesce(1).write.mode("append").parquet(posixpath.join(out_dir, "published"))
+    return spark.read.parquet(posixpath.join(run_dir, "kpis"))
+
+
+def run_kpi_etl(spark: SparkSession, root: str, policy: Policy | str = AS_WRITTEN, out_dir: str | None = None) -> DataFrame:
+    """Cleanse and stage the raw tables, compute the three KPIs under ``policy``
+    and write results and report grids. Returns the published (kpi, label, value) rows.
+    """
+    inputs = ("order_rows", "ad_spend", "shop_list", "fx_rates", "rate_responses")
+    return _run(spark, root, inputs, tables_from_raw, policy, out_dir, "kpi_etl")
+
 
-    pointer = spark.createDataFrame([(attempt,)], "path string").withColumn("published_at", F.current_timestamp())
-    pointer.write.mode("append").parquet(posixpath.join(out_dir, "published"))
-    return spark.read.parquet(posixpath.join(published_attempt(spark, out_dir), "kpis"))
+def kpi_etl_from_workbooks(spark: SparkSession, root: str, policy: Policy | str = AS_WRITTEN, out_dir: str | None = None) -> DataFrame:
+    """The same run with orders and ad costs taken from the landed workbooks.
+
+    Files that can't be read are listed in quarantine tables and don't stop the others.
+    """
+    return _run(spark, root, ("order_workbooks", "shop_list", "fx_rates"), tables_from_workbooks, policy, out_dir, "workbook_kpi_etl")

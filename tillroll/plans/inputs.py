@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cleanse import cleanse_ad_costs, cleanse_orders, cleanse_rates, cleanse_shops
-from tillroll.operators.enrich import enrich_orders, enriched_output
+from tillroll.operators.enrich import enrich_orders, enriched_output, orders_at_named_currency
 from tillroll.sources.tables import POSITION_COLUMNS, read_table
 
 
@@ -42,6 +42,10 @@ class Inputs:
         """Corrected-policy euro fact with exact decimal amounts (NULL dates kept)."""
         return enrich_orders(self.order_lines(with_position), self.shops(), self.rates())
 
+    def kpi_orders(self) -> DataFrame:
+        """The orders that the corrected KPIs count, each discount converted from the currency its label names."""
+        return orders_at_named_currency(self.order_lines(), self.shops(), self.rates())
+
     def enriched_dated(self) -> DataFrame:
         """The published euro fact: dated rows with double amounts."""
         return enriched_output(self.enriched())

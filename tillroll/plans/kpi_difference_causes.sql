@@ -6,6 +6,7 @@ WITH orders_clean AS (
            round(CASE WHEN regexp_full_match(discount, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') THEN try_cast(trim(discount) AS DECIMAL(38,18)) END, 6)::DECIMAL(18,6) AS discount,
            CASE WHEN regexp_matches(regexp_replace(discount_currency, '[^a-zA-Z0-9]', '', 'g'), '^local|LOCAL') THEN 'LKR' ELSE 'EUR' END AS discount_currency_new,
            coalesce(contains(lower(regexp_replace(discount_currency, '[^a-zA-Z0-9]', '', 'g')), 'local'), false) AS is_local,
+           discount_currency, upper(regexp_replace(discount_currency, '[^a-zA-Z0-9]', '', 'g')) AS label_code,
            source_file::VARCHAR AS source_file, source_row
     FROM order_rows
 ),
@@ -27,17 +28,22 @@ rates_clean AS (
     )
     WHERE rn = 1
 ),
+named AS (
+    SELECT o.*, s.market, s.currency, CASE WHEN o.is_local THEN s.currency ELSE coalesce(b.base, 'EUR') END AS given_in
+    FROM orders_clean o
+    JOIN shops_clean s ON o.shop_id = s.shop_id
+    LEFT JOIN (SELECT DISTINCT base FROM rates_clean) b ON b.base = o.label_code
+),
 both_rules AS (
-    SELECT s.market,
+    SELECT o.market,
            coalesce(o.revenue_before_discount, 0)::DECIMAL(24,6) AS rev,
            coalesce(o.discount, 0)::DECIMAL(24,6) AS disc,
            l.rate AS local_rate, r.rate AS own_rate,
            CASE WHEN o.discount_currency_new = 'LKR' THEN l.rate ELSE 1 END AS aw_factor,
-           o.is_local AND coalesce(s.currency <> 'EUR', true) AS needs_own
-    FROM orders_clean o
-    JOIN shops_clean s ON o.shop_id = s.shop_id
+           coalesce(o.given_in <> 'EUR', true) AS needs_own
+    FROM named o
     LEFT JOIN rates_clean l ON l.base = 'LKR' AND l.quote = 'EUR' AND l.rate_date = o.order_date
-    LEFT JOIN rates_clean r ON r.quote = 'EUR' AND r.base = s.currency AND r.rate_date = o.order_date
+    LEFT JOIN rates_clean r ON r.quote = 'EUR' AND r.base = o.given_in AND r.rate_date = o.order_date
 ),
 parts AS (
     SELECT market, rev, disc * aw_factor AS aw_disc, abs(disc) * aw_factor AS aw_abs,

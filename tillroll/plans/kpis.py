@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.aggregates import net_of_sums, ratio, share_with_position, with_scalars
-from tillroll.functions.parsing import is_local_label
 from tillroll.operators.currency import (
     attach_own_currency_rate,
     convert_ad_cost,
@@ -24,6 +23,7 @@ from tillroll.operators.currency import (
     eur_rates_by_currency,
     fixed_base_rates,
 )
+from tillroll.operators.enrich import with_named_currency
 from tillroll.operators.joins import join_dimension
 from tillroll.plans.inputs import Inputs
 from tillroll.policy import AS_WRITTEN, Policy, resolve
@@ -130,21 +130,21 @@ def kpi_total_revenue(inputs: Inputs, policy: Policy | str = AS_WRITTEN) -> Data
     p = resolve(policy)
     if p.local_currency is not None:
         return total_revenue_as_written(inputs.order_data(), inputs.shops(), inputs.rates(), p.local_currency)
-    return total_revenue_from_enriched(inputs.enriched())
+    return total_revenue_from_enriched(inputs.kpi_orders())
 
 
 def kpi_revenue_share(inputs: Inputs, policy: Policy | str = AS_WRITTEN) -> DataFrame:
     p = resolve(policy)
     if p.local_currency is not None:
         return revenue_share_as_written(inputs.order_data(), inputs.rates(), p.local_currency)
-    return revenue_share_from_enriched(inputs.enriched())
+    return revenue_share_from_enriched(inputs.kpi_orders())
 
 
 def kpi_cost_revenue_ratio(inputs: Inputs, policy: Policy | str = AS_WRITTEN) -> DataFrame:
     p = resolve(policy)
     if p.local_currency is not None:
         return cost_revenue_ratio_as_written(inputs.order_data(), inputs.ad_costs(), inputs.rates(), p.local_currency)
-    return cost_revenue_ratio_from_enriched(inputs.enriched(), inputs.ad_costs(), inputs.shops(), inputs.rates())
+    return cost_revenue_ratio_from_enriched(inputs.kpi_orders(), inputs.ad_costs(), inputs.shops(), inputs.rates())
 
 
 # ---------------------------------------------------------------- jobs over a raw root
@@ -166,7 +166,7 @@ def cost_revenue_ratio(spark: SparkSession, root: str) -> DataFrame:
 
 
 def total_revenue_by_market_corrected(spark: SparkSession, root: str) -> DataFrame:
-    """KPI 1, corrected: local discounts at the shop's own currency rate."""
+    """KPI 1, corrected: each discount at the rate of the currency its label names."""
     return kpi_total_revenue(Inputs(spark, root), "corrected")
 
 
@@ -180,6 +180,14 @@ def cost_revenue_ratio_corrected(spark: SparkSession, root: str) -> DataFrame:
     return kpi_cost_revenue_ratio(Inputs(spark, root), "corrected")
 
 
+def discounts_above_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Order rows whose discount in euro is greater than their price, as a wrong currency label makes it."""
+    found = Inputs(spark, root).kpi_orders().where(F.col("discount").isNotNull() & (F.col("discount_eur") > F.abs("revenue_before_discount")))
+    return found.select(
+        "source_file", "source_row", "shop_id", "market", F.col("currency").alias("shop_currency"), "discount_currency",
+        "revenue_before_discount", "discount", F.col("discount_eur").cast("double").alias("discount_eur"))
+
+
 def kpi_policy_comparison(spark: SparkSession, root: str) -> DataFrame:
     """KPI 1 per market under both policies side by side, with the difference.
 
@@ -206,11 +214,11 @@ def kpi_difference_causes(spark: SparkSession, root: str, local: str = "LKR") ->
     """Per market, where the KPI 1 gap between the two policies comes from.
 
     Every order of a known shop is evaluated under both policies in one
-    pass (two broadcast rate lookups: the historical local rate and the
-    shop's own currency rate). The gap splits into:
+    pass (two broadcast rate lookups: the historical local rate and that of
+    the currency the label names). The gap splits into:
 
     * ``rows_dropped_eur``: net of rows only the historical rules keep
-      (local orders whose own-currency rate is missing), negated;
+      (the rate of the discount's currency is missing), negated;
     * ``rows_added_eur``: net of rows only the corrected rules keep (days
       without a historical local rate, undated orders);
     * ``discount_sign_eur``: for rows both keep, the stored (negative)
@@ -231,10 +239,9 @@ def kpi_difference_causes(spark: SparkSession, root: str, local: str = "LKR") ->
     rev = F.coalesce(F.col("revenue_before_discount"), zero)
     disc = F.coalesce(F.col("discount"), zero)
     aw_factor = F.when(F.col("discount_currency_new") == "LKR", F.col("local_rate")).otherwise(F.lit(1))
-    is_local = is_local_label("discount_currency")
-    lookup = eur_rates_by_currency(rates, "currency", "order_date")
-    both = join_dimension(with_local, lookup, ["currency", "order_date"], "left")
-    needs_own = is_local & ~F.coalesce(F.col("currency") == "EUR", F.lit(False))
+    lookup = eur_rates_by_currency(rates, "given_in", "order_date")
+    both = join_dimension(with_named_currency(with_local, rates), lookup, ["given_in", "order_date"], "left")
+    needs_own = ~F.coalesce(F.col("given_in") == "EUR", F.lit(False))
     c_factor = F.when(needs_own, F.col("rate_to_eur")).otherwise(F.lit(1))
     aw_kept = F.col("local_rate").isNotNull()
     c_kept = ~(needs_own & F.col("rate_to_eur").isNull())

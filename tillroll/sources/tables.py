@@ -37,6 +37,13 @@ def read_table(spark: SparkSession, root: str, name: str, with_position: bool =
     return df
 
 
+def files_state(spark: SparkSession, root: str, names: tuple[str, ...]) -> str:
+    """A digest of which files the named tables have, their sizes and times; no content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([table_path(root, n) for n in names])
+    digest = F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(20,0)"))
+    return "{}:{}".format(*files.agg(F.count("*"), digest).first())
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on whatever file system Spark resolves it to."""
     jvm = spark.sparkContext._jvm
