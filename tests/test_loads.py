@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleanse import cleanse_orders
 from tillroll.operators.enrich import enrich_orders
-from tillroll.plans.audits import utc_date
+from tillroll.functions.parsing import utc_date
 from tillroll.plans.cleansing import dedupe_orders, latest_ad_costs
 from tillroll.plans.inputs import Inputs
 from tillroll.plans.rates import extract_rates

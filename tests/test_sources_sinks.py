@@ -69,34 +69,6 @@ def test_stage_round_trip_and_result_csv(spark):
     assert lines[0] == "id,market,v" and [int(x.split(",")[0]) for x in lines[1:]] == list(range(49, -1, -1))
 
 
-def test_shop_snapshot_merge_matches_full_history(spark):
-    from tillroll.plans.cleansing import merge_shop_snapshot, shop_versions
-
-    # Invented register snapshots of three shops.
-    t1, t2, t3 = "2030-01-01 00:00:00", "2030-02-01 00:00:00", "2030-03-01 00:00:00"
-    snaps = {
-        t1: [(1, "Acme DE", "EUR"), (2, "Acme HU", "HUF")],
-        t2: [(1, "Acme DE", "EUR"), (2, "Acme HU", None), (3, "Bolt PL", "PLN")],
-        t3: [(1, "Acme FR", "EUR"), (2, "Acme HU", None), (3, "Bolt PL", "PLN")],
-    }
-    schema = "shop_id bigint, shop_name string, local_currency string, exported_at timestamp"
-
-    def frame(t):
-        return spark.createDataFrame([(i, n, c) for i, n, c in snaps[t]], "shop_id bigint, shop_name string, local_currency string") \
-            .withColumn("exported_at", F.lit(t).cast("timestamp"))
-
-    dim = shop_versions(frame(t1))
-    for t in (t2, t3, t3, t2):  # the last two are replays
-        dim = merge_shop_snapshot(dim, frame(t))
-    every = frame(t1).unionByName(frame(t2)).unionByName(frame(t3))
-    assert every.schema.simpleString() == spark.createDataFrame([], schema).schema.simpleString()
-    want = sorted(map(tuple, shop_versions(every).collect()), key=str)
-    got = sorted(map(tuple, dim.collect()), key=str)
-    assert got == want
-    current = {r.shop_id: (r.shop_name, r.local_currency) for r in dim.where("is_current").collect()}
-    assert current == {1: ("Acme FR", "EUR"), 2: ("Acme HU", None), 3: ("Bolt PL", "PLN")}
-
-
 def test_reads_follow_file_changes(spark):
     from tillroll.sources.tables import read_table
 

@@ -113,7 +113,12 @@ def cleanse_shops(raw: DataFrame) -> DataFrame:
 
 
 def cleanse_rates(raw: DataFrame) -> DataFrame:
-    """Raw daily rates -> ``rates``: one valid, latest-fetched rate per (day, base, quote).
+    """Raw daily rates -> ``rates`` (see :func:`latest_rates`)."""
+    return latest_rates(raw).drop("fetched_at")
+
+
+def latest_rates(raw: DataFrame) -> DataFrame:
+    """One valid, latest-fetched rate per (day, base, quote), with its ``fetched_at``.
 
     A row is valid when its date parses and its rate is a number above zero;
     invalid rows never win. Among valid rows the latest fetched_at wins, then
@@ -130,4 +135,5 @@ def cleanse_rates(raw: DataFrame) -> DataFrame:
     return typed.groupBy("rate_date", "base", "quote").agg(best).select(
         "rate_date", "base", "quote",
         round_half_up(F.col("best.rate_value"), 8, RATE_TYPE).alias("rate"),
+        F.col("best.fetched_at").alias("fetched_at"),
     )

@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import parse_date, parse_money
+from tillroll.operators.cleanse import cleanse_rates as rates_from_rows
+from tillroll.operators.cleanse import cleanse_shops as shops_from_register
 from tillroll.operators.cleanse import ORDER_DATA_COLUMNS, ad_costs_from_sheets, orders_from_sheets
 from tillroll.plans.inputs import Inputs
 from tillroll.session import output_path, work_path
+from tillroll.sinks.keyed import KeyedTable
 from tillroll.sinks.stage import stage_path, write_and_reload, write_table
+from tillroll.sources.delimited import read_register_files, read_shop_register, read_wide_rates, write_register_files
 from tillroll.sources.workbooks import AD_COST_COLUMNS, ORDER_COLUMNS, decode_files, decode_workbooks, files_failed, files_read
 
 
@@ -59,102 +63,92 @@ def dedupe_order_rows(spark: SparkSession, root: str, out: str | None = None) ->
     return write_and_reload(spark, deduped, _out(spark, root, out, "order_rows_deduped"))
 
 
-def latest_ad_costs(raw: DataFrame) -> DataFrame:
-    """One latest ad-cost row per (date, shop_id).
+COST_KEYS = ["date", "shop_id"]
 
-    The newest load wins (then the greater source file); ``restated`` tells
-    whether the key ever carried more than one amount text (NULL counts as a
-    value). Rows whose date does not parse are left out.
-    """
-    typed = raw.select(
+
+def ad_cost_entries(raw: DataFrame) -> DataFrame:
+    """Raw ad spend with typed keys; rows whose date does not parse are left out."""
+    return raw.select(
         parse_date("cost_date").alias("date"),
         F.col("shop_id").cast("bigint").alias("shop_id"),
         F.col("advertising_costs"),
         F.col("source_file"),
         F.col("loaded_at"),
+        F.lit(False).alias("restated"),
     ).where(F.col("date").isNotNull())
+
+
+def settle_ad_costs(entries: DataFrame) -> DataFrame:
+    """One latest entry per (date, shop_id).
+
+    The newest load wins (then the greater source file); ``restated`` tells
+    whether the key ever carried more than one amount text (NULL counts as a
+    value). A settled entry can be settled again with newer ones.
+    """
     latest = F.max(F.struct("loaded_at", "source_file", "advertising_costs")).alias("latest")
     texts = (F.count_distinct("advertising_costs") + F.max(F.col("advertising_costs").isNull().cast("int")))
-    grouped = typed.groupBy("date", "shop_id").agg(latest, texts.alias("n_texts"))
-    return grouped.select(
-        "date",
-        "shop_id",
-        parse_money(F.col("latest.advertising_costs")).alias("advertising_costs_local_currency"),
-        F.col("latest.source_file").alias("source_file"),
-        F.col("latest.loaded_at").alias("loaded_at"),
-        (F.col("n_texts") > 1).alias("restated"),
-    )
+    grouped = entries.groupBy(*COST_KEYS).agg(latest, (F.bool_or("restated") | (texts > 1)).alias("restated"))
+    return grouped.select(*COST_KEYS, "latest.advertising_costs", "latest.source_file", "latest.loaded_at", "restated")
+
+
+def typed_ad_costs(settled: DataFrame) -> DataFrame:
+    amount = parse_money("advertising_costs").alias("advertising_costs_local_currency")
+    return settled.select(*COST_KEYS, amount, "source_file", "loaded_at", "restated")
+
+
+def latest_ad_costs(raw: DataFrame) -> DataFrame:
+    """One latest ad-cost row per (date, shop_id) of the raw table."""
+    return typed_ad_costs(settle_ad_costs(ad_cost_entries(raw)))
 
 
 def dedupe_ad_costs_latest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write one latest amount per day and shop, merging restatements and repeats."""
-    latest = latest_ad_costs(Inputs(spark, root).raw("ad_spend"))
-    return write_and_reload(spark, latest, _out(spark, root, out, "ad_costs_latest"))
+    """Merge the ad spend into the table of one latest amount per day and shop; keys without new rows stay."""
+    table = KeyedTable(spark, _out(spark, root, out, "ad_costs_by_day"), COST_KEYS)
+    table.merge(ad_cost_entries(Inputs(spark, root).raw("ad_spend")), settle_ad_costs)
+    held = table.read()
+    return latest_ad_costs(Inputs(spark, root).raw("ad_spend")) if held is None else typed_ad_costs(held)
 
 
-def shop_versions(raw: DataFrame) -> DataFrame:
-    """Versioned shop dimension from all register snapshots.
+SNAPSHOT = ["shop_id", "shop_name", "local_currency", "exported_at"]
+
+
+def shop_timeline(snapshots: DataFrame) -> DataFrame:
+    """Every register snapshot of every shop, and whether it ``starts`` a version.
 
     A version starts at a shop's first snapshot and wherever (shop_name,
-    local_currency) differs from the previous snapshot, NULL equal to NULL.
+    local_currency) differs from the previous snapshot, NULL equal to NULL;
+    ``valid_to`` is the start of the next one.
     The window runs per shop over its snapshots only, whose number grows
     with the number of exports, not with the data.
     """
-    snaps = raw.select("shop_id", "shop_name", "local_currency", "exported_at").dropDuplicates(
-        ["shop_id", "exported_at"]
-    )
+    snaps = snapshots.select(*SNAPSHOT).dropDuplicates(["shop_id", "exported_at"])
     by_time = Window.partitionBy("shop_id").orderBy("exported_at")
-    prev_name = F.lag("shop_name").over(by_time)
-    prev_ccy = F.lag("local_currency").over(by_time)
-    first = F.row_number().over(by_time) == 1
-    same = F.col("shop_name").eqNullSafe(prev_name) & F.col("local_currency").eqNullSafe(prev_ccy)
-    starts = snaps.withColumn("starts", first | ~same).where("starts")
-    next_from = F.lead("exported_at").over(Window.partitionBy("shop_id").orderBy("exported_at"))
-    return starts.select(
-        "shop_id",
-        "shop_name",
-        "local_currency",
-        F.col("exported_at").alias("valid_from"),
-        next_from.alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
-
-
-def merge_shop_snapshot(dimension: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Merge one register snapshot into a versioned shop dimension (type-2 history).
-
-    Current versions whose attributes differ in the snapshot are closed at
-    the snapshot time and a new current version is added; new shops get a
-    first version. A snapshot that changes nothing, or one replayed at or
-    before the current version's start, leaves the dimension unchanged.
-    """
-    snap = snapshot.select(
-        "shop_id", F.col("shop_name").alias("s_name"), F.col("local_currency").alias("s_ccy"),
-        F.col("exported_at").alias("s_at"),
-    ).dropDuplicates(["shop_id"])
-    current = dimension.where("is_current").select("shop_id", "shop_name", "local_currency", "valid_from")
-    cmp = current.join(snap, "shop_id", "full_outer")
-    changed = (
-        F.col("s_at").isNotNull()
-        & (F.col("valid_from").isNull() | (F.col("s_at") > F.col("valid_from")))
-        & ~(F.col("shop_name").eqNullSafe(F.col("s_name")) & F.col("local_currency").eqNullSafe(F.col("s_ccy")))
-    )
-    moves = cmp.where(changed).select("shop_id", "s_name", "s_ccy", "s_at", "valid_from")
-    closing = moves.where(F.col("valid_from").isNotNull()).select("shop_id", "valid_from", "s_at")
-    kept = dimension.join(closing, ["shop_id", "valid_from"], "left").select(
-        "shop_id", "shop_name", "local_currency", "valid_from",
-        F.when(F.col("s_at").isNotNull(), F.col("s_at")).otherwise(F.col("valid_to")).alias("valid_to"),
-    )
-    added = moves.select(
-        "shop_id", F.col("s_name").alias("shop_name"), F.col("s_ccy").alias("local_currency"),
-        F.col("s_at").alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"),
-    )
-    return kept.unionByName(added).withColumn("is_current", F.col("valid_to").isNull())
+    same = F.col("shop_name").eqNullSafe(F.lag("shop_name").over(by_time)) & F.col("local_currency").eqNullSafe(F.lag("local_currency").over(by_time))
+    marked = snaps.withColumn("starts", (F.row_number().over(by_time) == 1) | ~same)
+    later = F.min(F.when(F.col("starts"), F.col("exported_at"))).over(by_time.rowsBetween(1, Window.unboundedFollowing))
+    return marked.withColumn("valid_to", later)
+
+
+def versions_of(timeline: DataFrame) -> DataFrame:
+    return timeline.where("starts").select("shop_id", "shop_name", "local_currency", F.col("exported_at").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"))
+
+
+def shop_versions(raw: DataFrame) -> DataFrame:
+    """Versioned shop dimension from all register snapshots."""
+    return versions_of(shop_timeline(raw))
 
 
 def shop_dimension_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the versioned shop dimension built from every register snapshot."""
-    versions = shop_versions(Inputs(spark, root).raw("shop_list"))
-    return write_and_reload(spark, versions, _out(spark, root, out, "shop_history"))
+    """Merge the register's snapshots into the versioned shop dimension.
+
+    A changed shop's current version is closed and a new one starts. Snapshots that
+    change nothing stay in the table as well, so one that arrives late finds its place.
+    """
+    table = KeyedTable(spark, _out(spark, root, out, "shop_timeline"), ["shop_id"])
+    raw = Inputs(spark, root).raw("shop_list").select(*SNAPSHOT)
+    table.merge(raw.withColumns({"starts": F.lit(False), "valid_to": F.lit(None).cast("timestamp")}), shop_timeline)
+    held = table.read()
+    return shop_versions(raw) if held is None else versions_of(held)
 
 
 def cleansed_tables(inputs: Inputs) -> dict[str, DataFrame]:
@@ -168,17 +162,18 @@ def cleansed_tables(inputs: Inputs) -> dict[str, DataFrame]:
 
 def cleanse_shop_register_file(spark: SparkSession, path: str, exported_at: str | None = None) -> DataFrame:
     """The ``shops`` table from a semicolon register export (header with a BOM and a trailing space)."""
-    from tillroll.operators.cleanse import cleanse_shops as shops_from_register
-    from tillroll.sources.delimited import read_shop_register
-
     return shops_from_register(read_shop_register(spark, path, exported_at))
 
 
+def cleanse_shop_register_csv(spark: SparkSession, root: str, files: str | None = None, out: str | None = None) -> DataFrame:
+    """Export the shop register as semicolon files and build the ``shops`` table from those files alone."""
+    files = files or work_path(spark, "register_files", unique=True)
+    write_register_files(Inputs(spark, root).raw("shop_list"), files)
+    return write_and_reload(spark, shops_from_register(read_register_files(spark, files)), _out(spark, root, out, "register_file_shops"))
+
+
 def cleanse_rate_file(spark: SparkSession, path: str, base: str, fetched_at: str | None = None) -> DataFrame:
     """The ``rates`` table from a wide daily rate file of one base currency."""
-    from tillroll.operators.cleanse import cleanse_rates as rates_from_rows
-    from tillroll.sources.delimited import read_wide_rates
-
     return rates_from_rows(read_wide_rates(spark, path, base, fetched_at))
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import month_start
+from tillroll.functions.parsing import month_start, utc_date
 from tillroll.operators.aggregates import with_scalars
 from tillroll.operators.enrich import enriched_output
 from tillroll.operators.quantiles import value_at_ranks
@@ -67,6 +67,23 @@ def monthly_net_revenue_by_shop(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def revenue_development_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """How the order rows and net revenue of each sales month grew with every month of loads.
+
+    A sales month has a row for each calendar month from its first to its last load,
+    those without loads included. Rows are counted per pair of months first,
+    so the running totals go over a handful of rows.
+    """
+    fact = dated_fact(spark, root).select(month_start("order_date").alias("sales_month"), month_start(utc_date("loaded_at")).alias("load_month"), "net_eur")
+    loads = fact.groupBy("sales_month", "load_month").agg(F.count("*").alias("rows"), F.sum("net_eur").alias("net"))
+    span = F.expr("sequence(min(load_month), max(load_month), INTERVAL 1 MONTH)")
+    months = loads.groupBy("sales_month").agg(span.alias("months"), F.sum("rows").alias("all_rows"))
+    months = months.select("sales_month", "all_rows", F.explode("months").alias("load_month"))
+    so_far = Window.partitionBy("sales_month").orderBy("load_month").rowsBetween(Window.unboundedPreceding, 0)
+    grown = months.join(loads, ["sales_month", "load_month"], "left").withColumn("order_rows", F.sum("rows").over(so_far))
+    return grown.select("sales_month", "load_month", "order_rows", _dbl(F.sum("net").over(so_far), "net_eur"), (F.col("order_rows") * 100.0 / F.col("all_rows")).cast("double").alias("complete_pct"))
+
+
 def revenue_rollup_market_category(spark: SparkSession, root: str) -> DataFrame:
     """Net revenue by market and category with market subtotals and a grand total.
 

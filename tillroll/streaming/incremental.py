@@ -1,11 +1,12 @@
 """File-by-file loading of order rows into the cleansed order table.
 
 The table holds one row for each (source_file, source_row), the one with the
-latest ``loaded_at``. It is divided by a hash of the file name; a merge reads
-the parts that its files belong to, settles every key there and replaces those
-parts, so reading the table is a plain scan. Which loads of which files are in
-the table is noted after each merge. A file is merged whenever it lands, in
-any order of load times, and merging one again changes nothing.
+latest ``loaded_at``. It is merged in atomic steps (:mod:`tillroll.sinks.keyed`): rows of
+files that were never loaded are added, and only the parts of files seen before
+are rewritten. Files are noted before their rows are added and loads after they
+are in, so a run can stop anywhere: the next one repeats what isn't noted. A file is
+merged whenever it lands, in any order of load times, and merging one again
+changes nothing.
 """
 
 from __future__ import annotations
@@ -18,14 +19,17 @@ from pyspark.sql import functions as F
 from tillroll.operators.cleanse import ORDER_DATA_COLUMNS, cleanse_orders
 from tillroll.plans.inputs import Inputs
 from tillroll.session import output_path, shared_root
+from tillroll.sinks.keyed import KeyedTable
 from tillroll.sinks.stage import read_table_if_complete
 from tillroll.streaming.upsert_log import latest_per_key
 
 ORDER_KEYS = ["source_file", "source_row"]
 LOAD = ["source_file", "loaded_at"]
 COLUMNS = [*ORDER_DATA_COLUMNS, *ORDER_KEYS, "loaded_at"]
-PART = "file_part"
-PARTS = 64
+
+
+def order_table(spark: SparkSession, target: str) -> KeyedTable:
+    return KeyedTable(spark, posixpath.join(target, "orders"), ["source_file"])
 
 
 def pending_rows(spark: SparkSession, raw: DataFrame, target: str, max_loads: int | None = None) -> DataFrame:
@@ -41,23 +45,31 @@ def pending_rows(spark: SparkSession, raw: DataFrame, target: str, max_loads: in
 def merge_rows(spark: SparkSession, rows: DataFrame, target: str) -> bool:
     """Merge raw order rows into the table; False when there are none."""
     shared_root(spark)
-    new = cleanse_orders(rows, keep_lineage=True).select(*COLUMNS).withColumn(PART, F.pmod(F.xxhash64("source_file"), F.lit(PARTS)).cast("int")).checkpoint()
-    parts = [r[0] for r in new.select(PART).distinct().collect()]
-    if not parts:
+    new = cleanse_orders(rows, keep_lineage=True).select(*COLUMNS).checkpoint()
+    noted = posixpath.join(target, "_files")
+    seen = read_table_if_complete(spark, noted)
+    table = order_table(spark, target)
+
+    def settle(every: DataFrame) -> DataFrame:
+        return latest_per_key(every, ORDER_KEYS, ["loaded_at"], COLUMNS)
+
+    known = False
+    fresh = new
+    if seen is not None:
+        seen = seen.distinct()
+        fresh = new.join(seen, "source_file", "left_anti").checkpoint()
+        known = table.merge(new.join(seen, "source_file", "left_semi"), settle)
+    fresh.select("source_file").distinct().write.mode("append").parquet(noted)
+    added = table.merge(fresh, settle, unseen=True)
+    if not known and not added:
         return False
-    data = posixpath.join(target, "data")
-    old = read_table_if_complete(spark, data)
-    every = new if old is None else new.unionByName(old.where(F.col(PART).isin(parts)))
-    # The old rows are read in full before their parts are replaced.
-    settled = latest_per_key(every, [*ORDER_KEYS, PART], ["loaded_at"], [*COLUMNS, PART]).checkpoint()
-    settled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(data)
     new.select(*LOAD).distinct().write.mode("append").parquet(posixpath.join(target, "_loads"))
     return True
 
 
 def current_orders(spark: SparkSession, target: str) -> DataFrame:
     """The table as it is: one row per (source_file, source_row)."""
-    return spark.read.parquet(posixpath.join(target, "data")).select(*COLUMNS)
+    return order_table(spark, target).read().select(*COLUMNS)
 
 
 def incremental_order_upsert(

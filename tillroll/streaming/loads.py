@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 from tillroll.operators.cleanse import cleanse_orders
 from tillroll.operators.enrich import enrich_orders
 from tillroll.operators.joins import checked_broadcast
-from tillroll.plans.audits import utc_date
 from tillroll.plans.inputs import Inputs
 from tillroll.plans.rates import latest_candidates, quarantined_responses, rate_candidates
-from tillroll.functions.parsing import parse_date, parse_money
+from tillroll.functions.parsing import parse_date, parse_money, utc_date
 from tillroll.session import output_path
 from tillroll.sources.tables import read_table_stream
 from tillroll.streaming.upsert_log import BATCH_COL, latest_per_key, read_log, write_batch
