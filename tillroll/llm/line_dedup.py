@@ -15,7 +15,7 @@ Pairs must also be of about one size (the length filter) and have enough
 shingles that can be common (the positional filter). What passes is compared
 in full.
 
-Equal lines are one line with several places. A line too short for a shingle
+Equal lines are merged first and are one line with several places. A line too short for a shingle
 resembles only its equals, so that is all it is compared with. Of the lines that share a rare
 shingle, all are first compared with the earliest, which settles the bulk of a
 large family without pairing its members; only those it doesn't match are
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import checked_broadcast
-from tillroll.session import shared_root, work_path
+from tillroll.session import shared_root
 from tillroll.sources.tables import table_path
 
 SHINGLE = 5
@@ -38,18 +38,20 @@ BLANKS = "\t\r\x0b\x0c"
 
 
 def lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, line_no, line)`` for every line, lower-cased and with spaces for other blanks, that is not empty."""
+    """``(doc_id, line_no, a, b, line)`` for every line with words, lower-cased and with single spaces; ``a`` and ``b`` are its hashes."""
     blank = F.contains("text", F.lit(BLANKS[0]))
     for c in BLANKS[1:]:
         blank |= F.contains("text", F.lit(c))
     text = F.when(blank, F.translate("text", BLANKS, " " * len(BLANKS))).otherwise(F.col("text"))
-    every = docs.where("doc_id IS NOT NULL").select("doc_id", F.lower("text").alias("text")).select("doc_id", F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    return every.where("line != ''")
+    every = docs.where("doc_id IS NOT NULL").select("doc_id", F.lower(text).alias("text")).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    trimmed = every.select("doc_id", "line_no", F.trim("line").alias("line"))
+    single = F.when(F.contains("line", F.lit("  ")), F.regexp_replace("line", " +", " ")).otherwise(F.col("line"))
+    return trimmed.select("doc_id", "line_no", single.alias("line")).where("line != ''").select("doc_id", "line_no", F.xxhash64("line").alias("a"), F.hash("line").alias("b"), "line")
 
 
 def words(line: Column) -> Column:
-    """Hashes of the words of a line."""
-    return F.transform(F.array_remove(F.split(line, " "), ""), lambda w: F.xxhash64(w))
+    """Hashes of the words of a line with single spaces."""
+    return F.transform(F.split(line, " "), lambda w: F.xxhash64(w))
 
 
 def prefix_size(n: Column, percent: int) -> Column:
@@ -57,24 +59,25 @@ def prefix_size(n: Column, percent: int) -> Column:
     return (n - F.ceil(n * percent / 100) + 1).cast("int")
 
 
-def first_keys(docs: DataFrame, percent: int) -> DataFrame:
-    """``(doc_id, line_no, a, b, least, key)``: the shingles that start with one of the line's lowest words.
+def different_lines(docs: DataFrame, percent: int) -> DataFrame:
+    """``(a, b, place, times, least, keys)`` of every different line: its first place, how often it occurs, and its keys.
 
-    Equal lines have equal ``a`` and ``b``. A line that resembles others shares
-    ``least`` of its keys with them. A row without ``key`` stands for the line
-    itself; a line of fewer than ``SHINGLE`` words has no other. As many lowest
-    words are taken as shingles are searched, and each starts one shingle at least.
+    Keys are the shingles that start with one of the line's lowest words. A line that resembles
+    others shares ``least`` of its keys with them; one of fewer than ``SHINGLE``
+    words has none. As many lowest words are taken as shingles are
+    searched, and each starts one shingle at least.
     """
     starts = F.size("words") - (SHINGLE - 1)
-    found = lines(docs).select("doc_id", "line_no", words(F.col("line")).alias("words"))
-    each = found.select("*", F.sort_array(F.array_distinct(F.slice("words", F.lit(1), F.greatest(starts, F.lit(0))))).alias("lowest"))
+    found = lines(docs).select("doc_id", "line_no", "a", "b", words(F.col("line")).alias("words"))
+    first = F.slice("words", F.lit(1), F.greatest(starts, F.lit(0)))
+    each = found.select("*", F.sort_array(F.array_distinct(first)).alias("lowest"), first.alias("first"))
     limit = F.coalesce(F.get("lowest", prefix_size(starts, percent) + (MEET - 2)), F.lit((1 << 63) - 1))
     least = F.least(F.lit(MEET), F.ceil(F.size("lowest") * percent / 100)).cast("int")
-    each = each.select("doc_id", "line_no", "words", F.xxhash64("words").alias("a"), F.hash("words").alias("b"), least.alias("least"), limit.alias("limit"))
-    # A filter on the number of words would make Spark hash them twice; no sequence, no row.
-    each = each.select("*", F.explode(F.when(F.size("words") > 0, F.sequence(F.lit(-1), F.greatest(starts, F.lit(0)) - 1))).alias("i")).where((F.col("i") < 0) | (F.get("words", "i") <= F.col("limit")))
-    shingle = F.xxhash64(*[F.get("words", F.col("i") + k) for k in range(SHINGLE)])
-    return each.select("doc_id", "line_no", "a", "b", "least", F.when(F.col("i") >= 0, shingle).alias("key"))
+    each = each.select("doc_id", "line_no", "a", "b", "words", "first", least.alias("least"), limit.alias("limit"))
+    at = F.filter(F.transform("first", lambda w, i: F.when(w <= F.col("limit"), i)), lambda i: i.isNotNull())
+    keys = F.array_distinct(F.transform(at, lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(SHINGLE)])))
+    each = each.select("a", "b", F.struct("doc_id", "line_no").alias("place"), "least", keys.alias("keys"))
+    return each.groupBy("a", "b").agg(F.min("place").alias("place"), F.count("*").alias("times"), F.first("least").alias("least"), F.first("keys").alias("keys"))
 
 
 def resembling(sets: DataFrame, percent: int) -> DataFrame:
@@ -121,30 +124,26 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     Lines without words are never listed, nor are those of rows without an id or text. Rows that repeat an id count
     as one document, whose equal lines of one number are one line.
     """
-    spark = docs.sparkSession
-    shared_root(spark)
-    path = work_path(spark, "line_keys", unique=True)
-    first_keys(docs, percent).write.parquet(path)
-    stored = spark.read.parquet(path)
-    places, keys = stored.where("key IS NULL").select("doc_id", "line_no", "a", "b"), stored.where("key IS NOT NULL")
-
-    first = places.groupBy("a", "b").agg(F.min(F.struct("doc_id", "line_no")).alias("place"), F.count("*").alias("times")).select("a", "b", "place.*", "times").checkpoint()
-    met = keys.groupBy("key").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low < high").select("key").checkpoint()
-    meeting = keys.join(checked_broadcast(met), "key", "left_semi").select("a", "b", "least", "key").distinct()
-    meeting = meeting.groupBy("a", "b", "least").count().where("count >= least")
+    shared_root(docs.sparkSession)
+    different = different_lines(docs, percent).checkpoint()
+    first = different.select("a", "b", "place.*", "times")
+
+    # Both sides of the join are dealt by key, so Spark moves the keys only once.
+    keys = different.select("a", "b", "least", F.explode("keys").alias("key")).repartition("key")
+    met = keys.groupBy("key").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low < high").select("key")
+    meeting = keys.join(met.hint("shuffle_hash"), "key", "left_semi").groupBy("a", "b", "least").count().where("count >= least")
     meeting = first.join(meeting, ["a", "b"], "left_semi").drop("times").checkpoint()
 
     texts = docs.select("doc_id", "text").join(checked_broadcast(meeting.select("doc_id").distinct()), "doc_id", "left_semi")
-    full = lines(texts).join(checked_broadcast(meeting), ["doc_id", "line_no"]).select("a", "b", "doc_id", "line_no", words(F.col("line")).alias("words"))
+    # Another text under the same id may have another line here; its hashes differ.
+    full = lines(texts).join(checked_broadcast(meeting), ["doc_id", "line_no", "a", "b"]).select("a", "b", "doc_id", "line_no", words(F.col("line")).alias("words"))
     shingles = F.transform(F.sequence(F.lit(1), F.size("words") - (SHINGLE - 1)), lambda i: F.xxhash64(F.slice("words", i, SHINGLE)))
-    # Another text under the same id may have another line here, which becomes null.
-    own = (F.xxhash64("words") == F.col("a")) & (F.hash("words") == F.col("b"))
-    full = full.select("a", "b", "doc_id", "line_no", F.when(own, F.array_distinct(shingles)).alias("s"))
-    sets = full.groupBy("a", "b", "doc_id", "line_no").agg(F.max("s").alias("s")).checkpoint()
+    sets = full.select("a", "b", "doc_id", "line_no", F.array_distinct(shingles).alias("s")).dropDuplicates(["a", "b"]).checkpoint()
 
     near = resembling(sets, percent).withColumn("near", F.lit(True))
     verdict = first.join(near, ["a", "b"], "left").where("times > 1 OR near")
     verdict = verdict.select("a", "b", F.when(F.col("near").isNull(), F.struct("doc_id", "line_no")).alias("kept")).checkpoint()
+    places = lines(docs).select("doc_id", "line_no", "a", "b")
     return places.join(checked_broadcast(verdict), ["a", "b"]).where("kept IS NULL OR struct(doc_id, line_no) != kept").select("doc_id", "line_no")
 
 
