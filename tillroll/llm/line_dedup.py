@@ -1,12 +1,13 @@
-"""Near-duplicate lines, by an exact set-similarity join written in DataFrame functions.
+"""Near-duplicate lines, by an exact set-similarity join.
 
 A line is its set of five-word shingles. In any fixed order of all shingles,
 two lines as similar as asked must share one of their first few (the prefix
 filter). That is used twice:
 
-1. In an order that is cheap to make, by the hash of a shingle's first word.
+1. In an order that is cheap to make, by the shingles' hashes.
    With ``MEET - 1`` more shingles searched, similar lines share ``MEET``; a
    line that shares fewer with all others together ends here, as most do.
+   These shingles are most of what has to be moved, so tasks pack them into sorted runs.
 2. In the order of rarity, counted exactly over the lines that are left. A
    shingle of one line only is the rarest and meets nobody, so lines of a
    large family that are each too different from the others form no pairs.
@@ -24,15 +25,24 @@ compared with the others.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.hashing import BASE, blocks, mix, range_hash
+from tillroll.llm.hashing import words as block_words
+from tillroll.llm.phrases import packed, unpacked
 from tillroll.operators.joins import checked_broadcast
 from tillroll.session import shared_root
 from tillroll.sources.tables import table_path
 
 SHINGLE = 5
 MEET = 3
+# Shingles that a task sorts at once, in a run or when it merges runs.
+RUN = 1 << 20
 # White space within a line, besides the space itself.
 BLANKS = "\t\r\x0b\x0c"
 
@@ -59,33 +69,99 @@ def prefix_size(n: Column, percent: int) -> Column:
     return (n - F.ceil(n * percent / 100) + 1).cast("int")
 
 
-def different_lines(docs: DataFrame, percent: int) -> DataFrame:
-    """``(a, b, place, times, least, keys)`` of every different line: its first place, how often it occurs, and its keys.
+def lowest_shingles(line: pa.Array, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Number of the line and hash of the lowest shingles of all lines, as many as similar lines share ``MEET`` of.
 
-    Keys are the shingles that start with one of the line's lowest words. A line that resembles
-    others shares ``least`` of its keys with them; one of fewer than ``SHINGLE``
-    words has none. As many lowest words are taken as shingles are
-    searched, and each starts one shingle at least.
+    Lines with fewer than ``MEET`` shingles resemble only their equals; made-up hashes bring them to that number.
+    """
+    rows, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for block in blocks(line):
+        start, end, of_line = block_words(block)
+        word = range_hash(block.prefix(), start, end)
+        run = np.zeros(max(0, len(word) - SHINGLE + 1), np.uint64)
+        for k in range(SHINGLE):
+            run = run * BASE + word[k : k + len(run)]
+        row = np.repeat(np.arange(len(block)), np.diff(of_line))
+        whole = row[: len(run)] == row[len(row) - len(run) :]
+        row, run = row[: len(run)][whole], mix(run[whole])
+        order = np.lexsort((run, row))
+        row, run = row[order], run[order]
+        new = np.append(True, (row[1:] != row[:-1]) | (run[1:] != run[:-1]))[: len(row)]
+        row, run = row[new], run[new]
+        n = np.bincount(row, minlength=len(block))
+        first = np.cumsum(n) - n
+        searched = n - -(-n * percent // 100) + MEET
+        low = np.arange(len(row)) - first[row] < searched[row]
+        rows.append(row[low] + block.first)
+        keys.append(run[low])
+        for extra in range(1, MEET):
+            few = np.flatnonzero((n > 0) & (n <= MEET - extra))
+            rows.append(few + block.first)
+            keys.append(run[first[few]] + np.uint64(extra))
+    return np.concatenate(rows), np.concatenate(keys)
+
+
+def shared_keys(key: np.ndarray, mark: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs in order of ``key``; which of them have a key that another ``mark`` has too, and which are the first or last of their key."""
+    order = np.lexsort((mark, key))
+    key, mark = key[order], mark[order]
+    new = np.append(True, (key[1:] != key[:-1]) | (mark[1:] != mark[:-1]))[: len(key)]
+    key, mark = key[new], mark[new]
+    opens = np.append(True, key[1:] != key[:-1])[: len(key)]
+    closes = np.append(opens[1:], True)[: len(key)]
+    return key, mark, ~(opens & closes), opens | closes
+
+
+def lines_that_meet(docs: DataFrame, percent: int, different: int) -> DataFrame:
+    """``a`` of the lines that share ``MEET`` of their lowest shingles with others, of about ``different`` lines.
+
+    A shingle is known by 32 bits of its hash and its part of the hash range. Where
+    many lines of a run share one, they are settled there and two of them stand for all, so
+    no shingle is too frequent for the task that merges its part.
     """
-    starts = F.size("words") - (SHINGLE - 1)
-    found = lines(docs).select("doc_id", "line_no", "a", "b", words(F.col("line")).alias("words"))
-    first = F.slice("words", F.lit(1), F.greatest(starts, F.lit(0)))
-    each = found.select("*", F.sort_array(F.array_distinct(first)).alias("lowest"), first.alias("first"))
-    limit = F.coalesce(F.get("lowest", prefix_size(starts, percent) + (MEET - 2)), F.lit((1 << 63) - 1))
-    least = F.least(F.lit(MEET), F.ceil(F.size("lowest") * percent / 100)).cast("int")
-    each = each.select("doc_id", "line_no", "a", "b", "words", "first", least.alias("least"), limit.alias("limit"))
-    at = F.filter(F.transform("first", lambda w, i: F.when(w <= F.col("limit"), i)), lambda i: i.isNotNull())
-    keys = F.array_distinct(F.transform(at, lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(SHINGLE)])))
-    each = each.select("a", "b", F.struct("doc_id", "line_no").alias("place"), "least", keys.alias("keys"))
-    return each.groupBy("a", "b").agg(F.min("place").alias("place"), F.count("*").alias("times"), F.first("least").alias("least"), F.first("keys").alias("keys"))
+    bits = np.uint64((16 * different // RUN).bit_length())
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def sorted_run() -> pa.RecordBatch:
+            key, mark, shared, outer = shared_keys(np.concatenate([k for k, _ in held]), np.concatenate([m for _, m in held]))
+            found, key, mark = (key[shared], mark[shared]), key[outer], mark[outer]
+            part = (key >> np.uint64(32)).astype(np.int64)
+            starts = np.flatnonzero(np.diff(part, prepend=-1))
+            ends = np.append(starts[1:], len(key))
+            cuts = np.searchsorted(found[0] >> np.uint64(32), np.append(part[starts], 1 << 32).astype(np.uint64))
+            low = key.astype(np.uint32)
+            columns = [[packed(low[s:e]) for s, e in zip(starts, ends)], [mark[s:e].tobytes() for s, e in zip(starts, ends)], [found[1][s:e].tobytes() for s, e in zip(cuts[:-1], cuts[1:])]]
+            return pa.RecordBatch.from_arrays([pa.array(part[starts]), *[pa.array(c, pa.binary()) for c in columns]], ["part", "keys", "marks", "found"])
+
+        for batch in batches:
+            row, key = lowest_shingles(batch.column(1), percent)
+            held.append((key >> (np.uint64(32) - bits), batch.column(0).to_numpy()[row]))
+            size += len(row)
+            if size > RUN:
+                yield sorted_run()
+                held, size = [], 0
+        if held:
+            yield sorted_run()
+
+    def merge(part: pa.Table) -> pa.Table:
+        key = np.concatenate([unpacked(k.as_py()) for k in part["keys"]])
+        marks, found = (np.concatenate([np.frombuffer(m.as_py(), np.int64) for m in part[c]]) for c in ("marks", "found"))
+        _, mark, shared, _ = shared_keys(key, marks)
+        return pa.table({"a": np.concatenate([found, mark[shared]])})
+
+    packed_runs = lines(docs).select("a", "line").mapInArrow(runs, "part long, keys binary, marks binary, found binary")
+    # A line settled in a run can count twice for a shingle, which only lets more lines through.
+    return packed_runs.groupBy("part").applyInArrow(merge, "a long").groupBy("a").count().where(F.col("count") >= MEET).select("a")
 
 
 def resembling(sets: DataFrame, percent: int) -> DataFrame:
-    """``(a, b)`` of each line that resembles an earlier one; ``sets`` has a row ``(a, b, doc_id, line_no, s)`` for each different line."""
-    each = sets.select("a", "b", F.explode("s").alias("key"))
-    counts = each.groupBy("key").count().where("count > 1").checkpoint()
-    ranked = each.join(checked_broadcast(counts), "key").groupBy("a", "b").agg(F.sort_array(F.collect_list(F.struct("count", "key"))).alias("shared"))
-    sized = sets.select("a", "b", "doc_id", "line_no", F.size("s").alias("n")).join(ranked, ["a", "b"])
+    """``(a, b)`` of each line that resembles an earlier one; ``sets`` has ``(a, b, doc_id, line_no, s)`` for each different line, repeated or not."""
+    # A window counts the shingles with one move of them; the rows of a frequent one spill.
+    each = sets.select("a", F.explode("s").alias("key")).withColumn("count", F.count("*").over(Window.partitionBy("key")))
+    ranked = each.where("count > 1").groupBy("a").agg(F.sort_array(F.collect_set(F.struct(F.col("count").cast("int").alias("count"), "key"))).alias("shared"))
+    sized = sets.select("a", "b", "doc_id", "line_no", F.size("s").alias("n")).distinct().join(ranked, "a")
     # The line's own shingles come first in its order, then the shared ones by rarity.
     own = F.col("n") - F.size("shared")
     reach = F.greatest(prefix_size(F.col("n"), percent) - own, F.lit(0))
@@ -125,25 +201,19 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     as one document, whose equal lines of one number are one line.
     """
     shared_root(docs.sparkSession)
-    different = different_lines(docs, percent).checkpoint()
-    first = different.select("a", "b", "place.*", "times")
-
-    # Both sides of the join are dealt by key, so Spark moves the keys only once.
-    keys = different.select("a", "b", "least", F.explode("keys").alias("key")).repartition("key")
-    met = keys.groupBy("key").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low < high").select("key")
-    meeting = keys.join(met.hint("shuffle_hash"), "key", "left_semi").groupBy("a", "b", "least").count().where("count >= least")
-    meeting = first.join(meeting, ["a", "b"], "left_semi").drop("times").checkpoint()
+    places = lines(docs).select("doc_id", "line_no", "a", "b")
+    first = places.groupBy("a", "b").agg(F.min(F.struct("doc_id", "line_no")).alias("place"), F.count("*").alias("times")).select("a", "b", "place.*", "times").checkpoint()
+    meeting = first.drop("times").join(lines_that_meet(docs, percent, first.count()), "a", "left_semi").checkpoint()
 
     texts = docs.select("doc_id", "text").join(checked_broadcast(meeting.select("doc_id").distinct()), "doc_id", "left_semi")
     # Another text under the same id may have another line here; its hashes differ.
     full = lines(texts).join(checked_broadcast(meeting), ["doc_id", "line_no", "a", "b"]).select("a", "b", "doc_id", "line_no", words(F.col("line")).alias("words"))
     shingles = F.transform(F.sequence(F.lit(1), F.size("words") - (SHINGLE - 1)), lambda i: F.xxhash64(F.slice("words", i, SHINGLE)))
-    sets = full.select("a", "b", "doc_id", "line_no", F.array_distinct(shingles).alias("s")).dropDuplicates(["a", "b"]).checkpoint()
+    sets = full.select("a", "b", "doc_id", "line_no", F.array_distinct(shingles).alias("s")).checkpoint()
 
     near = resembling(sets, percent).withColumn("near", F.lit(True))
     verdict = first.join(near, ["a", "b"], "left").where("times > 1 OR near")
     verdict = verdict.select("a", "b", F.when(F.col("near").isNull(), F.struct("doc_id", "line_no")).alias("kept")).checkpoint()
-    places = lines(docs).select("doc_id", "line_no", "a", "b")
     return places.join(checked_broadcast(verdict), ["a", "b"]).where("kept IS NULL OR struct(doc_id, line_no) != kept").select("doc_id", "line_no")
 
 
