@@ -12,9 +12,8 @@ results stay comparable with earlier reports:
   as negatives, so discounts *raise* net revenue;
 * orders on days without a rate are dropped, even when they are in euro.
 
-``CORRECTED`` uses the same operators with sound parameters: any label
-containing ``local`` in any case is local, local money converts at the
-shop's own currency, discounts are subtracted as absolute values, only rows
+``CORRECTED`` converts each discount from the currency its label names (a
+label containing ``local`` in any case means the shop's own), discounts are subtracted as absolute values, only rows
 that actually need a missing rate are dropped and the text ``NaN`` is
 treated as a missing category.
 """
@@ -29,28 +28,16 @@ class Policy:
     name: str
     # Base currency used for "local" money; None means the shop's own currency.
     local_currency: str | None
-    # Whether KPI 2 / KPI 3 convert local discounts (False drops them).
-    convert_local_in_shares: bool
-    # Subtract absolute discounts instead of the signed stored value.
-    absolute_discounts: bool
-    # Treat the category text 'NaN' as missing.
-    nan_category_is_missing: bool
 
 
 AS_WRITTEN = Policy(
     name="as_written",
     local_currency="LKR",
-    convert_local_in_shares=False,
-    absolute_discounts=False,
-    nan_category_is_missing=False,
 )
 
 CORRECTED = Policy(
     name="corrected",
     local_currency=None,
-    convert_local_in_shares=True,
-    absolute_discounts=True,
-    nan_category_is_missing=True,
 )
 
 POLICIES = {p.name: p for p in (AS_WRITTEN, CORRECTED)}
