@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import random
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -25,8 +26,13 @@ from tillroll.sources.tables import table_path
 
 TRAINING_PAGES = 400
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SILENT = frozenset("head script style template noscript iframe object svg math title select textarea button".split())
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br input".split())
+SILENT = frozenset("head script style template noscript iframe object svg title select datalist textarea button annotation annotation-xml".split())
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br input".split())
+# Formulas stand in the line of text around them.
+INLINE |= frozenset("math merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
+#: Elements whose end tag may be missing: the one that a new one ends, and the ones that shelter it.
+ENDS = {"li": ("li", "ul", "ol"), "dd": ("dd", "dl"), "dt": ("dd", "dl"), "tr": ("tr", "table"), "td": ("td", "tr"), "th": ("td", "tr")}
 TAGS = [["article", "main"], ["nav", "menu"], ["header"], ["footer"], ["aside"], ["form", "fieldset"], ["p", "blockquote", "pre"], ["h1", "h2", "h3", "h4", "h5", "h6"], ["ul", "ol", "li", "dl", "dd", "dt"], ["table", "tbody", "tr", "td", "th"], ["dialog"]]
 #: Words in class, id and role that tell what a block is for.
 ATTRIBUTES = [
@@ -39,11 +45,12 @@ ATTRIBUTES = [
     "notice cookie cookies consent gdpr alert modal popup newsletter".split(),
     "form search login subscribe signup".split(),
     "comment comments reply replies respond disqus discussion".split(),
-    "share social tags meta byline".split(),
+    "share social".split(),
+    "author byline dateline meta tags".split(),
 ]
 
 # The groups that usually stand beside the main text.
-ASIDE = np.array([0, 1, 1, 1, 1, 1, 0, 0, 0, 0, 1, 0, 1, 1, 1, 1, 1, 1, 1, 1, 1], float)
+ASIDE = np.array([0, 1, 1, 1, 1, 1, 0, 0, 0, 0, 1, 0, 1, 1, 1, 1, 1, 1, 1, 1, 1, 0], float)
 
 
 @dataclass
@@ -63,6 +70,8 @@ class PageParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html")
         self.open = [self.root]
+        # Where the open elements of each tag stand in ``open``.
+        self.places = defaultdict(list)
         self.links = self.silent = 0
 
     def updatepos(self, i, j):
@@ -70,28 +79,31 @@ class PageParser(HTMLParser):
         return j
 
     def handle_starttag(self, tag, attrs):
-        if tag in SILENT:
-            self.silent += 1
-            self.open.append(Node(tag))
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.close_to("head")
+        if tag in SILENT or self.silent and tag not in INLINE and tag not in VOID:
+            # What stands in a silent element is no part of the page, and ends nothing outside.
+            self.silent += tag in SILENT
+            self.push(Node(tag))
+        elif self.silent:
+            return
         elif tag == "a":
             self.links = 1
         elif tag == "br":
             self.handle_data(" ")
         elif tag not in INLINE and tag not in VOID:
             self.links = 0
-            tags = [n.tag for n in self.open]
-            ends = {"li": ("li", "ul", "ol"), "dd": ("dd", "dl"), "dt": ("dd", "dl"), "tr": ("tr", "table"), "td": ("td", "tr"), "th": ("td", "tr")}.get(tag)
-            if "p" in tags:
+            if self.places["p"]:
                 self.close_to("p")
-            elif ends:
-                last = next((t for t in reversed(tags) if t in ends), None)
-                if last == ends[0]:
+            elif tag in ENDS:
+                last = max(ENDS[tag], key=lambda t: self.places[t][-1] if self.places[t] else 0)
+                if last == ENDS[tag][0]:
                     self.close_to(last)
             names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
             node = Node(tag, frozenset(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())))
             self.open[-1].parts.append(node)
-            self.open.append(node)
-        elif tag in ("hr",):
+            self.push(node)
+        elif tag == "hr":
             self.open[-1].parts.append(Node(tag))
 
     def handle_endtag(self, tag):
@@ -100,12 +112,17 @@ class PageParser(HTMLParser):
         elif tag not in INLINE and tag not in VOID:
             self.close_to(tag)
 
+    def push(self, node):
+        self.places[node.tag].append(len(self.open))
+        self.open.append(node)
+
     def close_to(self, tag):
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag == tag:
-                self.silent -= sum(n.tag in SILENT for n in self.open[k:])
-                del self.open[k:]
-                return
+        """Close the innermost open element with this tag and all inside it; nothing, if there is none."""
+        if self.places[tag]:
+            for node in reversed(self.open[self.places[tag][-1] :]):
+                self.silent -= node.tag in SILENT
+                self.places[node.tag].pop()
+                self.open.pop()
 
     def handle_data(self, data):
         if not self.silent:
@@ -210,7 +227,10 @@ def training_page(rng: random.Random) -> tuple[str, set[int]]:
         body = links() if kind == 1 else rng.choice([words(1, 40), paragraphs(False, 1, 60), links()])
         return block(tag, body, False, named(kind, 1.0 if tag == "div" else 0.5))
 
-    text = block(rng.choice(["h1", "h2"]), words(1, 12), True) + paragraphs(True, 1, rng.choice([8, 80, 200]))
+    def byline() -> str:
+        return block(rng.choice(["div", "p", "address"]), words(1, 12), True, named(10)) if rng.random() < 0.4 else ""
+
+    text = block(rng.choice(["h1", "h2"]), words(1, 12), True) + byline() + paragraphs(True, 1, rng.choice([8, 80, 200])) + byline()
     if rng.random() < 0.3:
         text = block("div", text, True, named(0))
     text += "".join(aside(True) for _ in range(rng.choice([0, 0, 1, 2, 3])))
