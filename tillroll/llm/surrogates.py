@@ -3,14 +3,17 @@
 Every replacement is a permutation of all texts of one format, chosen by a
 secret key: letters become letters of the same script and case, digits become
 digits, card numbers keep their check digit, given names stay within their
-gender. So one original has one surrogate in the whole corpus, two originals
-never share one, and no table of replacements has to be kept or shared.
+gender. What is replaced is an entity's plain form, without spaces, brackets or
+case; its own way of writing is then put back. Names are replaced word by word.
+So one original has one surrogate in the whole corpus, however it is written,
+two originals never share one, and no table of replacements has to be kept.
 """
 
 from __future__ import annotations
 
 import hmac
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -25,6 +28,8 @@ ALPHABETS = [
     "àáâãäåèéêëìíîïòóôõöùúûü", "ÀÁÂÃÄÅÈÉÊËÌÍÎÏÒÓÔÕÖÙÚÛÜ",
     "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
     "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
+    # Hebrew, Arabic, Devanagari, Hiragana, Katakana, Hangul and Han letters.
+    *("".join(map(chr, range(a, b))) for a, b in [(0x5D0, 0x5EB), (0x641, 0x64B), (0x915, 0x93A), (0x3042, 0x3094), (0x30A2, 0x30F4), (0xAC00, 0xD7A4), (0x4E00, 0x9FA6)]),
 ]
 HEX = "0123456789abcdef"
 # Common given names, by gender and script.
@@ -34,10 +39,13 @@ GIVEN_NAMES = [
     "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
     "Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей".split(),
 ]
-FEMALE_TITLES = "Mrs Ms Miss Frau Mme Madame Señora Sra".split()
-MALE_TITLES = "Mr Herr Monsieur Señor Sr".split()
+GENDER = {name.lower(): names for names in GIVEN_NAMES for name in names}
+TITLES = "Mrs Ms Miss Frau Mme Madame Señora Sra Mr Herr Monsieur Señor Sr".split()
+# Country codes of one and two digits; all others have three.
+COUNTRY = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
-NAME = r"[^\W\d_a-zà-ÿа-яα-ω][^\W\d_]+"
+PART = r"[^\W\d_a-zà-ÿа-яα-ω][^\W\d_]+"
+NAME = rf"(?:[A-Z]['’])?{PART}(?:-{PART})*"
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "secret": r"(?<![\w-])(?=[A-Za-z_-]*\d)(?=[\d_-]*[A-Za-z])[A-Za-z0-9_-]{20,}(?![\w-])",
@@ -46,11 +54,13 @@ PATTERNS = {
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\w-])",
     "national_id": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "person": rf"(?<!\w)(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\.? {NAME}(?: {NAME})?",
+    "person": rf"(?<!\w)(?:(?:{'|'.join(TITLES)})\.? {NAME}(?: {NAME})?|(?:(?:{'|'.join(sum(GIVEN_NAMES, []))}) )+{NAME})",
 }
 # What a text must hold for a pattern to be worth a search.
 HINTS = {"email": "@", "person": None} | dict.fromkeys(("secret", "iban", "ip", "card", "phone", "national_id"), r"\d")
-ORDER = ["email", "secret", "iban", "ip", "card", "phone", "national_id", "person"]
+ORDER = ["email", "iban", "secret", "ip", "card", "phone", "national_id", "person"]
+# Characters that only set out an entity.
+LAYOUT = {"iban": " ", "card": " -", "phone": " .()-", "national_id": "-"}
 
 
 class Permutation:
@@ -80,7 +90,7 @@ class Permutation:
         size, value = 1, 0
         for c, letters in zip(text, sets, strict=True):
             size, value = size * len(letters), value * len(letters) + letters.index(c)
-        shape = f"{kind}|{'|'.join(sets)}"
+        shape = f"{kind}|{'|'.join(letters[0] for letters in sets)}"
         while True:
             value = self(value, size, shape)
             rest, out = value, []
@@ -96,43 +106,100 @@ def passes_luhn(text: str) -> bool:
     return sum(digits[::2]) % 10 == -sum(sum(divmod(2 * d, 10)) for d in digits[1::2]) % 10
 
 
+def iban_check(country: str, account: str) -> int:
+    return 98 - int("".join(str(int(c, 36)) for c in f"{account}{country}00")) % 97
+
+
+def plain(text: str, kind: str) -> str:
+    """An entity without its layout: equal for all ways to write the same one."""
+    if kind == "secret":
+        return text
+    if kind == "ip":
+        return ".".join(str(int(n)) for n in text.split("."))
+    if kind == "person":
+        text = " ".join(re.findall(r"[^\W\d_]+", text[title_length(text) :]))
+    return "".join(c.lower() if len(c.lower()) == 1 else c for c in text if c not in LAYOUT.get(kind, ""))
+
+
+def title_length(person: str) -> int:
+    title = person.partition(" ")[0]
+    return len(title) + 1 if title.rstrip(".") in TITLES and title != person else 0
+
+
+def written_like(new: str, text: str, layout: str = "") -> str:
+    """The plain form ``new`` with the layout and the capitals of ``text``."""
+    letters = iter(new)
+    return "".join(c if c in layout else n.upper() if c.isupper() and len((n := next(letters)).upper()) == 1 else n if c.isupper() else next(letters) for c in text)
+
+
+def name_surrogate(word: str, keyed: Permutation) -> str:
+    """One word of a name: a listed given name becomes one of the same gender, any other word an unlisted one."""
+    listed = GENDER.get(word.lower())
+    if listed:
+        new = listed[keyed([n.lower() for n in listed].index(word.lower()), len(listed), listed[0])]
+        return new.upper() if word.isupper() else new
+    return written_like(keyed.text(plain(word, "word"), "name", fits=lambda t: t not in GENDER), word)
+
+
 def surrogate(text: str, kind: str, keyed: Permutation) -> str:
     """The replacement of one entity."""
-    if kind == "email":
-        name, _, domain = text.rpartition("@")
-        site, _, top = domain.rpartition(".")
-        return f"{keyed.text(name, 'name')}@{keyed.text(site, 'site')}.{top}"
+    if kind == "person":
+        title = title_length(text)
+        return text[:title] + re.sub(r"[^\W\d_]+", lambda m: name_surrogate(m[0], keyed), text[title:])
+    bare = plain(text, kind)
     if kind == "secret":
-        return keyed.text(text, kind, [HEX] if set(text) <= set(HEX) else ALPHABETS)
+        in_hex = set(text) <= set(HEX)
+        return keyed.text(text, kind, [HEX] if in_hex else ALPHABETS, lambda t: (set(t) <= set(HEX)) == in_hex)
     if kind == "ip":
-        value = keyed(int.from_bytes(bytes(map(int, text.split(".")))), 1 << 32, kind)
+        value = keyed(int.from_bytes(bytes(map(int, bare.split(".")))), 1 << 32, kind)
         return ".".join(map(str, value.to_bytes(4)))
-    if kind == "iban":
-        return text[:2] + keyed.text(text[2:], kind)
-    if kind == "card":
-        return text[0] + keyed.text(text[1:], kind + text[0], fits=lambda t, valid=passes_luhn(text): passes_luhn(text[0] + t) == valid)
-    if kind == "phone" and text[0] == "+":
-        country = re.match(r"\+\d{1,3}(?=\D)|\+\d", text)[0]
-        return country + keyed.text(text[len(country) :], kind + country)
-    if kind == "person":
-        title, *names = text.split(" ")
-        given = next((names_ for names_ in GIVEN_NAMES if names[0] in names_), None)
-        first = given[keyed(given.index(names[0]), len(given), given[0])] if given else keyed.text(names[0], kind)
-        return " ".join([title, first, *(keyed.text(n, "surname") for n in names[1:])])
-    return keyed.text(text, kind)
+    if kind == "email":
+        name, _, domain = bare.rpartition("@")
+        site, _, top = domain.rpartition(".")
+        new = f"{keyed.text(name, 'mailbox')}@{keyed.text(site, 'site')}.{top}"
+    elif kind == "iban":
+        # Wrong check digits stay wrong by as much.
+        account = keyed.text(bare[4:], kind)
+        check = int(bare[2:4]) - iban_check(bare[:2], bare[4:]) + iban_check(bare[:2], account)
+        new = f"{bare[:2]}{check % 100:02}{account}"
+    elif kind == "card":
+        new = bare[0] + keyed.text(bare[1:], kind + bare[0], fits=lambda t, valid=passes_luhn(bare): passes_luhn(bare[0] + t) == valid)
+    elif kind == "phone" and bare[0] == "+":
+        country = re.match(COUNTRY, bare)[0]
+        new = country + keyed.text(bare[len(country) :], kind)
+    else:
+        new = keyed.text(bare, kind)
+    return written_like(new, text, LAYOUT.get(kind, ""))
 
 
 def entities(text: str) -> list[tuple[int, int, str]]:
-    """Start, end and kind of every entity; where two overlap, the one of the earlier kind in ``ORDER``."""
+    """Start, end and kind of every entity; where two overlap, the one of the earlier kind in ``ORDER``.
+
+    A person is found by a title or a listed given name. The words of such a
+    name are then persons wherever they stand alone in the text with a capital,
+    unless the text also has them in lower case, as an ordinary word.
+    """
     found: list[tuple[int, int, str]] = []
+
+    def add(start: int, end: int, kind: str) -> None:
+        k = bisect_left(found, (start,))
+        if (k == 0 or found[k - 1][1] <= start) and (k == len(found) or found[k][0] >= end):
+            found.insert(k, (start, end, kind))
+
     digit = re.search(r"\d", text) is not None
     for kind in ORDER:
         if HINTS[kind] == "@" and "@" not in text or HINTS[kind] == r"\d" and not digit:
             continue
         for m in COMPILED[kind].finditer(text):
-            if all(m.end() <= a or m.start() >= b for a, b, _ in found):
-                found.append((m.start(), m.end(), kind))
-    return sorted(found)
+            add(*m.span(), kind)
+    names = {w for a, b, kind in found if kind == "person" for w in re.findall(PART, text[a + title_length(text[a:b]) : b])}
+    if names:
+        words = set(re.findall(r"[^\W\d_]+", text))
+        names = {w.lower() for w in names if w.lower() == w or w.lower() not in words}
+        for m in re.finditer(rf"(?<!\w){PART}(?!\w)", text):
+            if m[0].lower() in names:
+                add(*m.span(), "person")
+    return found
 
 
 COMPILED = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
@@ -143,14 +210,13 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
 
     Returns all columns of ``docs`` with the new ``text``, then ``entities``: an
     array of ``(kind, start, surrogate, mark)`` with the place in the new
-    text and a keyed digest of the original. A column of that name is
-    replaced. A null text stays null, with no entities; a text without
-    entities stays as it is. A surrogate met with two originals stops the
-    job; ``surrogate_clashes`` checks the same for the whole corpus.
+    text and a keyed digest of the original, the same for all ways to write
+    it. A column of that name is replaced. A null text stays null, with no
+    entities; a text without entities stays as it is.
     """
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keyed, seen = Permutation(key.encode()), {}
+        keyed = Permutation(key.encode())
         for batch in batches:
             texts, lists = [], []
             for text in batch.column(at).to_pylist():
@@ -158,9 +224,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
                 for a, b, kind in entities(text or ""):
                     original = text[a:b]
                     new = surrogate(original, kind, keyed)
-                    mark = hmac.digest(key.encode(), f"{kind}|{original}".encode(), "sha256").hex()[:32]
-                    if len(seen) < 100_000 and seen.setdefault((kind, new), mark) != mark:
-                        raise ValueError(f"two originals of kind {kind} share a surrogate")
+                    mark = hmac.digest(key.encode(), f"{kind}|{plain(original, kind)}".encode(), "sha256").hex()[:32]
                     out += [text[end:a], new]
                     size += a - end
                     listed.append({"kind": kind, "start": size, "surrogate": new, "mark": mark})
@@ -179,17 +243,26 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
 
 
 def surrogate_clashes(replaced: DataFrame) -> DataFrame:
-    """``(kind, surrogate)`` that stand for more than one original in the whole corpus; empty if all is well."""
-    found = replaced.select(F.explode("entities").alias("e")).groupBy("e.kind", "e.surrogate")
-    return found.agg(F.min("e.mark").alias("low"), F.max("e.mark").alias("high")).where("low != high").drop("low", "high")
+    """``(kind, surrogate)`` that stand for more than one original in the whole corpus; empty if all is well.
+
+    Surrogates are compared without their layout, as originals are.
+    """
+    found = replaced.select(F.explode("entities").alias("e")).select("e.*")
+    bare = F.when(F.col("kind").isin(*LAYOUT), F.regexp_replace("surrogate", "[ .()-]", "")).otherwise(F.col("surrogate"))
+    found = found.withColumn("surrogate", F.when(F.col("kind") == "secret", bare).otherwise(F.lower(bare))).groupBy("kind", "surrogate")
+    return found.agg(F.min("mark").alias("low"), F.max("mark").alias("high")).where("low != high").drop("low", "high")
 
 
 def documents_with_surrogates(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its personal data and secrets replaced, and what was found in it.
 
     The key is the setting ``spark.tillroll.surrogate.key``; without it, a
-    fixed one serves, which hides nothing from readers of this code.
+    fixed one serves, which hides nothing from readers of this code. All
+    surrogates are compared first, and the job ends if two originals share one.
     """
     docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text")
     replaced = replace_entities(docs, spark.conf.get("spark.tillroll.surrogate.key", "not a secret"))
+    clash = surrogate_clashes(replaced).first()
+    if clash:
+        raise ValueError(f"two originals of kind {clash.kind} share a surrogate")
     return replaced.select("doc_id", "text", F.size("entities").alias("n_entities"), F.array_sort(F.array_distinct("entities.kind")).alias("kinds"))
