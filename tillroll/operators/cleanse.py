@@ -87,7 +87,7 @@ def ad_costs_from_sheets(rows: DataFrame) -> DataFrame:
     return cleanse_ad_costs(named, extra=("path", "sheet_row"))
 
 
-def latest_shop_rows(raw: DataFrame) -> DataFrame:
+def latest_shop_rows(raw: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """The latest snapshot row of every shop (shop_id, shop_name, local_currency, exported_at).
 
     ``max`` over a struct led by exported_at picks the newest row per shop
@@ -95,16 +95,17 @@ def latest_shop_rows(raw: DataFrame) -> DataFrame:
     identical, so the remaining struct fields never decide.
     """
     latest = F.max(F.struct("exported_at", "shop_name", "local_currency")).alias("s")
-    return raw.groupBy("shop_id").agg(latest).select(
-        "shop_id", "s.shop_name", "s.local_currency", "s.exported_at"
+    return raw.groupBy(*per, "shop_id").agg(latest).select(
+        *per, "shop_id", "s.shop_name", "s.local_currency", "s.exported_at"
     )
 
 
-def cleanse_shops(raw: DataFrame) -> DataFrame:
-    """Shop register -> ``shops``: latest snapshot, brand and market, tidy currency."""
-    latest = latest_shop_rows(raw)
+def cleanse_shops(raw: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """Shop register -> ``shops``: latest snapshot (within each value of ``per``), brand and market, tidy currency."""
+    latest = latest_shop_rows(raw, per)
     brand, market = split_shop_name("shop_name")
     return latest.select(
+        *per,
         F.col("shop_id").cast("bigint").alias("shop_id"),
         brand.alias("shop_name"),
         market.alias("market"),
@@ -112,19 +113,20 @@ def cleanse_shops(raw: DataFrame) -> DataFrame:
     )
 
 
-def cleanse_rates(raw: DataFrame) -> DataFrame:
+def cleanse_rates(raw: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """Raw daily rates -> ``rates`` (see :func:`latest_rates`)."""
-    return latest_rates(raw).drop("fetched_at")
+    return latest_rates(raw, per).drop("fetched_at")
 
 
-def latest_rates(raw: DataFrame) -> DataFrame:
-    """One valid, latest-fetched rate per (day, base, quote), with its ``fetched_at``.
+def latest_rates(raw: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """One valid, latest-fetched rate per (day, base, quote) and ``per``, with its ``fetched_at``.
 
     A row is valid when its date parses and its rate is a number above zero;
     invalid rows never win. Among valid rows the latest fetched_at wins, then
     the largest rate. 1 ``base`` = ``rate`` ``quote``.
     """
     typed = raw.select(
+        *per,
         parse_date("rate_date").alias("rate_date"),
         F.col("base"),
         F.col("quote"),
@@ -132,8 +134,8 @@ def latest_rates(raw: DataFrame) -> DataFrame:
         F.col("fetched_at"),
     ).where(F.col("rate_date").isNotNull() & (F.col("rate_value") > 0))
     best = F.max(F.struct("fetched_at", "rate_value")).alias("best")
-    return typed.groupBy("rate_date", "base", "quote").agg(best).select(
-        "rate_date", "base", "quote",
+    return typed.groupBy(*per, "rate_date", "base", "quote").agg(best).select(
+        *per, "rate_date", "base", "quote",
         round_half_up(F.col("best.rate_value"), 8, RATE_TYPE).alias("rate"),
         F.col("best.fetched_at").alias("fetched_at"),
     )

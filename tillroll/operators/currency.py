@@ -51,9 +51,10 @@ def fixed_base_rates(rates: DataFrame, base: str, date_col: str) -> DataFrame:
     )
 
 
-def eur_rates_by_currency(rates: DataFrame, currency_col: str, date_col: str) -> DataFrame:
+def eur_rates_by_currency(rates: DataFrame, currency_col: str, date_col: str, per: tuple[str, ...] = ()) -> DataFrame:
     """(currency_col, date_col, rate_to_eur) for every base quoted in euro."""
     return select_rates(rates, quotes=[REPORTING_CURRENCY]).select(
+        *per,
         F.col("base").alias(currency_col),
         F.col("rate_date").alias(date_col),
         F.col("rate").alias("rate_to_eur"),
@@ -85,16 +86,18 @@ def attach_own_currency_rate(
     date_col: str,
     needs_rate: Column,
     currency_col: str = "currency",
+    per: tuple[str, ...] = (),
 ) -> DataFrame:
     """Attach ``rate`` (decimal(14,8)) converting each row's own currency to euro.
 
     ``needs_rate`` marks rows that must be converted; for them the rate of
     (currency, date) is looked up, a euro currency converts at 1, and a row
     whose rate is missing (no rate that day, NULL date or NULL currency) is
-    dropped. Rows that need no rate get 1.
+    dropped. Rows that need no rate get 1. With ``per``, rates hold only for
+    rows that are equal in these columns.
     """
-    lookup = eur_rates_by_currency(rates, currency_col, date_col)
-    joined = join_dimension(fact, lookup, [currency_col, date_col], "left")
+    lookup = eur_rates_by_currency(rates, currency_col, date_col, per)
+    joined = join_dimension(fact, lookup, [*per, currency_col, date_col], "left")
     is_eur = F.col(currency_col) == F.lit(REPORTING_CURRENCY)
     must_convert = needs_rate & ~F.coalesce(is_eur, F.lit(False))
     one = F.lit(1).cast(RATE_TYPE)

@@ -47,27 +47,28 @@ def enrich_orders(orders: DataFrame, shops: DataFrame, rates: DataFrame) -> Data
     )
 
 
-def with_named_currency(orders: DataFrame, rates: DataFrame) -> DataFrame:
+def with_named_currency(orders: DataFrame, rates: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """Add ``given_in``, the currency that the label of a discount names; ``orders`` have their shop's ``currency``."""
     coded = orders.withColumn("label_code", F.upper(strip_non_alnum("discount_currency")))
-    bases = rates.select(F.col("base").alias("label_code"), F.col("base").alias("named")).distinct()
-    joined = join_dimension(coded, bases, "label_code", "left")
+    bases = rates.select(*per, F.col("base").alias("label_code"), F.col("base").alias("named")).distinct()
+    joined = join_dimension(coded, bases, [*per, "label_code"], "left")
     local = F.coalesce(F.col("label_code").contains("LOCAL"), F.lit(False))
     given_in = F.when(local, F.col("currency")).otherwise(F.coalesce("named", F.lit(REPORTING_CURRENCY)))
     return joined.withColumn("given_in", given_in).drop("label_code", "named")
 
 
-def orders_at_named_currency(orders: DataFrame, shops: DataFrame, rates: DataFrame) -> DataFrame:
+def orders_at_named_currency(orders: DataFrame, shops: DataFrame, rates: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """Orders of known shops with each discount converted from the currency its label names.
 
     A label that contains 'local' means the shop's currency, one that equals a
     base currency of ``rates`` (reduced to letters and digits, in any case) means
     that one, and all others mean euro. An order is dropped if the rate of its
     discount's currency is missing on its day. Columns as in :func:`enrich_orders`.
+    With ``per``, shops and rates hold only for orders that are equal in these columns.
     """
     base = fill_missing(orders, ["product_category"], NOT_DEFINED, null_tokens=["NaN"])
-    with_shop = join_dimension(base, shops.select("shop_id", "market", "currency"), "shop_id", "inner")
-    with_rate = attach_own_currency_rate(with_named_currency(with_shop, rates), rates, "order_date", F.lit(True), "given_in")
+    with_shop = join_dimension(base, shops.select(*per, "shop_id", "market", "currency"), [*per, "shop_id"], "inner")
+    with_rate = attach_own_currency_rate(with_named_currency(with_shop, rates, per), rates, "order_date", F.lit(True), "given_in", per)
     discount = F.abs(F.coalesce(F.col("discount"), F.lit(0).cast("decimal(18,6)"))) * F.col("rate")
     return with_rate.withColumns({"gross_eur": F.col("revenue_before_discount"), "discount_eur": discount, "net_eur": F.col("revenue_before_discount") - discount})
 

@@ -78,8 +78,8 @@ def ad_cost_entries(raw: DataFrame) -> DataFrame:
     ).where(F.col("date").isNotNull())
 
 
-def settle_ad_costs(entries: DataFrame) -> DataFrame:
-    """One latest entry per (date, shop_id).
+def settle_ad_costs(entries: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """One latest entry per (date, shop_id) and ``per``.
 
     The newest load wins (then the greater source file); ``restated`` tells
     whether the key ever carried more than one amount text (NULL counts as a
@@ -87,13 +87,13 @@ def settle_ad_costs(entries: DataFrame) -> DataFrame:
     """
     latest = F.max(F.struct("loaded_at", "source_file", "advertising_costs")).alias("latest")
     texts = (F.count_distinct("advertising_costs") + F.max(F.col("advertising_costs").isNull().cast("int")))
-    grouped = entries.groupBy(*COST_KEYS).agg(latest, (F.bool_or("restated") | (texts > 1)).alias("restated"))
-    return grouped.select(*COST_KEYS, "latest.advertising_costs", "latest.source_file", "latest.loaded_at", "restated")
+    grouped = entries.groupBy(*per, *COST_KEYS).agg(latest, (F.bool_or("restated") | (texts > 1)).alias("restated"))
+    return grouped.select(*per, *COST_KEYS, "latest.advertising_costs", "latest.source_file", "latest.loaded_at", "restated")
 
 
-def typed_ad_costs(settled: DataFrame) -> DataFrame:
+def typed_ad_costs(settled: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     amount = parse_money("advertising_costs").alias("advertising_costs_local_currency")
-    return settled.select(*COST_KEYS, amount, "source_file", "loaded_at", "restated")
+    return settled.select(*per, *COST_KEYS, amount, "source_file", "loaded_at", "restated")
 
 
 def latest_ad_costs(raw: DataFrame) -> DataFrame:

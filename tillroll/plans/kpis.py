@@ -100,14 +100,15 @@ def revenue_share_from_enriched(enriched: DataFrame) -> DataFrame:
     )
 
 
-def converted_ad_costs(ad_costs: DataFrame, shops: DataFrame, rates: DataFrame) -> DataFrame:
+def converted_ad_costs(ad_costs: DataFrame, shops: DataFrame, rates: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """Ad costs of known shops converted from the shop's currency to euro.
 
     Adds market, currency, rate and ``ad_cost_eur`` (exact decimal). Rows
-    needing a missing rate are dropped; a NULL cost stays NULL.
+    needing a missing rate are dropped; a NULL cost stays NULL. With ``per``,
+    shops and rates hold only for costs that are equal in these columns.
     """
-    with_shop = join_dimension(ad_costs, shops.select("shop_id", "market", "currency"), "shop_id", "inner")
-    converted = attach_own_currency_rate(with_shop, rates, "date", F.lit(True))
+    with_shop = join_dimension(ad_costs, shops.select(*per, "shop_id", "market", "currency"), [*per, "shop_id"], "inner")
+    converted = attach_own_currency_rate(with_shop, rates, "date", F.lit(True), per=per)
     return converted.withColumn("ad_cost_eur", F.col("advertising_costs_local_currency") * F.col("rate"))
 
 

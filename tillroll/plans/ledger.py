@@ -9,20 +9,22 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import strip_non_alnum, utc_date
+from tillroll.operators.aggregates import ratio
 from tillroll.operators.cleanse import cleanse_rates, cleanse_shops
 from tillroll.operators.enrich import orders_at_named_currency
-from tillroll.plans.cleansing import latest_ad_costs
-from tillroll.plans.etl import kpi_long_form
+from tillroll.plans.cleansing import ad_cost_entries, settle_ad_costs, typed_ad_costs
 from tillroll.plans.inputs import Inputs
-from tillroll.plans.kpis import cost_revenue_ratio_from_enriched, revenue_share_from_enriched, total_revenue_from_enriched
+from tillroll.plans.kpis import converted_ad_costs
 from tillroll.session import output_path
 from tillroll.sinks.keyed import KeyedTable
 
 LEDGER_SCHEMA = "as_of date, kpi string, label string, value double"
+# Every step below works on all months at once, each with its own state of the tables.
+PER = ("as_of",)
 
 
 def order_totals(lines: DataFrame) -> DataFrame:
@@ -35,36 +37,56 @@ def order_totals(lines: DataFrame) -> DataFrame:
     """
     zero = F.lit(0).cast("decimal(18,6)")
     once = lines.select(
-        "source_file", "source_row", F.last_day(utc_date("loaded_at")).alias("as_of"), "order_date", "shop_id", "product_category",
+        "source_file", "source_row", F.last_day(utc_date("loaded_at")).alias("loaded"), "order_date", "shop_id", "product_category",
         F.upper(strip_non_alnum("discount_currency")).alias("discount_currency"),
         "revenue_before_discount", F.abs(F.coalesce("discount", zero)).alias("discount"),
     ).dropDuplicates(["source_file", "source_row"])
     # Sums that a rate can be multiplied with exactly.
     sums = [F.sum(c).cast("decimal(23,6)").alias(c) for c in ("revenue_before_discount", "discount")]
-    return once.groupBy("as_of", "order_date", "shop_id", "product_category", "discount_currency").agg(*sums)
+    return once.groupBy("loaded", "order_date", "shop_id", "product_category", "discount_currency").agg(*sums)
 
 
-def kpis_known_at(inputs: Inputs, totals: DataFrame, as_of: dt.date) -> DataFrame:
-    """The KPIs under the corrected policy from what was loaded up to the end of ``as_of``."""
+def known_by(rows: DataFrame, since: Column, months: list[dt.date]) -> DataFrame:
+    """Every row once for each of ``months`` by whose end it was there, as ``as_of``."""
+    return rows.withColumn("as_of", F.explode(F.filter(F.array(*map(F.lit, months)), lambda m: m >= since)))
 
-    def known(table: str, since: str) -> DataFrame:
-        return inputs.raw(table).where(utc_date(since) <= F.lit(as_of))
 
-    shops = cleanse_shops(known("shop_list", "exported_at")).checkpoint()
-    rates = cleanse_rates(known("fx_rates", "fetched_at")).checkpoint()
-    orders = orders_at_named_currency(totals.where(F.col("as_of") <= F.lit(as_of)), shops, rates)
-    # The ratio needs totals only, and all three sum the same columns.
-    sold = orders.groupBy("market", "product_category").agg(F.sum("gross_eur").alias("gross_eur"), F.sum("discount_eur").alias("discount_eur")).checkpoint()
-    ratio = cost_revenue_ratio_from_enriched(sold, latest_ad_costs(known("ad_spend", "loaded_at")), shops, rates)
-    entries = kpi_long_form(total_revenue_from_enriched(sold), revenue_share_from_enriched(sold), ratio)
-    return entries.select(F.lit(as_of).alias("as_of"), "kpi", "label", "value")
+def kpis_known_at(inputs: Inputs, months: list[dt.date]) -> DataFrame:
+    """The KPIs under the corrected policy from what was loaded up to the end of each of ``months``."""
+
+    def known(rows: DataFrame, since: str) -> DataFrame:
+        return known_by(rows, utc_date(since), months)
+
+    shops = cleanse_shops(known(inputs.raw("shop_list"), "exported_at"), PER).checkpoint()
+    rates = cleanse_rates(known(inputs.raw("fx_rates"), "fetched_at"), PER).checkpoint()
+    totals = known_by(order_totals(inputs.order_lines()).checkpoint(), F.col("loaded"), months)
+    gross, discount = F.sum("gross_eur"), F.sum("discount_eur")
+    sold = orders_at_named_currency(totals, shops, rates, PER).groupBy("as_of", "market", "product_category").agg(gross.alias("gross_eur"), discount.alias("discount_eur")).checkpoint()
+    costs = typed_ad_costs(settle_ad_costs(known(ad_cost_entries(inputs.raw("ad_spend")), "loaded_at"), PER), PER)
+    spend = converted_ad_costs(costs, shops, rates, PER).groupBy("as_of").agg(F.sum("ad_cost_eur").alias("spend"))
+
+    def entries(rows: DataFrame, kpi: str, label: Column, value: Column) -> DataFrame:
+        return rows.select("as_of", F.lit(kpi).alias("kpi"), label.cast("string").alias("label"), value.cast("double").alias("value"))
+
+    markets = sold.groupBy("as_of", "market").agg((gross - discount).alias("net"))
+    categories = sold.groupBy("as_of", "product_category").agg((gross - discount).alias("net"))
+    share = F.try_divide(F.col("net").cast("double") * 100, F.sum("net").over(Window.partitionBy("as_of")).cast("double"))
+    # A month whose orders all fell out still has a ratio, which is null.
+    every = inputs.spark.createDataFrame([(m,) for m in months], "as_of date")
+    whole = every.join(sold.groupBy("as_of").agg(gross.alias("gross"), discount.alias("discount")), "as_of", "left").join(spend, "as_of", "left").na.fill(0, ["discount", "spend"])
+    return (
+        entries(markets, "total_revenue", F.col("market"), F.col("net"))
+        .union(entries(categories, "category_revenue", F.col("product_category"), F.col("net")))
+        .union(entries(categories, "revenue_share", F.col("product_category"), share))
+        .union(entries(whole, "crr", F.lit(None), ratio(F.col("spend") + F.col("discount"), F.col("gross") - F.col("discount"))))
+    )
 
 
 def kpi_ledger_by_month_end(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Book the KPIs of every month with order loads that the ledger lacks, and return the whole ledger.
 
-    Each month is booked in one atomic step, so a run that stopped leaves whole
-    months only, and the next one goes on with the first that is missing.
+    The missing months are booked in one atomic step, so a run that stopped leaves
+    the ledger as it was, and booked months are never computed again.
     """
     inputs = Inputs(spark, root)
     ledger = KeyedTable(spark, out or output_path(spark, root, "kpi_ledger"), ["as_of"])
@@ -73,8 +95,6 @@ def kpi_ledger_by_month_end(spark: SparkSession, root: str, out: str | None = No
     loaded = inputs.raw("order_rows").select(F.last_day(utc_date("loaded_at")).alias("as_of")).distinct()
     missing = sorted({r.as_of for r in loaded.collect()} - booked)
     if missing:
-        totals = order_totals(inputs.order_lines()).checkpoint()
-        for as_of in missing:
-            ledger.merge(kpis_known_at(inputs, totals, as_of), lambda rows: rows, unseen=True)
+        ledger.merge(kpis_known_at(inputs, missing), lambda rows: rows, unseen=True)
         held = ledger.read()
     return spark.createDataFrame([], LEDGER_SCHEMA) if held is None else held.select("as_of", "kpi", "label", "value")
