@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.hashing import Block, anchored_runs, blocks, range_hash
-from tillroll.llm.suffixes import previous_factors
+from tillroll.llm.suffixes import prefix_ranks, previous_factors
 from tillroll.operators.joins import checked_broadcast
 from tillroll.session import shared_root
 from tillroll.sources.tables import table_path
@@ -96,9 +96,10 @@ def matches_in_buckets(found: DataFrame, buckets: int, length: int, keep_first:
         at = block.ends[row] + offset
         # Rows are in order of place, and runs of a document don't overlap in their starts.
         place = np.arange(len(row))
-        hit = previous_factors(block.data, at, place, length) >= length
+        ranks = prefix_ranks(block.data, length)
+        hit = previous_factors(ranks, at, place, length) >= length
         if not keep_first:
-            hit |= previous_factors(block.data, at, -place, length) >= length
+            hit |= previous_factors(ranks, at, -place, length) >= length
             hit &= ~copied[row]
         edge = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8)))
         first, last = edge[::2], edge[1::2] - 1

@@ -17,21 +17,27 @@ def nearest_smaller(values: list[int]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(before, np.int64), np.array(after, np.int64)
 
 
-def previous_factors(data: np.ndarray, starts: np.ndarray, position: np.ndarray, length: int) -> np.ndarray:
+def prefix_ranks(data: np.ndarray, length: int) -> list[np.ndarray]:
+    """For each power of two up to ``length``, the order of the strings of that many bytes at every place."""
+    # Each level pairs up the one before.
+    ranks, span = [data.astype(np.int64)], 1
+    while 2 * span <= length:
+        low = ranks[-1]
+        ranks.append(np.unique(low[:-span] << 32 | low[span:], return_inverse=True)[1].astype(np.int64))
+        span *= 2
+    return ranks
+
+
+def previous_factors(ranks: list[np.ndarray], starts: np.ndarray, position: np.ndarray, length: int) -> np.ndarray:
     """Longest match of each string with one of smaller ``position``, up to ``length`` bytes.
 
-    The strings are ``data[s : s + length]`` for every ``s`` in ``starts``.
-    In suffix order, the longest earlier match of a string is with the
+    The strings are the ``length`` bytes from every place in ``starts`` on, in the data that
+    ``ranks`` were made from by ``prefix_ranks``. In suffix order, the longest earlier match of a string is with the
     nearest neighbour, before or after it, whose position is smaller.
     """
     if not len(starts):
         return np.zeros(0, np.int64)
-    # ranks[k][i] orders the 2**k bytes from i on; each level pairs up the one before.
-    ranks, span = [data.astype(np.int64)], 1
-    while 2 * span <= length:
-        low = ranks[-1]
-        ranks.append(np.unique(low[:-span] << 32 | low[span:], return_inverse=True)[1].astype(np.int64))
-        span *= 2
+    span = 1 << (len(ranks) - 1)
     order = np.lexsort((position, ranks[-1][starts + length - span], ranks[-1][starts]))
     at, places = starts[order], np.argsort(np.argsort(position[order], kind="stable"), kind="stable").tolist()
 
