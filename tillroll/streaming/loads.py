@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleanse import cleanse_orders
+from tillroll.operators.copies import ORDER_KEYS, without_copies
 from tillroll.operators.enrich import enrich_orders
 from tillroll.operators.joins import checked_broadcast
 from tillroll.plans.inputs import Inputs
@@ -28,8 +29,6 @@ from tillroll.session import output_path
 from tillroll.sources.tables import read_table_stream
 from tillroll.streaming.upsert_log import BATCH_COL, latest_per_key, read_log, write_batch
 
-ORDER_KEYS = ["source_file", "source_row"]
-
 # Files per micro-batch, so a large backlog is worked off in bounded batches.
 MAX_FILES_PER_TRIGGER = 1000
 
@@ -55,7 +54,7 @@ def unseen_rows(batch: DataFrame, log_dir: str, batch_id: int) -> DataFrame:
     Only the keys of the files in the batch are read from the log; a replayed
     batch isn't compared with its own earlier attempt.
     """
-    rows = batch.dropDuplicates(ORDER_KEYS)
+    rows = without_copies(batch)
     log = read_log(batch.sparkSession, log_dir)
     if log is None:
         return rows
@@ -69,15 +68,15 @@ def stream_cleanse_orders(
 ) -> DataFrame:
     """Cleanse order rows as files land, appending each file row once to the cleansed table."""
     home = _home(spark, "cleanse_orders", root, home)
-    stream = cleanse_orders(read_table_stream(spark, root, "order_rows", max_files), keep_lineage=True)
+    stream = read_table_stream(spark, root, "order_rows", max_files)
     target = posixpath.join(home, "order_data")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        write_batch(unseen_rows(batch, target, batch_id), target, batch_id)
+        write_batch(cleanse_orders(unseen_rows(batch, target, batch_id), keep_lineage=True), target, batch_id)
 
     _run(stream.writeStream.foreachBatch(append), posixpath.join(home, "_checkpoint"))
     log = read_log(spark, target)
-    return spark.createDataFrame([], stream.schema) if log is None else log.drop(BATCH_COL)
+    return spark.createDataFrame([], cleanse_orders(stream, keep_lineage=True).schema) if log is None else log.drop(BATCH_COL)
 
 
 # ---------------------------------------------------------------- daily revenue
