@@ -54,15 +54,23 @@ class KeyedTable:
         per key. With ``unseen``, the table has none of the keys, and the rows are added to their parts.
         """
         shared_root(self.spark)
-        new = rows.checkpoint()
         part = F.pmod(F.xxhash64(*self.by), F.lit(self.parts)).cast("int")
-        parts = {r[0] for r in new.select(part).distinct().collect()}
-        if not parts:
-            return False
-        old = None if unseen else self.read(parts)
-        settled = settle(new if old is None else new.unionByName(old))
+        if not unseen:
+            rows = rows.checkpoint()
+            parts = {r[0] for r in rows.select(part).distinct().collect()}
+            if not parts:
+                return False
+            old = self.read(parts)
+            rows = rows if old is None else rows.unionByName(old)
         folder = uuid.uuid4().hex
-        settled.withColumn(PART, part).repartition(PART).write.partitionBy(PART).parquet(posixpath.join(self.path, "data", folder))
+        path = posixpath.join(self.path, "data", folder)
+        # Brings the rows of a part together, but divides large parts among several tasks.
+        settle(rows).withColumn(PART, part).hint("rebalance", F.col(PART)).write.partitionBy(PART).parquet(path)
+        if unseen:
+            written = read_table_if_complete(self.spark, path)
+            parts = set() if written is None else {r[0] for r in written.select(PART).distinct().collect()}
+            if not parts:
+                return False
         self._publish(folder, parts, not unseen)
         return True
 

@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleanse import ORDER_DATA_COLUMNS, cleanse_orders
+from tillroll.operators.copies import ORDER_KEYS, settle_copies
 from tillroll.plans.inputs import Inputs
 from tillroll.session import output_path, shared_root
 from tillroll.sinks.keyed import KeyedTable
 from tillroll.sinks.stage import read_table_if_complete
 from tillroll.streaming.upsert_log import latest_per_key
 
-ORDER_KEYS = ["source_file", "source_row"]
 LOAD = ["source_file", "loaded_at"]
 COLUMNS = [*ORDER_DATA_COLUMNS, *ORDER_KEYS, "loaded_at"]
 
@@ -45,22 +45,23 @@ def pending_rows(spark: SparkSession, raw: DataFrame, target: str, max_loads: in
 def merge_rows(spark: SparkSession, rows: DataFrame, target: str) -> bool:
     """Merge raw order rows into the table; False when there are none."""
     shared_root(spark)
-    new = cleanse_orders(rows, keep_lineage=True).select(*COLUMNS).checkpoint()
     noted = posixpath.join(target, "_files")
     seen = read_table_if_complete(spark, noted)
     table = order_table(spark, target)
 
-    def settle(every: DataFrame) -> DataFrame:
+    new = cleanse_orders(rows, keep_lineage=True).select(*COLUMNS)
+
+    def latest(every: DataFrame) -> DataFrame:
         return latest_per_key(every, ORDER_KEYS, ["loaded_at"], COLUMNS)
 
     known = False
     fresh = new
     if seen is not None:
-        seen = seen.distinct()
-        fresh = new.join(seen, "source_file", "left_anti").checkpoint()
-        known = table.merge(new.join(seen, "source_file", "left_semi"), settle)
+        seen = seen.distinct().checkpoint()
+        known = table.merge(new.join(seen, "source_file", "left_semi"), latest)
+        fresh = new.join(seen, "source_file", "left_anti")
     fresh.select("source_file").distinct().write.mode("append").parquet(noted)
-    added = table.merge(fresh, settle, unseen=True)
+    added = table.merge(fresh, lambda every: settle_copies(every, latest), unseen=True)
     if not known and not added:
         return False
     new.select(*LOAD).distinct().write.mode("append").parquet(posixpath.join(target, "_loads"))
