@@ -97,17 +97,12 @@ def stream_daily_revenue_by_market(
     inputs = Inputs(spark, root)
     shops, rates = inputs.shops(), inputs.rates()
     orders = read_table_stream(spark, root, "order_rows", max_files)
-    clean = cleanse_orders(orders, keep_lineage=True, keep_label=True)
     log_dir, keys_dir = posixpath.join(home, "partials"), posixpath.join(home, "keys")
 
     def add_partials(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            new = unseen_rows(batch, keys_dir, batch_id)
-            add_totals(new, batch_id)
-            write_batch(new.select(*ORDER_KEYS), keys_dir, batch_id)
-        finally:
-            batch.unpersist()
+        new = unseen_rows(batch, keys_dir, batch_id)
+        add_totals(cleanse_orders(new, keep_lineage=True, keep_label=True), batch_id)
+        write_batch(new.select(*ORDER_KEYS), keys_dir, batch_id)
 
     def add_totals(new: DataFrame, batch_id: int) -> None:
         fact = enrich_orders(new, shops, rates).where(F.col("order_date").isNotNull())
@@ -117,7 +112,7 @@ def stream_daily_revenue_by_market(
         )
         write_batch(partial, log_dir, batch_id)
 
-    _run(clean.writeStream.foreachBatch(add_partials), posixpath.join(home, "_checkpoint"))
+    _run(orders.writeStream.foreachBatch(add_partials), posixpath.join(home, "_checkpoint"))
     log = read_log(spark, log_dir)
     if log is None:
         return spark.createDataFrame([], "order_date date, market string, order_rows bigint, net_eur double")
