@@ -71,3 +71,14 @@ def test_recommendations_follow_what_goes_together(spark):
     assert [r.category for r in sorted(got) if r.customer_id == "new"] == ["soap", "stove"]
     assert not [r for r in got if r.customer_id == "all"]
     assert [r.category for r in sorted(got) if r.customer_id == "p1"] == ["tent", "stove"]
+
+
+def test_candidates_are_scored_where_their_set_is(spark, monkeypatch):
+    # Made-up purchases. Only the sets may be shuffled, not each set with every category.
+    monkeypatch.setattr(customers, "CANDIDATES_PER_TASK", 2)
+    sets = spark.createDataFrame([(1, ["pan", "soap"]), (2, ["tent"])], "id long, owned array<string>")
+    pairs = [(a, b, 5 * (a != b), 1.0) for a in ("pan", "soap", "tent") for b in ("pan", "soap", "tent", "pot")]
+    best = customers.best_candidates(sets, spark.createDataFrame(pairs, "has string, category string, both long, weight double"), 2)
+    assert {r.id: [b.category for b in r.best] for r in best.collect()} == {1: ["pot", "tent"], 2: ["pan", "pot"]}
+    plan = best._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange hashpartitioning") == 1

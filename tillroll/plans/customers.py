@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.parsing import normalize_category
 from tillroll.operators.aggregates import with_scalars
 from tillroll.operators.joins import join_dimension
+from tillroll.plans.inputs import Inputs
 from tillroll.plans.reports import GUEST_CUSTOMER, dated_fact
-from tillroll.session import shared_root
+from tillroll.session import shared_root, work_path
+from tillroll.sinks.stage import write_and_reload
 
 CUTOFF = "2030-10-02"
 HORIZON_DAYS = 90
@@ -26,6 +28,8 @@ SPANS = (30, 90, 180, 365, 100_000)
 FEATURES = [f"{what}_{span}" for span in SPANS for what in ("spend", "rows")]
 # How many buyers of the average category a candidate's overall popularity weighs as much as.
 PRIOR_BUYERS = 20
+# Pairs of a set and a category that one task scores.
+CANDIDATES_PER_TASK = 500_000
 
 
 def identified(fact: DataFrame) -> DataFrame:
@@ -89,6 +93,22 @@ def customer_spend_forecast(spark: SparkSession, root: str, cutoff: str = CUTOFF
 # ---------------------------------------------------------------- categories
 
 
+def best_candidates(sets: DataFrame, links: DataFrame, most: int) -> DataFrame:
+    """The ``most`` categories with the highest scores for each set, as ``(id, best)``.
+
+    ``sets`` are ``(id, owned)``; ``links`` say of each category ``has`` how many of its buyers have
+    another ``category`` too, and what that one's own popularity weighs. All candidates of a set are
+    scored and ranked in the partition that holds the set, so only the sets are shuffled.
+    """
+    candidates = sets.count() * links.select("category").distinct().count()
+    spread = sets.select("id", "owned").repartition(candidates // CANDIDATES_PER_TASK + 1, "id")
+    met = join_dimension(spread.select("id", F.explode("owned").alias("has")), links, "has")
+    scored = met.groupBy("id", "category").agg((F.sum("both") + F.max("weight")).alias("score"), F.bool_or(F.col("has") == F.col("category")).alias("owns")).where(~F.col("owns"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "category"))
+    top = scored.withColumn("place", place).where(F.col("place") <= most)
+    return top.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("place", "category"))).alias("best"))
+
+
 def recommend_categories(bought: DataFrame, most: int = 3) -> DataFrame:
     """The ``most`` categories each customer is likeliest to buy next, from ``(customer_id, category)``.
 
@@ -97,37 +117,34 @@ def recommend_categories(bought: DataFrame, most: int = 3) -> DataFrame:
     score depends on the set of categories alone, so it is worked out once for each
     different set. Returns ``(customer_id, position, category)``.
     """
-    owned = bought.distinct().groupBy("customer_id").agg(F.sort_array(F.collect_set("category")).alias("owned")).checkpoint()
-    sets = owned.groupBy("owned").count().checkpoint()
+    spark = bought.sparkSession
+    per_customer = bought.groupBy("customer_id").agg(F.sort_array(F.collect_set("category")).alias("owned"))
+    owned = write_and_reload(spark, per_customer, work_path(spark, "category_sets", unique=True))
+    sets = owned.groupBy("owned").count().withColumn("id", F.monotonically_increasing_id()).checkpoint()
     buyers = sets.select(F.explode("owned").alias("category"), "count").groupBy("category").agg(F.sum("count").alias("buyers"))
     everyone = sets.agg(F.sum("count").alias("customers"), F.max(F.size("owned")).alias("largest"))
-    share = with_scalars(buyers, everyone).select("category", "buyers", "largest", (F.col("buyers") / F.col("customers")).alias("share")).checkpoint()
+    share = with_scalars(buyers, everyone).select("category", "largest", (F.col("buyers") / F.col("customers")).alias("share")).checkpoint()
 
     # No set holds all of the most popular ones, so these leave enough to choose from.
     ranked = share.withColumn("place", F.row_number().over(Window.orderBy(F.desc("share"), "category")))
-    popular = ranked.where(F.col("place") <= F.col("largest") + most).agg(F.collect_list(F.struct("category", (F.col("share") * PRIOR_BUYERS).alias("weight"))).alias("popular"))
-    by_chance = with_scalars(sets.select("owned"), popular).select("owned", F.explode("popular").alias("p")).select("owned", "p.category", "p.weight")
-
-    one = sets.select("owned", "count", F.explode("owned").alias("has"))
-    together = one.select("has", "count", F.explode("owned").alias("category")).where("has != category").groupBy("has", "category").agg(F.sum("count").alias("both"))
-    # A candidate beyond the most popular ones brings its own share along.
-    own = share.select("category", "share")
-    links = together.join(own, "category").select("has", "category", "both", "share")
-    met = join_dimension(one.select("owned", "has"), links, "has").groupBy("owned", "category").agg(F.sum("both").alias("both"), (F.first("share") * PRIOR_BUYERS).alias("weight"))
+    popular = ranked.where(F.col("place") <= F.col("largest") + most).select("category")
+    by_chance = share.select(F.col("category").alias("has")).crossJoin(F.broadcast(popular)).withColumn("both", F.lit(0).cast("long"))
+    together = sets.select(F.explode("owned").alias("has"), "owned", "count").select("has", F.explode("owned").alias("category"), F.col("count").alias("both"))
+    both = together.groupBy("has", "category").agg(F.sum("both").alias("both")).unionByName(by_chance).groupBy("has", "category").agg(F.sum("both").alias("both"))
+    links = both.join(share.select("category", (F.col("share") * PRIOR_BUYERS).alias("weight")), "category").checkpoint()
 
-    every = met.unionByName(by_chance.withColumn("both", F.lit(0).cast("long"))).where(~F.array_contains("owned", F.col("category")))
-    scored = every.groupBy("owned", "category").agg((F.sum("both") + F.max("weight")).alias("score"))
-    best = F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("less"), "category"))), 1, most)
-    chosen = scored.groupBy("owned").agg(best.alias("best"))
-    listed = owned.join(chosen, "owned").select("customer_id", F.posexplode("best").alias("at", "b"))
-    return listed.select("customer_id", (F.col("at") + 1).cast("int").alias("position"), "b.category")
+    chosen = sets.select("id", "owned").join(best_candidates(sets, links, most), "id").select("owned", "best")
+    listed = owned.join(chosen, "owned").select("customer_id", F.explode("best").alias("b"))
+    return listed.select("customer_id", F.col("b.place").alias("position"), "b.category")
 
 
 def category_recommendations(spark: SparkSession, root: str, cutoff: str = CUTOFF) -> DataFrame:
     """Three categories for each customer that they haven't bought by ``cutoff``, and whether they did in the 90 days after."""
     shared_root(spark)
-    fact = identified(dated_fact(spark, root)).select("customer_id", "order_date", normalize_category("product_category").alias("category"))
-    fact = fact.where(F.col("category").isNotNull() & (F.col("category") != "not defined"))
+    # Each label is normalized once, not in every row.
+    labels = Inputs(spark, root).order_data().select("product_category").distinct().checkpoint()
+    names = labels.select("product_category", normalize_category("product_category").alias("category")).where("category != 'not defined'").checkpoint()
+    fact = join_dimension(identified(dated_fact(spark, root)), names, "product_category").select("customer_id", "order_date", "category")
     day = F.lit(cutoff).cast("date")
     later = fact.where((F.col("order_date") > day) & (F.col("order_date") <= F.date_add(day, HORIZON_DAYS)))
     chosen = recommend_categories(fact.where(F.col("order_date") <= day).select("customer_id", "category"))
