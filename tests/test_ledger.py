@@ -78,3 +78,15 @@ def test_no_orders_no_entries(spark):
     for name in LOADED:
         Inputs(spark, first).raw(name).limit(0).write.parquet(os.path.join(empty, f"{name}.parquet"))
     assert ledger.kpi_ledger_by_month_end(spark, empty, tempfile.mkdtemp()).count() == 0
+
+
+def test_an_order_is_repeated_for_changes_only(spark):
+    # Made-up tables: the shop is exported every month and moves in May, the rate is revised in March.
+    end = [dt.date(2030, m + 1, 1) - dt.timedelta(1) for m in range(1, 7)]
+    shops = ledger.versions(spark.createDataFrame([(d, 1, "HU" if d < end[4] else "PL", "HUF") for d in end], "since date, shop_id long, market string, currency string"), ["shop_id"], ["market", "currency"])
+    day = dt.date(2030, 1, 5)
+    rates = spark.createDataFrame([(end[0], day, "HUF", "EUR", 2), (end[1], day, "HUF", "EUR", 2), (end[2], day, "HUF", "EUR", 3)], "since date, rate_date date, base string, quote string, rate int")
+    lines = spark.createDataFrame([(day, 1, "a", 10, 1, label, dt.datetime(2030, 1, 6)) for label in ("local", "EUR")], "order_date date, shop_id long, product_category string, revenue_before_discount int, discount int, discount_currency string, loaded_at timestamp")
+    got = ledger.orders_in_euro(lines, shops, ledger.versions(rates, ["rate_date", "base", "quote"], ["rate"])).collect()
+    spans = sorted((int(r.discount_eur), r.market, r.since.month, r.until and r.until.month) for r in got)
+    assert spans == [(1, "HU", 1, 5), (1, "PL", 5, None), (2, "HU", 1, 3), (3, "HU", 3, 5), (3, "PL", 5, None)]
