@@ -82,3 +82,12 @@ def test_candidates_are_scored_where_their_set_is(spark, monkeypatch):
     assert {r.id: [b.category for b in r.best] for r in best.collect()} == {1: ["pot", "tent"], 2: ["pan", "pot"]}
     plan = best._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_more_orders_are_profiled_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(customers, "ORDERS_PER_TASK", 100)
+    made = spark.range(1000).selectExpr("concat('c', id % 300) AS customer_id", "date'2030-01-01' AS order_date", "CAST(1 AS DECIMAL(18, 6)) AS gross_eur")
+    profile = customers.spend_profile(customers.by_customer(made, 1000), F.lit("2030-01-10").cast("date"), 90)
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "hashpartitioning(customer_id" in plan and ", 11)" in plan
+    assert profile.count() == 300

@@ -26,6 +26,7 @@ HORIZON_DAYS = 90
 # Spans before a day over which spend and orders are summed; the last one holds everything.
 SPANS = (30, 90, 180, 365, 100_000)
 FEATURES = [f"{what}_{span}" for span in SPANS for what in ("spend", "rows")]
+ORDERS_PER_TASK = 250_000
 # How many buyers of the average category a candidate's overall popularity weighs as much as.
 PRIOR_BUYERS = 20
 # Pairs of a set and a category that one task scores.
@@ -58,6 +59,15 @@ def spend_profile(fact: DataFrame, as_of: Column, horizon_days: int) -> DataFram
     return fact.groupBy("customer_id").agg(*sums).where("order_rows > 0")
 
 
+def by_customer(fact: DataFrame, rows: int) -> DataFrame:
+    """Orders brought together by customer, in as many tasks as ``rows`` orders need.
+
+    A profile is much wider than the few orders it sums up, so the orders are moved
+    instead, and no task holds more profiles when there are more customers.
+    """
+    return fact.repartition(rows // ORDERS_PER_TASK + 1, "customer_id")
+
+
 def forecast_spend(fact: DataFrame, cutoff: str | dt.date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Forecast ``next_eur`` of each customer after ``cutoff`` as ``predicted_eur``.
 
@@ -86,7 +96,7 @@ def customer_spend_forecast(spark: SparkSession, root: str, cutoff: str = CUTOFF
     """Each customer's forecast and actual spend in the 90 days after ``cutoff``."""
     shared_root(spark)
     fact = identified(dated_fact(spark, root)).select("customer_id", "order_date", "gross_eur")
-    out = forecast_spend(fact, cutoff)
+    out = forecast_spend(by_customer(fact, Inputs(spark, root).raw("order_rows").count()), cutoff)
     return out.select("customer_id", "order_rows", F.col("next_eur").alias("actual_eur"), "predicted_eur")
 
 
