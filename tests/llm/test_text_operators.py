@@ -135,6 +135,16 @@ def test_repeated_lines_equal_a_comparison_of_all_pairs(spark, empty):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
+def test_lines_that_quote_one_passage_are_told_apart_without_python_workers(spark, monkeypatch):
+    passage = prose(12)
+    quotes = [f"{prose(10)} {passage} {prose(10)}" for _ in range(3 * line_dedup.FEW)]
+    docs = spark.createDataFrame(list(enumerate([*quotes, quotes[3] + " more", "new " + quotes[5], prose(30)])), "doc_id long, text string")
+    for name in ("mapInArrow", "mapInPandas"):
+        monkeypatch.delattr(type(docs), name)
+    found = {(r.doc_id, r.line_no) for r in line_dedup.repeated_lines(docs).collect()}
+    assert found == {(len(quotes), 0), (len(quotes) + 1, 0)}
+
+
 def test_mix_meets_its_targets(spark, empty):
     rows = [(i, prose(rng.randint(1, 60)), rng.choice(["a", "b", "c", None])) for i in range(900)] + [(1000, None, "a"), (1001, "", "z"), (5, "same id", "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)

@@ -1,18 +1,18 @@
-"""Near-duplicate lines, by an exact set-similarity join.
+"""Near-duplicate lines, by an exact set-similarity join written in DataFrame functions.
 
 A line is its set of five-word shingles. In any fixed order of all shingles,
-two lines as similar as asked must share one of their first few (the prefix
+two lines as similar as asked must share some of their first few (the prefix
 filter). That is used twice:
 
-1. In an order that is cheap to make, by the shingles' hashes.
-   With ``MEET - 1`` more shingles searched, similar lines share ``MEET``; a
-   line that shares fewer with all others together ends here, as most do.
-   These shingles are most of what has to be moved, so tasks pack them into sorted runs.
-2. In the order of rarity, counted exactly over the lines that are left. A
+1. In an order that is cheap to make, by the shingles' first words. With one word more
+   than needed, similar lines share ``MEET`` such shingles. Lines that share enough
+   rare ones are compared at once.
+2. In the order of rarity, for lines that share mostly frequent shingles, such as a
+   passage that many lines quote. It is counted exactly over these lines. A
    shingle of one line only is the rarest and meets nobody, so lines of a
    large family that are each too different from the others form no pairs.
 
-Pairs must also be of about one size (the length filter) and have enough
+Pairs of the second kind must also be of about one size (the length filter) and have enough
 shingles that can be common (the positional filter). What passes is compared
 in full.
 
@@ -25,24 +25,17 @@ compared with the others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.hashing import BASE, blocks, mix, range_hash
-from tillroll.llm.hashing import words as block_words
-from tillroll.llm.phrases import packed, unpacked
 from tillroll.operators.joins import checked_broadcast
 from tillroll.session import shared_root
 from tillroll.sources.tables import table_path
 
 SHINGLE = 5
-MEET = 3
-# Shingles that a task sorts at once, in a run or when it merges runs.
-RUN = 1 << 20
+MEET = 2
+# Lines with a common key that are paired at once; larger groups are ordered by rarity first.
+FEW = 8
 # White space within a line, besides the space itself.
 BLANKS = "\t\r\x0b\x0c"
 
@@ -64,96 +57,63 @@ def words(line: Column) -> Column:
     return F.transform(F.split(line, " "), lambda w: F.xxhash64(w))
 
 
+def shingles(line: Column) -> Column:
+    """Distinct hashes of the five-word shingles of a line with single spaces."""
+    return F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(line) - SHINGLE), lambda i: F.xxhash64(*[F.get(line, i + k) for k in range(SHINGLE)])))
+
+
 def prefix_size(n: Column, percent: int) -> Column:
     """Of ``n`` shingles in a fixed order, how many must be searched for one that a similar line has too."""
     return (n - F.ceil(n * percent / 100) + 1).cast("int")
 
 
-def lowest_shingles(line: pa.Array, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Number of the line and hash of the lowest shingles of all lines, as many as similar lines share ``MEET`` of.
+def keys(docs: DataFrame, percent: int) -> DataFrame:
+    """``(least, a, key)``: the shingles of every line that start with one of its first words in a fixed order.
 
-    Lines with fewer than ``MEET`` shingles resemble only their equals; made-up hashes bring them to that number.
+    Similar lines share ``least`` of them, or more. Of ``n`` shingles, at most ``n * (100 - percent) / 100`` are
+    missing in a similar line, and so are no more of the words that start them. With ``MEET`` words more, ``MEET`` are
+    shared. Long words come first, as they are rare.
     """
-    rows, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for block in blocks(line):
-        start, end, of_line = block_words(block)
-        word = range_hash(block.prefix(), start, end)
-        run = np.zeros(max(0, len(word) - SHINGLE + 1), np.uint64)
-        for k in range(SHINGLE):
-            run = run * BASE + word[k : k + len(run)]
-        row = np.repeat(np.arange(len(block)), np.diff(of_line))
-        whole = row[: len(run)] == row[len(row) - len(run) :]
-        row, run = row[: len(run)][whole], mix(run[whole])
-        order = np.lexsort((run, row))
-        row, run = row[order], run[order]
-        new = np.append(True, (row[1:] != row[:-1]) | (run[1:] != run[:-1]))[: len(row)]
-        row, run = row[new], run[new]
-        n = np.bincount(row, minlength=len(block))
-        first = np.cumsum(n) - n
-        searched = n - -(-n * percent // 100) + MEET
-        low = np.arange(len(row)) - first[row] < searched[row]
-        rows.append(row[low] + block.first)
-        keys.append(run[low])
-        for extra in range(1, MEET):
-            few = np.flatnonzero((n > 0) & (n <= MEET - extra))
-            rows.append(few + block.first)
-            keys.append(run[first[few]] + np.uint64(extra))
-    return np.concatenate(rows), np.concatenate(keys)
-
-
-def shared_keys(key: np.ndarray, mark: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs in order of ``key``; which of them have a key that another ``mark`` has too, and which are the first or last of their key."""
-    order = np.lexsort((mark, key))
-    key, mark = key[order], mark[order]
-    new = np.append(True, (key[1:] != key[:-1]) | (mark[1:] != mark[:-1]))[: len(key)]
-    key, mark = key[new], mark[new]
-    opens = np.append(True, key[1:] != key[:-1])[: len(key)]
-    closes = np.append(opens[1:], True)[: len(key)]
-    return key, mark, ~(opens & closes), opens | closes
-
-
-def lines_that_meet(docs: DataFrame, percent: int, different: int) -> DataFrame:
-    """``a`` of the lines that share ``MEET`` of their lowest shingles with others, of about ``different`` lines.
-
-    A shingle is known by 32 bits of its hash and its part of the hash range. Where
-    many lines of a run share one, they are settled there and two of them stand for all, so
-    no shingle is too frequent for the task that merges its part.
+    rank = F.transform(F.split("line", " "), lambda w: F.call_function("shiftrightunsigned", F.xxhash64(w), F.least(F.octet_length(w) * 2, F.lit(32))))
+    found = lines(docs).select("a", rank.alias("words"))
+    found = found.select("a", "words", F.slice("words", F.lit(1), F.greatest(F.size("words") - (SHINGLE - 1), F.lit(0))).alias("starts"))
+    found = found.select("*", F.sort_array(F.array_distinct("starts")).alias("order"), F.floor(F.size("starts") * (100 - percent) / 100).cast("int").alias("missing"))
+    last = F.coalesce(F.get("order", F.col("missing") + (MEET - 1)), F.lit((1 << 63) - 1))
+    least = F.greatest(F.lit(1), F.least(F.lit(MEET), F.size("order") - F.col("missing")))
+    each = found.select("a", "words", last.alias("last"), least.alias("least"), F.posexplode_outer("starts").alias("at", "word")).where("word <= last")
+    # 48 bits tell shingles apart well enough here, and take less room on disk.
+    return each.select("least", "a", F.shiftrightunsigned(F.xxhash64(*[F.get("words", F.col("at") + k) for k in range(SHINGLE)]), 16).alias("key"))
+
+
+def meetings(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``(a, c)`` of lines that share enough keys, and ``a`` of the crowded lines.
+
+    Keys of more than ``FEW`` lines form no pairs. A line is crowded if such keys alone could be
+    all that it must share. So similar lines are a pair, or both are crowded.
     """
-    bits = np.uint64((16 * different // RUN).bit_length())
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def sorted_run() -> pa.RecordBatch:
-            key, mark, shared, outer = shared_keys(np.concatenate([k for k, _ in held]), np.concatenate([m for _, m in held]))
-            found, key, mark = (key[shared], mark[shared]), key[outer], mark[outer]
-            part = (key >> np.uint64(32)).astype(np.int64)
-            starts = np.flatnonzero(np.diff(part, prepend=-1))
-            ends = np.append(starts[1:], len(key))
-            cuts = np.searchsorted(found[0] >> np.uint64(32), np.append(part[starts], 1 << 32).astype(np.uint64))
-            low = key.astype(np.uint32)
-            columns = [[packed(low[s:e]) for s, e in zip(starts, ends)], [mark[s:e].tobytes() for s, e in zip(starts, ends)], [found[1][s:e].tobytes() for s, e in zip(cuts[:-1], cuts[1:])]]
-            return pa.RecordBatch.from_arrays([pa.array(part[starts]), *[pa.array(c, pa.binary()) for c in columns]], ["part", "keys", "marks", "found"])
-
-        for batch in batches:
-            row, key = lowest_shingles(batch.column(1), percent)
-            held.append((key >> (np.uint64(32) - bits), batch.column(0).to_numpy()[row]))
-            size += len(row)
-            if size > RUN:
-                yield sorted_run()
-                held, size = [], 0
-        if held:
-            yield sorted_run()
-
-    def merge(part: pa.Table) -> pa.Table:
-        key = np.concatenate([unpacked(k.as_py()) for k in part["keys"]])
-        marks, found = (np.concatenate([np.frombuffer(m.as_py(), np.int64) for m in part[c]]) for c in ("marks", "found"))
-        _, mark, shared, _ = shared_keys(key, marks)
-        return pa.table({"a": np.concatenate([found, mark[shared]])})
-
-    packed_runs = lines(docs).select("a", "line").mapInArrow(runs, "part long, keys binary, marks binary, found binary")
-    # A line settled in a run can count twice for a shingle, which only lets more lines through.
-    return packed_runs.groupBy("part").applyInArrow(merge, "a long").groupBy("a").count().where(F.col("count") >= MEET).select("a")
+    # A window moves the keys once; the rows of a frequent one spill.
+    same = Window.partitionBy("key")
+    met = keys(docs, percent).withColumn("low", F.min("a").over(same)).withColumn("high", F.max("a").over(same)).where("low < high")
+    met = met.select("key", "a", "least").distinct().withColumn("lines", F.count("*").over(same)).checkpoint()
+    frequent = met.where(F.col("lines") > FEW).groupBy("a").agg(F.count("*").alias("frequent"), F.max("least").alias("least")).checkpoint()
+    groups = met.where(F.col("lines") <= FEW).groupBy("key").agg(F.collect_list(F.struct("a", "least")).alias("group"))
+    pairs = groups.select("group", F.explode("group").alias("one")).select("one", F.explode("group").alias("other")).where("one.a < other.a")
+    pairs = pairs.groupBy(F.col("one.a").alias("a"), F.col("other.a").alias("c")).agg(F.count("*").alias("keys"), F.max(F.greatest("one.least", "other.least")).alias("least"))
+    more = checked_broadcast(frequent.select("a", "frequent"))
+    pairs = pairs.join(more, "a", "left").join(more.select(F.col("a").alias("c"), F.col("frequent").alias("others")), "c", "left")
+    enough = F.col("keys") + F.least(F.coalesce("frequent", F.lit(0)), F.coalesce("others", F.lit(0))) >= F.col("least")
+    return pairs.where(enough).select("a", "c").checkpoint(), frequent.where("frequent >= least").select("a")
+
+
+def similar_pairs(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)`` of the later line of each pair ``(a, c)`` that is similar indeed; ``full`` has the lines with their places."""
+    one = full.select("a", F.struct("doc_id", "line_no", "a", "b").alias("one"), F.col("line").alias("text"))
+    other = full.select(F.col("a").alias("c"), F.struct("doc_id", "line_no", "a", "b").alias("other"), F.col("line").alias("other_text"))
+    both = pairs.join(one, "a").join(other, "c").select(F.greatest("one", "other").alias("later"), words(F.col("text")).alias("v"), words(F.col("other_text")).alias("w"))
+    both = both.select("later", shingles(F.col("v")).alias("s"), shingles(F.col("w")).alias("t"))
+    both = both.select("later", (F.size("s") + F.size("t")).alias("n"), F.size(F.array_intersect("s", "t")).alias("common"))
+    similar = F.max(F.col("common") * (100 + percent) >= F.col("n") * percent)
+    return both.groupBy("later.a", "later.b").agg(similar.alias("similar")).where("similar").select("a", "b")
 
 
 def resembling(sets: DataFrame, percent: int) -> DataFrame:
@@ -201,17 +161,19 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     as one document, whose equal lines of one number are one line.
     """
     shared_root(docs.sparkSession)
-    places = lines(docs).select("doc_id", "line_no", "a", "b")
+    places = lines(docs).select("doc_id", "line_no", "a", "b").checkpoint()
     first = places.groupBy("a", "b").agg(F.min(F.struct("doc_id", "line_no")).alias("place"), F.count("*").alias("times")).select("a", "b", "place.*", "times").checkpoint()
-    meeting = first.drop("times").join(lines_that_meet(docs, percent, first.count()), "a", "left_semi").checkpoint()
+    pairs, crowded = meetings(docs, percent)
+    concerned = pairs.select(F.explode(F.array("a", "c")).alias("a")).union(crowded).distinct()
+    meeting = first.drop("times").join(concerned, "a", "left_semi").checkpoint()
 
     texts = docs.select("doc_id", "text").join(checked_broadcast(meeting.select("doc_id").distinct()), "doc_id", "left_semi")
     # Another text under the same id may have another line here; its hashes differ.
-    full = lines(texts).join(checked_broadcast(meeting), ["doc_id", "line_no", "a", "b"]).select("a", "b", "doc_id", "line_no", words(F.col("line")).alias("words"))
-    shingles = F.transform(F.sequence(F.lit(1), F.size("words") - (SHINGLE - 1)), lambda i: F.xxhash64(F.slice("words", i, SHINGLE)))
-    sets = full.select("a", "b", "doc_id", "line_no", F.array_distinct(shingles).alias("s")).checkpoint()
+    full = lines(texts).join(checked_broadcast(meeting), ["doc_id", "line_no", "a", "b"]).select("a", "b", "doc_id", "line_no", "line").checkpoint()
+    split = full.join(checked_broadcast(crowded), "a", "left_semi").select("a", "b", "doc_id", "line_no", words(F.col("line")).alias("words"))
+    sets = split.select("a", "b", "doc_id", "line_no", shingles(F.col("words")).alias("s")).checkpoint()
 
-    near = resembling(sets, percent).withColumn("near", F.lit(True))
+    near = similar_pairs(pairs, full, percent).union(resembling(sets, percent)).distinct().withColumn("near", F.lit(True))
     verdict = first.join(near, ["a", "b"], "left").where("times > 1 OR near")
     verdict = verdict.select("a", "b", F.when(F.col("near").isNull(), F.struct("doc_id", "line_no")).alias("kept")).checkpoint()
     return places.join(checked_broadcast(verdict), ["a", "b"]).where("kept IS NULL OR struct(doc_id, line_no) != kept").select("doc_id", "line_no")
