@@ -135,6 +135,11 @@ def test_repeated_lines_equal_a_comparison_of_all_pairs(spark, empty):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
+def test_each_line_is_tidied_once(spark, capsys):
+    line_dedup.lines(spark.createDataFrame([(1, "One  line\n\t\nand another")], "doc_id long, text string")).explain()
+    assert capsys.readouterr().out.count("regexp_replace") == 1
+
+
 def test_lines_that_quote_one_passage_are_told_apart_without_python_workers(spark, monkeypatch):
     passage = prose(12)
     quotes = [f"{prose(10)} {passage} {prose(10)}" for _ in range(3 * line_dedup.FEW)]

@@ -40,16 +40,27 @@ FEW = 8
 BLANKS = "\t\r\x0b\x0c"
 
 
-def lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, line_no, a, b, line)`` for every line with words, lower-cased and with single spaces; ``a`` and ``b`` are its hashes."""
-    blank = F.contains("text", F.lit(BLANKS[0]))
+def pieces(docs: DataFrame) -> DataFrame:
+    """``(doc_id, line_no, line)`` for every line as it is written."""
+    return docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+
+
+def tidied(found: DataFrame) -> DataFrame:
+    """The rows whose ``line`` has words, with it in lower case and with single spaces; ``a`` and ``b`` are its hashes."""
+    rest = [c for c in found.columns if c != "line"]
+    blank = F.contains("line", F.lit(BLANKS[0]))
     for c in BLANKS[1:]:
-        blank |= F.contains("text", F.lit(c))
-    text = F.when(blank, F.translate("text", BLANKS, " " * len(BLANKS))).otherwise(F.col("text"))
-    every = docs.where("doc_id IS NOT NULL").select("doc_id", F.lower(text).alias("text")).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    trimmed = every.select("doc_id", "line_no", F.trim("line").alias("line"))
+        blank |= F.contains("line", F.lit(c))
+    even = F.when(blank, F.translate("line", BLANKS, " " * len(BLANKS))).otherwise(F.col("line"))
+    # A filter on the tidy lines would make Spark tidy each of them twice.
+    trimmed = found.where(F.ltrim("line", F.lit(" " + BLANKS)) != "").select(*rest, F.trim(F.lower(even)).alias("line"))
     single = F.when(F.contains("line", F.lit("  ")), F.regexp_replace("line", " +", " ")).otherwise(F.col("line"))
-    return trimmed.select("doc_id", "line_no", single.alias("line")).where("line != ''").select("doc_id", "line_no", F.xxhash64("line").alias("a"), F.hash("line").alias("b"), "line")
+    return trimmed.select(*rest, single.alias("line")).select(*rest, F.xxhash64("line").alias("a"), F.hash("line").alias("b"), "line")
+
+
+def lines(docs: DataFrame) -> DataFrame:
+    """``(doc_id, line_no, a, b, line)`` for every line with words, tidied."""
+    return tidied(pieces(docs))
 
 
 def words(line: Column) -> Column:
@@ -105,12 +116,11 @@ def meetings(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     return pairs.where(enough).select("a", "c").checkpoint(), frequent.where("frequent >= least").select("a")
 
 
-def similar_pairs(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """``(a, b)`` of the later line of each pair ``(a, c)`` that is similar indeed; ``full`` has the lines with their places."""
-    one = full.select("a", F.struct("doc_id", "line_no", "a", "b").alias("one"), F.col("line").alias("text"))
-    other = full.select(F.col("a").alias("c"), F.struct("doc_id", "line_no", "a", "b").alias("other"), F.col("line").alias("other_text"))
-    both = pairs.join(one, "a").join(other, "c").select(F.greatest("one", "other").alias("later"), words(F.col("text")).alias("v"), words(F.col("other_text")).alias("w"))
-    both = both.select("later", shingles(F.col("v")).alias("s"), shingles(F.col("w")).alias("t"))
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)`` of the later line of each pair ``(a, c)`` that is similar indeed; ``sets`` has the lines' places and shingles ``s``."""
+    one = sets.select("a", F.struct("doc_id", "line_no", "a", "b").alias("one"), "s")
+    other = sets.select(F.col("a").alias("c"), F.struct("doc_id", "line_no", "a", "b").alias("other"), F.col("s").alias("t"))
+    both = pairs.join(one, "a").join(other, "c").select(F.greatest("one", "other").alias("later"), "s", "t")
     both = both.select("later", (F.size("s") + F.size("t")).alias("n"), F.size(F.array_intersect("s", "t")).alias("common"))
     similar = F.max(F.col("common") * (100 + percent) >= F.col("n") * percent)
     return both.groupBy("later.a", "later.b").agg(similar.alias("similar")).where("similar").select("a", "b")
@@ -168,12 +178,15 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     meeting = first.drop("times").join(concerned, "a", "left_semi").checkpoint()
 
     texts = docs.select("doc_id", "text").join(checked_broadcast(meeting.select("doc_id").distinct()), "doc_id", "left_semi")
+    met = checked_broadcast(meeting.select("doc_id", "line_no", F.col("a").alias("met_a"), F.col("b").alias("met_b")))
+    full = tidied(pieces(texts).join(met, ["doc_id", "line_no"])).withColumn("words", words(F.col("line")))
+    # A line can be in many pairs, so its shingles are made once and kept.
+    sets = full.select("a", "b", "doc_id", "line_no", "met_a", "met_b", shingles(F.col("words")).alias("s")).checkpoint()
     # Another text under the same id may have another line here; its hashes differ.
-    full = lines(texts).join(checked_broadcast(meeting), ["doc_id", "line_no", "a", "b"]).select("a", "b", "doc_id", "line_no", "line").checkpoint()
-    split = full.join(checked_broadcast(crowded), "a", "left_semi").select("a", "b", "doc_id", "line_no", words(F.col("line")).alias("words"))
-    sets = split.select("a", "b", "doc_id", "line_no", shingles(F.col("words")).alias("s")).checkpoint()
+    sets = sets.where("a = met_a AND b = met_b").select("a", "b", "doc_id", "line_no", "s")
+    among = sets.join(checked_broadcast(crowded), "a", "left_semi").checkpoint()
 
-    near = similar_pairs(pairs, full, percent).union(resembling(sets, percent)).distinct().withColumn("near", F.lit(True))
+    near = similar_pairs(pairs, sets, percent).union(resembling(among, percent)).distinct().withColumn("near", F.lit(True))
     verdict = first.join(near, ["a", "b"], "left").where("times > 1 OR near")
     verdict = verdict.select("a", "b", F.when(F.col("near").isNull(), F.struct("doc_id", "line_no")).alias("kept")).checkpoint()
     return places.join(checked_broadcast(verdict), ["a", "b"]).where("kept IS NULL OR struct(doc_id, line_no) != kept").select("doc_id", "line_no")
